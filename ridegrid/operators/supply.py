@@ -131,11 +131,12 @@ def fill_supply(moves: DataFrame, until, tick_seconds: int = TICK_SECONDS) -> Da
         .withColumn("next_t", F.coalesce(F.lead("t").over(w), until_us + F.lit(step)))
         .where(F.col("supply") > 0)
     )
-    return runs.select(
-        F.timestamp_micros(F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(step), F.lit(step)))).alias("valid_from"),
+    ticks = runs.select(
+        F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(step), F.lit(step))).alias("t"),
         "cell",
         F.col("supply").cast("long").alias("supply"),
     )
+    return ticks.select(F.timestamp_micros("t").alias("valid_from"), "cell", "supply")
 
 
 def last_tick(df: DataFrame, column: str = "valid_from"):
