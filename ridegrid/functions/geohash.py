@@ -117,6 +117,20 @@ def code_to_cell(code: Column, precision: int) -> Column:
     return F.translate(digits, CONV_DIGITS, ALPHABET)
 
 
+def interleave_var(lat_idx: Column, lon_idx: Column, total_bits: Column) -> Column:
+    """Interleave axis indices when the number of bits is a column (cells of mixed length)."""
+    even = F.shiftleft(_spread(lon_idx), 1).bitwiseOR(_spread(lat_idx))
+    odd = _spread(lon_idx).bitwiseOR(F.shiftleft(_spread(lat_idx), 1))
+    return F.when(total_bits % 2 == 0, even).otherwise(odd)
+
+
+def cell_from_indices_var(row: Column, col: Column, length: Column) -> Column:
+    """Geohash text of grid (row, column) for cells whose length is a column."""
+    code = interleave_var(row, col, length * 5)
+    digits = F.call_function("lpad", F.conv(code.cast("string"), 10, 32), length, F.lit("0"))
+    return F.translate(digits, CONV_DIGITS, ALPHABET)
+
+
 def cell_from_indices(row: Column, col: Column, precision: int = 6) -> Column:
     """Geohash text of the cell at grid (row, column)."""
     return code_to_cell(interleave(row, col, 5 * precision), precision)

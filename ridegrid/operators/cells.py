@@ -12,6 +12,7 @@ from ridegrid.functions.geohash import (
     box_columns,
     cell_code,
     cell_from_indices,
+    cell_from_indices_var,
     deinterleave,
     normalise_cell,
     split_bits,
@@ -64,7 +65,8 @@ def cell_neighbours(cells: DataFrame, offsets=None, include_self: bool = False,
     base = base.withColumn("__lb", F.floor(total / 2).cast("int")).withColumn(
         "__ob", (total - F.floor(total / 2)).cast("int")
     )
-    r, c = deinterleave(cell_code(F.col("__n")), F.col("__lb") + F.col("__ob"))
+    base = base.withColumn("__code", cell_code(F.col("__n")))
+    r, c = deinterleave(F.col("__code"), F.col("__lb") + F.col("__ob"))
     base = base.withColumn("__r", r).withColumn("__c", c)
     lit_offsets = F.array(*[F.struct(F.lit(a).alias("dlat"), F.lit(b).alias("dlon")) for a, b in offsets])
     x = base.select("cell", "__n", "__lb", "__ob", "__r", "__c", F.explode(lit_offsets).alias("o"))
@@ -79,14 +81,11 @@ def cell_neighbours(cells: DataFrame, offsets=None, include_self: bool = False,
     cols = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__ob"))
     in_range = (F.col("__nr") >= 0) & (F.col("__nr") < rows) & (F.col("__nc") >= 0) & (F.col("__nc") < cols)
     x = x.where(in_range)
-    # Cells of one length share an encoding; generate it per length present (1..12).
-    out = None
-    for p in range(1, 13):
-        part = x.where(F.length("__n") == p).select(
-            "cell", "dlat", "dlon", cell_from_indices(F.col("__nr"), F.col("__nc"), p).alias("neighbour")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    x = x.withColumn("__len", F.length("__n"))
+    return x.select(
+        "cell", "dlat", "dlon",
+        cell_from_indices_var(F.col("__nr"), F.col("__nc"), F.col("__len")).alias("neighbour"),
+    )
 
 
 def cover_regions(boxes: DataFrame, precision: int = 6) -> DataFrame:
