@@ -80,7 +80,11 @@ def driver_moves(
     window runs per driver over one row per tick with pings, so its size is
     bounded by the time span, however many pings a driver sends.
     """
-    dt = driver_ticks(pings, precision, tick_seconds)
+    return moves_from_ticks(driver_ticks(pings, precision, tick_seconds), ttl_seconds, tick_seconds)
+
+
+def moves_from_ticks(dt: DataFrame, ttl_seconds: int | None = None, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Net moves per (valid_from, cell) from (driver_id, valid_from, cell, ts) rows, one per driver and tick."""
     w = Window.partitionBy("driver_id").orderBy("valid_from")
     if ttl_seconds is None:
         prev = F.lag("cell").over(w)
