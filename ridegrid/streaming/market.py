@@ -14,7 +14,9 @@ carries two small state tables from the previous close:
 * drivers: each driver's cell as of c0, so moves in the new range start from
   where the driver was;
 * cells: each cell's supply and backlog at c0, so unmet demand keeps draining
-  through quiet ticks.
+  through quiet ticks;
+* weather: the latest observation at or before c0, which labels the ticks
+  until the next observation.
 
 Both enter the batch operators as pseudo rows at tick c0 whose own output is
 dropped, so the same window expressions as in batch produce the rows.  The
@@ -356,12 +358,22 @@ class MarketStream:
             write_congestion(self.spark, cong.congestion_from_speeds(speeds, self.tick_seconds), self.history_path("congestion"))
             new_ticks.append(self._range(self.history_path("congestion"), c0_us, u_us))
 
-        if "weather" in wanted and new_ticks:
-            obs = self._staging(WEATHER).where(F.col("ts") <= until).select("obs_id", "ts", "weather")
-            ticks = new_ticks[0]
-            for more in new_ticks[1:]:
-                ticks = ticks.unionByName(more)
-            write_weather(self.spark, wx.weather_for_ticks(obs, ticks.distinct(), self.tick_seconds), self.history_path("weather"))
+        if "weather" in wanted:
+            obs = self._staged(WEATHER, c0_us, u_us).select("obs_id", "ts", "weather")
+            if c0_us is not None:
+                obs = obs.unionByName(self._state("weather", c0_us, "obs_id long, ts timestamp, weather string"))
+            obs = obs.persist()
+            latest = obs.agg(F.max_by(F.struct("obs_id", "ts", "weather"), F.struct("ts", "obs_id")).alias("o"))
+            latest.where(F.col("o").isNotNull()).select("o.*").write.mode("overwrite").parquet(
+                self.path("state", "weather", f"until={u_us}")
+            )
+            if new_ticks:
+                ticks = new_ticks[0]
+                for more in new_ticks[1:]:
+                    ticks = ticks.unionByName(more)
+                labels = wx.weather_for_ticks(obs, ticks.distinct(), self.tick_seconds)
+                write_weather(self.spark, labels, self.history_path("weather"))
+            obs.unpersist()
 
         self.spark.createDataFrame([(u_us,)], CLOSED_SCHEMA).write.mode("append").parquet(self.path("progress", "closed"))
         return u_us

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_folder
 from ridegrid.operators import congestion as cong
 from ridegrid.operators import surge as srg
+from ridegrid.operators import weather as wx
 from ridegrid.operators.demand import request_counts
 from ridegrid.operators.supply import driver_moves
 from ridegrid.sources.history import read_history
@@ -51,8 +52,8 @@ def part_stream(spark, folder, name, upto):
 def test_market_stream_equals_batch_across_restart(spark):
     src = data_folder("sf0.001")
     root = tempfile.mkdtemp(prefix="ridegrid-stream-")
-    tables = {n: read_table(spark, src, n) for n in ("ride_requests", "driver_pings", "trips")}
-    ts = {"ride_requests": "ts", "driver_pings": "ts", "trips": "dropoff_ts"}
+    tables = {n: read_table(spark, src, n) for n in ("ride_requests", "driver_pings", "trips", "weather_obs")}
+    ts = {"ride_requests": "ts", "driver_pings": "ts", "trips": "dropoff_ts", "weather_obs": "ts"}
     folders = {n: split_in_time(df, ts[n], root, n) for n, df in tables.items()}
     store = os.path.join(root, "store")
 
@@ -76,6 +77,10 @@ def test_market_stream_equals_batch_across_restart(spark):
     assert joined.count() == want.count() == got.count()
     off = joined.where(F.abs(got.avg_speed - want.avg_speed) > 1e-9 * F.abs(want.avg_speed)).count()
     assert off == 0
+    labels = wx.active_weather(
+        tables["weather_obs"], srg.surge_history(req, pings), cong.congestion_history(trips)
+    )
+    assert_same(read_history(spark, second.history_path("weather")), labels)
     # Nothing is quarantined as late: every held-back row was inside the lateness.
     late = spark.read.parquet(os.path.join(store, "quarantine", "ride_requests")).where(
         F.col("reject_reason") == "tick already closed"
