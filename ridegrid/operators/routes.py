@@ -14,7 +14,7 @@ both included, moving one row and/or column per step (closed form, no window).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import MAX_STEPS, PRECISION, STEP_LAT, STEP_LON, TICK_SECONDS
@@ -23,15 +23,21 @@ from ridegrid.functions.time import tick_of
 from ridegrid.operators.validate import usable_trips
 
 
-def accepted_trips(trips: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+def accepted_trips(trips: DataFrame, tick_seconds: int = TICK_SECONDS, partitions: int | None = None) -> DataFrame:
     """Usable trips, one row per trip_id, with hours, speed_kmh and the dropoff tick.
 
     Deduplication hash-partitions the trips by trip_id; the per-trip route
     window below reuses that partitioning instead of shuffling the steps.
+    With ``partitions``, the trips are hash-partitioned into exactly that many
+    partitions first (the deduplication reuses it), so adaptive execution does
+    not merge them by their size before the route expansion multiplies it.
     """
     hours = (F.unix_millis("dropoff_ts") - F.unix_millis("pickup_ts")) / F.lit(3_600_000.0)
+    usable = usable_trips(trips)
+    if partitions is not None:
+        usable = usable.repartition(partitions, "trip_id")
     return (
-        usable_trips(trips)
+        usable
         .dropDuplicates(["trip_id"])
         .withColumn("hours", hours)
         .withColumn("speed_kmh", F.col("distance_km") / F.col("hours"))
@@ -44,6 +50,11 @@ def trip_speed(trips: DataFrame) -> DataFrame:
     return accepted_trips(trips).select("trip_id", "dropoff_ts", "hours", "speed_kmh")
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's configured shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def route_steps(
     trips: DataFrame,
     max_steps: int = MAX_STEPS,
@@ -56,9 +67,12 @@ def route_steps(
 
     Rows with ``too_long`` belong to trips whose walk does not end within
     ``max_steps`` steps; the caller quarantines them (one row per trip, k = 0).
+    A trip expands to its number of steps (bounded by ``max_steps``) after the
+    shuffle by trip_id, so that shuffle uses the configured partition count
+    rather than one sized by the trips alone.
     """
     lat_bits, lon_bits = split_bits(5 * precision)
-    t = accepted_trips(trips, tick_seconds)
+    t = accepted_trips(trips, tick_seconds, shuffle_partitions(trips))
     y1, x1, y2, x2 = (F.col(c) for c in ("pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon"))
     n_est = F.greatest(F.ceil(F.abs(y2 - y1) / F.lit(step_lat)), F.ceil(F.abs(x2 - x1) / F.lit(step_lon))) + 2
     n = F.least(n_est.cast("long"), F.lit(max_steps + 1).cast("long"))
@@ -70,45 +84,76 @@ def route_steps(
     )
     k = F.col("k")
     w = Window.partitionBy("trip_id").orderBy("k")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def upto(offset: int):
+        return w.rowsBetween(Window.unboundedPreceding, offset)
+
     def inc(a, b, step):
         return F.when(k == 0, a).when(a < b, F.lit(step)).when(a > b, F.lit(-step)).otherwise(F.lit(0.0))
 
-    s = t.withColumn("u_lat", F.sum(inc(y1, y2, step_lat)).over(running)).withColumn(
-        "u_lon", F.sum(inc(x1, x2, step_lon)).over(running)
+    # Positions of the unstopped walk after k, k - 1 and k - 2 steps.  Running
+    # sums add the increments one by one in k order, so each is exactly the
+    # repeated floating-point addition; all six share one window operator.
+    s = t.select(
+        "*",
+        *[
+            F.sum(inc(a, b, step)).over(upto(offset)).alias(f"{name}{axis}")
+            for axis, a, b, step in (("lat", y1, y2, step_lat), ("lon", x1, x2, step_lon))
+            for name, offset in (("u_", 0), ("p_", -1), ("q_", -2))
+        ],
     )
 
-    def moved(u, a, b):
-        prev = F.lag(u).over(w)
-        return (k == 0) | ((a < b) & (prev < b)) | ((a > b) & (prev > b))
-
-    s = s.withColumn("m_lat", moved("u_lat", y1, y2)).withColumn("m_lon", moved("u_lon", x1, x2))
-    s = s.withColumn("lat", F.last(F.when(F.col("m_lat"), F.col("u_lat")), ignorenulls=True).over(running)).withColumn(
-        "lon", F.last(F.when(F.col("m_lon"), F.col("u_lon")), ignorenulls=True).over(running)
-    )
-    s = s.withColumn("row", axis_index(F.col("lat"), lat_bits, LAT_SPAN)).withColumn(
-        "col", axis_index(F.col("lon"), lon_bits, LON_SPAN)
-    )
-    same_prev = (F.col("row") == F.lag("row").over(w)) & (F.col("col") == F.lag("col").over(w))
-    s = s.withColumn("same_prev", F.coalesce(same_prev, F.lit(False)))
+    def moves(before, a, b):
+        """Whether a step taken from position ``before`` moves the axis (it had not reached b)."""
+        return ((a < b) & (before < b)) | ((a > b) & (before > b))
+
+    axes = (("lat", y1, y2, lat_bits, LAT_SPAN, "row"), ("lon", x1, x2, lon_bits, LON_SPAN, "col"))
+    for axis, a, b, _, _, _ in axes:
+        s = s.withColumn(f"mv_{axis}", (k == 0) | moves(F.col(f"p_{axis}"), a, b)).withColumn(
+            f"mvp_{axis}", (k == 1) | moves(F.col(f"q_{axis}"), a, b)
+        )
+
+    def reached(axis, a, b):
+        """Where the axis stops: the last moved position (the walk is monotonic), or a when a == b."""
+        v = F.when(F.col(f"mv_{axis}"), F.col(f"u_{axis}"))
+        return F.when(a < b, F.max(v).over(whole)).when(a > b, F.min(v).over(whole)).otherwise(a)
+
+    s = s.select("*", *[reached(axis, a, b).alias(f"end_{axis}") for axis, a, b, _, _, _ in axes])
+    for axis, _, _, bits, span, index in axes:
+        pos = F.when(F.col(f"mv_{axis}"), F.col(f"u_{axis}")).otherwise(F.col(f"end_{axis}"))
+        prev_pos = F.when(F.col(f"mvp_{axis}"), F.col(f"p_{axis}")).otherwise(F.col(f"end_{axis}"))
+        s = s.withColumn(index, axis_index(pos, bits, span)).withColumn(f"prev_{index}", axis_index(prev_pos, bits, span))
+    same_prev = (k >= 1) & (F.col("row") == F.col("prev_row")) & (F.col("col") == F.col("prev_col"))
+    s = s.withColumn("same_prev", same_prev)
     at_drop = (F.col("row") == F.col("r2")) & (F.col("col") == F.col("c2"))
     stop_back = (k >= 2) & F.col("same_prev")
     stop_here = (k >= 1) & at_drop
-    s = s.withColumn("end", F.min(F.when(stop_back, k - 1).when(stop_here, k)).over(whole)).withColumn(
-        "stop_k", F.min(F.when(stop_back | stop_here, k)).over(whole)
+    s = s.select(
+        "*",
+        F.min(F.when(stop_back, k - 1).when(stop_here, k)).over(whole).alias("end"),
+        F.min(F.when(stop_back | stop_here, k)).over(whole).alias("stop_k"),
     )
     return s.withColumn(
         "too_long", F.col("stop_k").isNull() | (F.col("stop_k") > F.lit(max_steps))
     ).select("trip_id", "valid_from", "dropoff_ts", "speed_kmh", "k", "row", "col", "end", "same_prev", "too_long")
 
 
+TOO_LONG = "route exceeds max_steps"
+
+
+def _kept(steps: DataFrame) -> Column:
+    k = F.col("k")
+    return ~F.col("too_long") & (k <= F.col("end")) & ~((k >= 1) & F.col("same_prev"))
+
+
+def _rejected(steps: DataFrame) -> Column:
+    return F.col("too_long") & (F.col("k") == 0)
+
+
 def route_rows(steps: DataFrame, precision: int = PRECISION) -> DataFrame:
     """Distinct route cells of the trips that finished within the step limit."""
-    k = F.col("k")
-    kept = steps.where(~F.col("too_long") & (k <= F.col("end")) & ~((k >= 1) & F.col("same_prev")))
-    return kept.select(
+    return steps.where(_kept(steps)).select(
         "trip_id", "valid_from", "dropoff_ts", "speed_kmh", "k",
         cell_from_indices(F.col("row"), F.col("col"), precision).alias("cell"),
     )
@@ -116,11 +161,32 @@ def route_rows(steps: DataFrame, precision: int = PRECISION) -> DataFrame:
 
 def route_rejects(steps: DataFrame) -> DataFrame:
     """One row per trip whose route needs more than the step limit."""
-    return steps.where(F.col("too_long") & (F.col("k") == 0)).select(
-        "trip_id", F.lit("route exceeds max_steps").alias("reject_reason")
+    return steps.where(_rejected(steps)).select("trip_id", F.lit(TOO_LONG).alias("reject_reason"))
+
+
+def walked_routes(steps: DataFrame, precision: int = PRECISION) -> DataFrame:
+    """Route rows and rejected trips together, so one pass over the steps yields both.
+
+    (trip_id, valid_from, dropoff_ts, speed_kmh, k, cell, reject_reason): a
+    row with a reason stands for a trip over the step limit and has no cell.
+    Split it with ``walked_rows`` and ``walked_rejects``.
+    """
+    kept, rejected = _kept(steps), _rejected(steps)
+    return steps.where(kept | rejected).select(
+        "trip_id", "valid_from", "dropoff_ts", "speed_kmh", "k",
+        F.when(kept, cell_from_indices(F.col("row"), F.col("col"), precision)).alias("cell"),
+        F.when(rejected, F.lit(TOO_LONG)).alias("reject_reason"),
     )
 
 
+def walked_rows(walked: DataFrame) -> DataFrame:
+    return walked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+
+
+def walked_rejects(walked: DataFrame) -> DataFrame:
+    return walked.where(F.col("reject_reason").isNotNull()).select("trip_id", "reject_reason")
+
+
 def route_cells(trips: DataFrame, max_steps: int = MAX_STEPS, precision: int = PRECISION) -> DataFrame:
     """(trip_id, cell): the distinct cells of each accepted trip's step route."""
     return route_rows(route_steps(trips, max_steps, precision), precision).select("trip_id", "cell")

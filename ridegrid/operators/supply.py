@@ -9,11 +9,11 @@ drivers x ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import PRECISION, TICK_SECONDS
-from ridegrid.functions.geohash import with_cell
+from ridegrid.functions.geohash import cell_indices, code_to_cell, interleave, with_cell
 from ridegrid.functions.time import tick_of, to_timestamp_literal
 from ridegrid.operators.validate import usable_pings
 
@@ -28,22 +28,37 @@ def located_pings(pings: DataFrame, precision: int = PRECISION, tick_seconds: in
     return with_cell(df, "lat", "lon", "cell", precision)
 
 
+def ping_order(ts: Column, ping_id: Column) -> Column:
+    """A decimal that orders pings as (ts, ping_id) does: micro-seconds * 2^64 + (ping_id + 2^63).
+
+    ``max_by`` over this fixed-width key and fixed-width values runs as a hash
+    aggregation with a partial step before the shuffle; a struct key or a
+    string value would make Spark sort every ping instead.
+    """
+    wide = "decimal(38,0)"
+    shift = F.lit(str(2**64)).cast(wide)
+    offset = F.lit(str(2**63)).cast(wide)
+    return F.unix_micros(ts).cast(wide) * shift + (ping_id.cast(wide) + offset)
+
+
 def latest_driver_cell(pings: DataFrame, as_of=None, precision: int = PRECISION) -> DataFrame:
     """Each driver's latest usable ping before ``as_of`` (all pings when None).
 
-    ``max_by`` aggregates partially on the map side, so a driver that sends a
-    large share of all pings costs one row per partition before the shuffle.
+    The aggregation is partial on the map side, so a driver that sends a large
+    share of all pings costs one row per partition before the shuffle.  The
+    cell is computed from the winning point after the aggregation.
     """
-    p = located_pings(pings, precision)
+    p = usable_pings(pings)
     if as_of is not None:
         p = p.where(F.col("ts") < to_timestamp_literal(as_of))
-    best = F.max_by(
-        F.struct("ts", "ping_id", "lat", "lon", "cell"),
-        F.struct("ts", "ping_id"),
-    )
-    return p.groupBy("driver_id").agg(best.alias("p")).select(
-        "driver_id", "p.ts", "p.ping_id", "p.lat", "p.lon", "p.cell"
+    o = ping_order(F.col("ts"), F.col("ping_id"))
+    latest = p.groupBy("driver_id").agg(
+        F.max("ts").alias("ts"),
+        F.max_by("ping_id", o).alias("ping_id"),
+        F.max_by("lat", o).alias("lat"),
+        F.max_by("lon", o).alias("lon"),
     )
+    return with_cell(latest, "lat", "lon", "cell", precision)
 
 
 def supply_counts(pings: DataFrame, as_of=None, precision: int = PRECISION) -> DataFrame:
@@ -57,12 +72,29 @@ def supply_counts(pings: DataFrame, as_of=None, precision: int = PRECISION) -> D
 
 def driver_ticks(pings: DataFrame, precision: int = PRECISION, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """(driver_id, valid_from, cell, ts): the last ping of each driver in each tick."""
-    p = located_pings(pings, precision, tick_seconds)
-    last = F.max_by(F.struct("cell", "ts"), F.struct("ts", "ping_id"))
+    row, col = cell_indices(F.col("lat"), F.col("lon"), precision)
+    p = usable_pings(pings).withColumn("valid_from", tick_of(F.col("ts"), tick_seconds))
+    return last_ping_per_tick(p, interleave(row, col, 5 * precision), precision)
+
+
+def last_ping_per_tick(pings: DataFrame, code: Column, precision: int = PRECISION) -> DataFrame:
+    """(driver_id, valid_from, cell, ts) from pings with driver_id, valid_from, ts, ping_id and a cell code.
+
+    ``code`` is the cell's integer geohash code; it travels through the
+    aggregation in place of the text, which is made afterwards on one row per
+    driver and tick.
+    """
+    p = pings.select(
+        "driver_id",
+        "valid_from",
+        "ts",
+        ping_order(F.col("ts"), F.col("ping_id")).alias("__order"),
+        code.alias("__code"),
+    )
     return (
         p.groupBy("driver_id", "valid_from")
-        .agg(last.alias("p"))
-        .select("driver_id", "valid_from", "p.cell", "p.ts")
+        .agg(F.max_by("__code", "__order").alias("__code"), F.max("ts").alias("ts"))
+        .select("driver_id", "valid_from", code_to_cell(F.col("__code"), precision).alias("cell"), "ts")
     )
 
 

@@ -25,7 +25,7 @@ from ridegrid.sources import csv_lines, feeds
 from ridegrid.sources.history import read_history, upsert_history, write_congestion, write_surge, write_weather
 from ridegrid.sources.quarantine import write_quarantine
 from ridegrid.sources.tables import read_table
-from ridegrid.storage import job_path, path_exists
+from ridegrid.storage import checkpoint_dir, job_path, path_exists
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -142,6 +142,18 @@ def upsert_surge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trips and congestion
 
+def walk_routes(spark: SparkSession, folder: str, trips: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Route rows of the accepted trips; trips over ``max_steps`` go to quarantine.
+
+    The walk runs once: its rows and rejects are checkpointed together, then
+    the rejects are written and the rows returned.
+    """
+    checkpoint_dir(spark)
+    walked = routes.walked_routes(routes.route_steps(trips, max_steps)).checkpoint(eager=True)
+    routes.walked_rejects(walked).write.mode("overwrite").parquet(job_path(spark, folder, "quarantine", "routes"))
+    return routes.walked_rows(walked)
+
+
 def trip_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Duration in hours and mean speed of every accepted trip."""
     return routes.trip_speed(_t(spark, folder, "trips"))
@@ -149,9 +161,7 @@ def trip_speed(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_cells(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS) -> DataFrame:
     """Distinct cells of each trip's step route; trips over ``max_steps`` are quarantined."""
-    steps = routes.route_steps(_t(spark, folder, "trips"), max_steps)
-    routes.route_rejects(steps).write.mode("overwrite").parquet(job_path(spark, folder, "quarantine", "routes"))
-    return routes.route_rows(steps).select("trip_id", "cell")
+    return walk_routes(spark, folder, _t(spark, folder, "trips"), max_steps).select("trip_id", "cell")
 
 
 def route_cells_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,10 +187,9 @@ def congestion_history(spark: SparkSession, folder: str, max_steps: int = MAX_ST
     """Mean speed and band per cell and tick, written as the congestion history."""
     trips = _t(spark, folder, "trips")
     write_quarantine(val.validate_trips(trips), job_path(spark, folder, "quarantine", "trips"))
-    steps = routes.route_steps(trips, max_steps)
-    routes.route_rejects(steps).write.mode("overwrite").parquet(job_path(spark, folder, "quarantine", "routes"))
+    rows = walk_routes(spark, folder, trips, max_steps)
     target = job_path(spark, folder, "history", "congestion")
-    write_congestion(spark, cong.congestion_from_speeds(cong.cell_speed_from_routes(routes.route_rows(steps))), target)
+    write_congestion(spark, cong.congestion_from_speeds(cong.cell_speed_from_routes(rows)), target)
     return read_history(spark, target)
 
 
@@ -457,9 +466,7 @@ def encode_trip_feed(spark: SparkSession, folder: str, max_steps: int = MAX_STEP
     """Accepted trips as '<speed>;;;;<cells>' messages; rejected trips quarantined."""
     trips = _t(spark, folder, "trips")
     write_quarantine(val.validate_trips(trips), job_path(spark, folder, "quarantine", "trips"))
-    steps = routes.route_steps(trips, max_steps)
-    routes.route_rejects(steps).write.mode("overwrite").parquet(job_path(spark, folder, "quarantine", "routes"))
-    df = feeds.encode_trips(routes.route_rows(steps))
+    df = feeds.encode_trips(walk_routes(spark, folder, trips, max_steps))
     df.write.mode("overwrite").parquet(job_path(spark, folder, "feeds", "trips"))
     return df
 

@@ -44,11 +44,15 @@ def upsert_history(
     """Upsert ``batch`` into the date-partitioned table at ``target``.
 
     Returns the list of dates rewritten.  Within the batch, one row per key is
-    kept.  The merged partitions are checkpointed before the overwrite, so the
-    write never reads the files it replaces.
+    kept.  The batch is computed once into a reliable checkpoint, which gives
+    the dates to rewrite; into an existing table, the merged partitions are
+    checkpointed too before the overwrite, so the write never reads the files
+    it replaces.
     """
     columns = [c for c in batch.columns if c != DATE_COLUMN]
     batch = _with_date(batch.select(*columns).dropDuplicates(list(key)), time_column)
+    checkpoint_dir(spark)
+    batch = batch.checkpoint(eager=True)
     dates = [r[0] for r in batch.select(DATE_COLUMN).distinct().collect()]
     if not dates:
         return []
@@ -56,9 +60,7 @@ def upsert_history(
     if path_exists(spark, target):
         stored = spark.read.parquet(target).where(F.col(DATE_COLUMN).isin(dates))
         kept = stored.join(batch.select(*key), list(key), "left_anti")
-        merged = batch.unionByName(kept.select(*batch.columns))
-        checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+        merged = batch.unionByName(kept.select(*batch.columns)).checkpoint(eager=True)
     (
         merged.repartition(F.col(time_column))
         .sortWithinPartitions(DATE_COLUMN, *key)

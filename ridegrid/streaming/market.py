@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import LATENESS, MAX_STEPS, PRECISION, SURGE_HI, SURGE_LO, TICK_SECONDS
+from ridegrid.functions.geohash import cell_code
 from ridegrid.functions.time import duration_seconds
 from ridegrid.operators import congestion as cong
 from ridegrid.operators import routes
@@ -40,7 +41,7 @@ from ridegrid.operators import surge as srg
 from ridegrid.operators import validate as val
 from ridegrid.operators import weather as wx
 from ridegrid.operators.demand import located_requests
-from ridegrid.operators.supply import located_pings, moves_from_ticks
+from ridegrid.operators.supply import last_ping_per_tick, located_pings, moves_from_ticks
 from ridegrid.sources.history import upsert_history, write_congestion, write_surge, write_weather
 from ridegrid.storage import path_exists
 from ridegrid.streaming.sources import table_stream, write_batch
@@ -292,10 +293,7 @@ class MarketStream:
             arrivals = reqs.groupBy("valid_from", "cell").agg(F.count_distinct("request_id").alias("arrivals"))
         if "driver_moves" in wanted or "surge" in wanted:
             pings = self._staged(PINGS, c0_us, u_us)
-            last = F.max_by(F.struct("cell", "ts"), F.struct("ts", "ping_id"))
-            dt = pings.groupBy("driver_id", "valid_from").agg(last.alias("p")).select(
-                "driver_id", "valid_from", "p.cell", "p.ts"
-            )
+            dt = last_ping_per_tick(pings, cell_code(F.col("cell")), self.precision)
             opening = self._state("drivers", c0_us, "driver_id long, cell string")
             if c0_us is not None:
                 dt = dt.unionByName(
