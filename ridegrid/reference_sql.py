@@ -17,5 +17,17 @@ def sql_for(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+# Stream jobs whose final result, once the input has been read to its end and
+# every tick is closed, is the result of a batch job (stream -> batch).
+STREAM_EQUALS_BATCH = {
+    "stream_request_counts": "request_counts",
+    "stream_driver_moves": "driver_moves",
+    "stream_surge": "surge_history",
+    "stream_congestion": "congestion_history",
+}
+
+
 def all_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql.update({stream: sql[batch] for stream, batch in STREAM_EQUALS_BATCH.items()})
+    return sql
