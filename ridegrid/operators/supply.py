@@ -180,6 +180,16 @@ def last_tick(df: DataFrame, column: str = "valid_from"):
     return df.agg(F.max(column)).first()[0]
 
 
+def supply_from_ticks(
+    ticks: DataFrame,
+    until,
+    ttl_seconds: int | None = None,
+    tick_seconds: int = TICK_SECONDS,
+) -> DataFrame:
+    """Drivers per cell at every tick up to ``until`` from each driver's last cell per tick (``driver_ticks``)."""
+    return fill_supply(moves_from_ticks(ticks, ttl_seconds, tick_seconds), until, tick_seconds)
+
+
 def supply_by_tick(
     pings: DataFrame,
     until=None,

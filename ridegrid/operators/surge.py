@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridegrid.defaults import PRECISION, SURGE_HI, SURGE_LO, TICK_SECONDS
 from ridegrid.functions.time import to_timestamp_literal, valid_to
 from ridegrid.operators.demand import located_requests, request_counts
-from ridegrid.operators.supply import driver_moves, last_tick, located_pings
+from ridegrid.operators.supply import driver_ticks, last_tick, located_pings, moves_from_ticks
 
 US = 1_000_000
 
@@ -123,6 +123,31 @@ def default_until(requests: DataFrame, pings: DataFrame, precision: int, tick_se
     return until if until is not None else "1970-01-01 00:00:00"
 
 
+def market_events_from(arrivals: DataFrame, ticks: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Market events from arrivals per (tick, cell) and each driver's last cell per tick."""
+    return market_events(arrivals, moves_from_ticks(ticks, None, tick_seconds))
+
+
+def backlog_from(arrivals: DataFrame, ticks: DataFrame, until, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Every grid row (valid_from, cell, arrivals, supply, demand, backlog) from the per-tick inputs."""
+    events = market_events_from(arrivals, ticks, tick_seconds)
+    return backlog_rows(backlog_states(events, until, tick_seconds), tick_seconds)
+
+
+def surge_from(
+    arrivals: DataFrame,
+    ticks: DataFrame,
+    until,
+    tick_seconds: int = TICK_SECONDS,
+    lo: float = SURGE_LO,
+    hi: float = SURGE_HI,
+) -> DataFrame:
+    """Surge rows from arrivals per (tick, cell) and each driver's last cell per tick (``driver_ticks``)."""
+    events = market_events_from(arrivals, ticks, tick_seconds)
+    rows = backlog_rows(backlog_states(events, until, tick_seconds), tick_seconds, only_demand=True)
+    return surge_from_demand(rows, tick_seconds, lo, hi)
+
+
 def demand_backlog(
     requests: DataFrame,
     pings: DataFrame,
@@ -137,11 +162,9 @@ def demand_backlog(
     """
     if until is None:
         until = default_until(requests, pings, precision, tick_seconds)
-    events = market_events(
-        request_counts(requests, precision, tick_seconds),
-        driver_moves(pings, None, precision, tick_seconds),
+    return backlog_from(
+        request_counts(requests, precision, tick_seconds), driver_ticks(pings, precision, tick_seconds), until, tick_seconds
     )
-    return backlog_rows(backlog_states(events, until, tick_seconds), tick_seconds)
 
 
 def surge_history(
@@ -156,12 +179,14 @@ def surge_history(
     """Surge rows (valid_from, valid_to, cell, demand, supply, surge) for ticks with demand > 0."""
     if until is None:
         until = default_until(requests, pings, precision, tick_seconds)
-    events = market_events(
+    return surge_from(
         request_counts(requests, precision, tick_seconds),
-        driver_moves(pings, None, precision, tick_seconds),
+        driver_ticks(pings, precision, tick_seconds),
+        until,
+        tick_seconds,
+        lo,
+        hi,
     )
-    rows = backlog_rows(backlog_states(events, until, tick_seconds), tick_seconds, only_demand=True)
-    return surge_from_demand(rows, tick_seconds, lo, hi)
 
 
 def surge_from_demand(rows: DataFrame, tick_seconds: int = TICK_SECONDS, lo: float = SURGE_LO, hi: float = SURGE_HI) -> DataFrame:

@@ -82,12 +82,14 @@ def supply_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def supply_by_tick(spark: SparkSession, folder: str, until=None) -> DataFrame:
     """Drivers per cell at every tick; silent drivers stay where they were."""
-    return sup.supply_by_tick(_t(spark, folder, "driver_pings"), until)
+    ticks, last = _driver_ticks(spark, folder)
+    return sup.supply_from_ticks(ticks, last if until is None else until)
 
 
 def supply_by_tick_ttl(spark: SparkSession, folder: str, ttl="30 minutes", until=None) -> DataFrame:
     """Drivers per cell at every tick, dropping drivers silent for longer than ``ttl``."""
-    return sup.supply_by_tick(_t(spark, folder, "driver_pings"), until, duration_seconds(ttl))
+    ticks, last = _driver_ticks(spark, folder)
+    return sup.supply_from_ticks(ticks, last if until is None else until, duration_seconds(ttl))
 
 
 def driver_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +99,41 @@ def driver_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_backlog(spark: SparkSession, folder: str, until=None) -> DataFrame:
     """Arrivals, supply, demand and backlog per cell for every tick of its grid."""
-    return srg.demand_backlog(_t(spark, folder, "ride_requests"), _t(spark, folder, "driver_pings"), until)
+    arrivals, ticks, last = market_inputs(spark, folder)
+    return srg.backlog_from(arrivals, ticks, last if until is None else until)
 
 
 # ---------------------------------------------------------------- surge
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def _driver_ticks(spark: SparkSession, folder: str):
+    """Each driver's last cell per tick, checkpointed, and the last tick with a ping."""
+    checkpoint_dir(spark)
+    ticks = sup.driver_ticks(_t(spark, folder, "driver_pings")).checkpoint(eager=True)
+    last = sup.last_tick(ticks)
+    return ticks, EPOCH if last is None else last
+
+
+def market_inputs(spark: SparkSession, folder: str):
+    """(arrivals, driver ticks, last tick): the per-tick inputs of surge pricing, checkpointed.
+
+    Arrivals per (tick, cell) and each driver's last cell per tick are far
+    smaller than the request and ping tables.  The default ``until`` (the last
+    tick of either table) is read from them, which saves a pass over the raw
+    tables, and the checkpoint cuts the lineage before the per-cell windows.
+    """
+    checkpoint_dir(spark)
+    arrivals = dem.request_counts(_t(spark, folder, "ride_requests")).checkpoint(eager=True)
+    ticks = sup.driver_ticks(_t(spark, folder, "driver_pings")).checkpoint(eager=True)
+    lasts = [v for v in (sup.last_tick(arrivals), sup.last_tick(ticks)) if v is not None]
+    return arrivals, ticks, max(lasts) if lasts else EPOCH
+
+
 def compute_surge(spark: SparkSession, folder: str, until=None) -> DataFrame:
-    return srg.surge_history(_t(spark, folder, "ride_requests"), _t(spark, folder, "driver_pings"), until)
+    arrivals, ticks, last = market_inputs(spark, folder)
+    return srg.surge_from(arrivals, ticks, last if until is None else until)
 
 
 def surge_history(spark: SparkSession, folder: str, until=None) -> DataFrame:
