@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ridegrid.defaults import TICK_SECONDS
 from ridegrid.functions.text import is_finite, strip
 from ridegrid.functions.time import tick_at_or_after, tick_at_or_before, to_timestamp_literal, valid_to
+from ridegrid.operators.joins import measured_small_side
 
 US = 1_000_000
 
@@ -94,18 +95,18 @@ def distinct_weather(weather: DataFrame) -> DataFrame:
 def surge_with_weather(surge: DataFrame, weather: DataFrame) -> DataFrame:
     """Surge rows of ticks that have a weather row, with its label (inner equi-join on valid_from).
 
-    The weather side has one row per tick; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    The weather side has one row per tick; it is measured and broadcast
+    when under the bound, so the surge rows are not shuffled by tick.
     """
-    w = distinct_weather(weather).select("valid_from", "weather")
+    w = measured_small_side(distinct_weather(weather).select("valid_from", "weather"))
     return distinct_surge(surge).join(w, "valid_from", "inner").select(
         "valid_from", "cell", "demand", "supply", "surge", "weather"
     )
 
 
 def congestion_with_weather(congestion: DataFrame, weather: DataFrame) -> DataFrame:
-    """Congestion rows of ticks that have a weather row, with its label."""
-    w = distinct_weather(weather).select("valid_from", "weather")
+    """Congestion rows of ticks that have a weather row, with its label (weather side measured and broadcast)."""
+    w = measured_small_side(distinct_weather(weather).select("valid_from", "weather"))
     return distinct_congestion(congestion).join(w, "valid_from", "inner").select(
         "valid_from", "cell", "avg_speed", "weather"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridegrid.defaults import PRECISION
 from ridegrid.functions.geohash import valid_point, with_cell
 from ridegrid.functions.text import first_reason, is_finite, parse_decimal, parse_timestamp, strip
+from ridegrid.operators.joins import measured_small_side
 
 # Split on commas outside double quotes.
 QUOTED_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -111,7 +112,8 @@ def extract_driver_locations(lines: DataFrame) -> DataFrame:
     """Dropoff (lon, lat) of wide trip files with a header, chosen by column name.
 
     Line 1 of each file is its header.  The per-file header table has one row
-    per file; Spark broadcasts it when small and shuffles otherwise.
+    per file; it is measured and broadcast when under the bound, so the data
+    lines are not shuffled by file.
     """
     raw = lines.where(F.col("file_name").startswith("rawtrips-"))
     def split(t):
@@ -124,6 +126,7 @@ def extract_driver_locations(lines: DataFrame) -> DataFrame:
         (F.array_position("h", "Dropoff_longitude") - 1).cast("int").alias("lon_pos"),
         (F.array_position("h", "Dropoff_latitude") - 1).cast("int").alias("lat_pos"),
     ).where((F.col("lon_pos") >= 0) & (F.col("lat_pos") >= 0))
+    headers = measured_small_side(headers)
     data = raw.where(F.col("line_no") > 1).select("file_name", "line_no", split(F.col("text")).alias("f"))
     j = data.join(headers, "file_name", "inner")
     j = j.select(

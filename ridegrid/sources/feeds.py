@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.defaults import FEED_DELIMITER, MAX_PINGS_PER_MESSAGE, PRECISION, TICK_SECONDS
 from ridegrid.functions.text import is_finite, parse_decimal, parse_long, strip
+from ridegrid.operators.joins import measured_small_side
 
 SIX_CELL = "^[0-9b-hjkmnp-z]{6}$"
 _DELIM = FEED_DELIMITER
@@ -157,12 +158,14 @@ def encode_pings(
     A message holds pings of one tick, in (ts, ping_id) order, and its ts is
     their greatest ts.  A tick is first split into hash buckets of about
     ``rows_per_group`` pings, so numbering pings within a bucket never puts a
-    whole busy tick into one task.
+    whole busy tick into one task.  The per-tick counts that size the buckets
+    (one row per tick) are measured and broadcast, so the pings are not
+    shuffled by tick.
     """
     from ridegrid.operators.supply import located_pings
 
     p = located_pings(pings, precision, tick_seconds).dropDuplicates(["ping_id"])
-    sizes = p.groupBy("valid_from").agg(F.count("*").alias("__n"))
+    sizes = measured_small_side(p.groupBy("valid_from").agg(F.count("*").alias("__n")))
     p = p.join(sizes, "valid_from")
     buckets = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("__n") / F.lit(rows_per_group)).cast("long"))
     p = p.withColumn("__b", F.pmod(F.xxhash64("ping_id"), buckets))
