@@ -49,9 +49,17 @@ def congestion_at(history: DataFrame, t, max_validity_seconds: int | None = None
 
 
 def latest_per_cell(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per cell: the one with the greatest valid_from (partial aggregation per cell)."""
-    best = F.max_by(F.struct(*columns), F.col("valid_from"))
-    return df.groupBy("cell").agg(best.alias("r")).select("cell", *[f"r.{c}" for c in columns])
+    """One row per cell with the values of its row with the greatest valid_from.
+
+    Rows that share (cell, valid_from) are copies of one row, so each column
+    is picked by its own ``max_by`` on valid_from.  With fixed-width columns
+    (times and numbers) the aggregation hashes, with a partial step before the
+    shuffle, instead of sorting the whole history.
+    """
+    picks = [
+        (F.max("valid_from") if c == "valid_from" else F.max_by(c, "valid_from")).alias(c) for c in columns
+    ]
+    return df.groupBy("cell").agg(*picks).select("cell", *columns)
 
 
 def two_decimals(x) -> F.Column:
