@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import LATENESS, MAX_STEPS, PRECISION, SURGE_HI, SURGE_LO, TICK_SECONDS
-from ridegrid.functions.geohash import cell_code
+from ridegrid.functions.geohash import cell_code, code_to_cell
 from ridegrid.functions.time import duration_seconds
 from ridegrid.operators import congestion as cong
 from ridegrid.operators import routes
@@ -346,7 +346,9 @@ class MarketStream:
             states.unpersist()
 
         if "driver_moves" in wanted or "surge" in wanted:
-            positions = dt.groupBy("driver_id").agg(F.max_by("cell", "valid_from").alias("cell"))
+            positions = dt.groupBy("driver_id").agg(F.max_by(cell_code(F.col("cell")), "valid_from").alias("__code")).select(
+                "driver_id", code_to_cell(F.col("__code"), self.precision).alias("cell")
+            )
             positions.write.mode("overwrite").parquet(self.path("state", "drivers", f"until={u_us}"))
             dt.unpersist()
 
