@@ -33,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.ridegrid.output.dir", os.path.join(scratch, "tables"))
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
