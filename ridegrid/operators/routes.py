@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import MAX_STEPS, PRECISION, STEP_LAT, STEP_LON, TICK_SECONDS
-from ridegrid.functions.geohash import LAT_SPAN, LON_SPAN, axis_index, cell_from_indices, split_bits, with_cell
+from ridegrid.functions.geohash import LAT_SPAN, LON_SPAN, axis_index, cell_from_indices, split_bits
 from ridegrid.functions.time import tick_of
 from ridegrid.operators.validate import usable_trips
 

@@ -22,7 +22,7 @@ from ridegrid.operators import surge as srg
 from ridegrid.operators import validate as val
 from ridegrid.operators import weather as wx
 from ridegrid.sources import csv_lines, feeds
-from ridegrid.sources.history import read_history, upsert_history, write_congestion, write_surge, write_weather
+from ridegrid.sources.history import read_history, write_congestion, write_surge, write_weather
 from ridegrid.sources.quarantine import write_quarantine
 from ridegrid.sources.tables import read_table
 from ridegrid.storage import checkpoint_dir, job_path, path_exists
