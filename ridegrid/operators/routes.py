@@ -26,23 +26,26 @@ from ridegrid.operators.validate import usable_trips
 def accepted_trips(trips: DataFrame, tick_seconds: int = TICK_SECONDS, partitions: int | None = None) -> DataFrame:
     """Usable trips, one row per trip_id, with hours, speed_kmh and the dropoff tick.
 
-    Deduplication hash-partitions the trips by trip_id; the per-trip route
-    window below reuses that partitioning instead of shuffling the steps.
-    With ``partitions``, the trips are hash-partitioned into exactly that many
-    partitions first (the deduplication reuses it), so adaptive execution does
-    not merge them by their size before the route expansion multiplies it.
+    Deduplication aggregates partially, so copies of a trip are combined on
+    the map side before the shuffle however many there are.  With
+    ``partitions``, the distinct trips are then hash-partitioned on (trip_id,
+    valid_from) into exactly that many partitions: the dropoff tick is fixed
+    per trip, so this groups like trip_id, and the per-trip route window below
+    runs on that partitioning.  Adaptive execution merges shuffle partitions by
+    the bytes they hold, which would size them before the route expansion
+    multiplies the rows; an explicit count is not merged.
     """
     hours = (F.unix_millis("dropoff_ts") - F.unix_millis("pickup_ts")) / F.lit(3_600_000.0)
-    usable = usable_trips(trips)
-    if partitions is not None:
-        usable = usable.repartition(partitions, "trip_id")
-    return (
-        usable
+    t = (
+        usable_trips(trips)
         .dropDuplicates(["trip_id"])
         .withColumn("hours", hours)
         .withColumn("speed_kmh", F.col("distance_km") / F.col("hours"))
         .withColumn("valid_from", tick_of(F.col("dropoff_ts"), tick_seconds))
     )
+    if partitions is not None:
+        t = t.repartition(partitions, "trip_id", "valid_from")
+    return t
 
 
 def trip_speed(trips: DataFrame) -> DataFrame:
@@ -68,8 +71,8 @@ def route_steps(
     Rows with ``too_long`` belong to trips whose walk does not end within
     ``max_steps`` steps; the caller quarantines them (one row per trip, k = 0).
     A trip expands to its number of steps (bounded by ``max_steps``) after the
-    shuffle by trip_id, so that shuffle uses the configured partition count
-    rather than one sized by the trips alone.
+    shuffle of the distinct trips, so that shuffle uses the configured
+    partition count rather than one sized by the trips alone.
     """
     lat_bits, lon_bits = split_bits(5 * precision)
     t = accepted_trips(trips, tick_seconds, shuffle_partitions(trips))
@@ -83,7 +86,7 @@ def route_steps(
         F.explode(F.sequence(F.lit(0).cast("long"), n)).alias("k"),
     )
     k = F.col("k")
-    w = Window.partitionBy("trip_id").orderBy("k")
+    w = Window.partitionBy("trip_id", "valid_from").orderBy("k")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def upto(offset: int):
@@ -195,11 +198,13 @@ def route_cells(trips: DataFrame, max_steps: int = MAX_STEPS, precision: int = P
 def route_cell_counts(trips: DataFrame, max_steps: int = MAX_STEPS, precision: int = PRECISION) -> DataFrame:
     """(trip_id, cells, n_cells): sorted distinct route cells per trip.
 
-    The grouping key is the window's partition key, so no new shuffle is needed;
-    a group holds at most ``max_steps`` cells.
+    The grouping key is the window's partition key (valid_from is fixed per
+    trip), so no new shuffle is needed; a group holds at most ``max_steps``
+    cells.
     """
     rows = route_rows(route_steps(trips, max_steps, precision), precision)
-    return rows.groupBy("trip_id").agg(F.array_sort(F.collect_list("cell")).alias("cells")).select(
+    cells = F.array_sort(F.collect_list("cell")).alias("cells")
+    return rows.groupBy("trip_id", "valid_from").agg(cells).select(
         "trip_id", "cells", F.size("cells").cast("long").alias("n_cells")
     )
 
