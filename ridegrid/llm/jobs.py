@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridegrid.llm import byte_bpe, main_text, warc
+from ridegrid.llm import byte_bpe, main_text, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -35,3 +36,21 @@ def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "warc")
     warc.write_archives(table(spark, folder, "pages"), path)
     return warc.resolved_payloads(warc.read_archives(spark, path))
+
+
+def _fold(folds: int):
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
+    """The network fitted to the labelled documents outside fold 0 of 5."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
+    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and decision for every document; fold 0 of 5 is held out from training."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, folder), to="score")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -126,6 +126,7 @@ def resolved_payloads(records: DataFrame) -> DataFrame:
     responses = sizes.where("record_type = 'response' and page_id is not null").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest")
     )
-    joined = sizes.join(responses.dropDuplicates(["refers_to"]), "refers_to", "left")
-    full = lambda own, other: F.when(F.col("record_type") == "revisit", F.col(other)).otherwise(F.col(own)).alias(own)
-    return joined.select("page_id", full("payload_bytes", "full_bytes"), full("payload_digest", "full_digest"), "record_type", "refers_to")
+    own = sizes.where("record_type = 'response'")
+    referred = sizes.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(responses.dropDuplicates(["refers_to"]), "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return own.select(columns).unionByName(referred.withColumnsRenamed({"full_bytes": "payload_bytes", "full_digest": "payload_digest"}).select(columns))
