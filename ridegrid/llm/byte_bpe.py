@@ -18,6 +18,7 @@ from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -232,10 +233,10 @@ def encode(df: DataFrame, ranks: Ranks, text: str = "text", ids: str = "token_id
     shared = _shared(df, ranks)
 
     @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator) -> Iterator:
+    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
         for texts in batches:
-            yield type(texts)(list(codec.encode(texts.fillna("").tolist())), index=texts.index, dtype=object)
+            yield pd.Series(list(codec.encode(texts.fillna("").tolist())), index=texts.index, dtype=object)
 
     return df.withColumn(ids, token_ids(F.col(text)))
 
@@ -245,7 +246,7 @@ def decode(df: DataFrame, ranks: Ranks, ids: str = "token_ids", data: str = "dec
     shared = _shared(df, ranks)
 
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator) -> Iterator:
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared)
         for column in batches:
             yield column.map(lambda x: b"" if x is None else codec.decode(x))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import byte_bpe, main_text, toxicity, warc
+from ridegrid.llm import byte_bpe, collision_search, main_text, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -54,3 +54,9 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score(documents, toxicity_model(spark, folder), to="score")
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest vectors by cosine for every vector whose id is divisible by 50."""
+    vectors = table(spark, folder, "embeddings")
+    return collision_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,7 +172,7 @@ def _telling_windows(tokens, owner, toxic, word, trigram, bounds) -> np.ndarray:
     return order[np.flatnonzero(np.diff(owner[order], append=texts))]
 
 
-def train(texts: list[str | None], labels: list[int], steps: int = 700, rate: float = 0.02, seed: int = 3) -> Model | None:
+def train(texts: list[str | None], labels: list[int], steps: int = 600, rate: float = 0.02, seed: int = 3) -> Model | None:
     """Fit the network to labelled texts, where a toxic text needs only one toxic window."""
     toxic = np.array(labels, np.int64)
     if len(set(labels)) < 2:
@@ -254,8 +255,8 @@ def score(df: DataFrame, model: Model | None, text: str = "text", to: str = "tox
     shared = df.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the bucket counts
 
     @F.pandas_udf("double")
-    def toxicity(batches: Iterator) -> Iterator:
+    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield type(texts)(score_texts(shared.value, pa.array(texts, pa.string(), from_pandas=True)), index=texts.index)
+            yield pd.Series(score_texts(shared.value, pa.array(texts, pa.string(), from_pandas=True)), index=texts.index)
 
     return df.withColumn(to, toxicity(F.col(text)))
