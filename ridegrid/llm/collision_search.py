@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES = 64
+LINES = 72
 #: A vector is verified once it lies in this share of the windows.
 COLLISION_SHARE = 0.6
 #: Windows widen until this share of a shard has been verified.
-VERIFIED_SHARE = 0.08
+VERIFIED_SHARE = 0.12
 VECTORS_PER_SHARD, QUERIES_PER_BLOCK = 8192, 1024
 
 

@@ -242,10 +242,25 @@ def score_texts(model: Model, column: pa.Array) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> Model | None:
-    """Train on at most the stated number of texts of each class (columns text and toxic), picked by hash."""
-    order = F.xxhash64("text")
-    rows = [r for label, most in ((1, toxic_sample), (0, clean_sample)) for r in labelled.where(F.col("toxic") == label).select("text", "toxic").orderBy(order).limit(most).collect()]
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    """Train on about the stated number of texts of each class (columns doc_id, text and toxic).
+
+    The texts with the smallest hashes are taken. One task trains on them, so
+    that they never pass through the driver; only the network comes back.
+    """
+    rows = labelled.select("text", "toxic", F.xxhash64("doc_id", "text").alias("lot"))
+    most = {1: toxic_sample, 0: clean_sample}
+    last = {label: rows.where(F.col("toxic") == label).select("lot").orderBy("lot").limit(n).agg(F.max("lot")).first()[0] for label, n in most.items()}
+    if None in last.values():
+        return None
+    sample = rows.where(" or ".join(f"toxic = {label} and lot <= {lot}L" for label, lot in last.items()))
+
+    def trained(group: pa.Table) -> pa.Table:
+        group = group.sort_by("lot")
+        model = train(group["text"].to_pylist(), group["toxic"].to_pylist())
+        return pa.table({"part": list(model), "shape": [list(v.shape) for v in model.values()], "data": [v.tobytes() for v in model.values()]})
+
+    parts = sample.groupBy().applyInArrow(trained, "part string, shape array<long>, data binary").collect()
+    return {r.part: np.frombuffer(r.data, np.float32).reshape(r.shape) for r in parts}
 
 
 def score(df: DataFrame, model: Model | None, text: str = "text", to: str = "toxicity") -> DataFrame:
