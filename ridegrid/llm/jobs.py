@@ -46,7 +46,7 @@ def _fold(folds: int):
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
     """The network fitted to the labelled documents outside fold 0 of 5."""
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
-    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(table(spark, folder, "documents"), labels)
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:

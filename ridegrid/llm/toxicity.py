@@ -241,26 +241,27 @@ def score_texts(model: Model, column: pa.Array) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> Model | None:
-    """Train on about the stated number of texts of each class (columns doc_id, text and toxic).
+def fit(documents: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> Model | None:
+    """Train on at most the stated number of labelled texts of each class.
 
-    The texts with the smallest hashes are taken. One task trains on them, so
-    that they never pass through the driver; only the network comes back.
+    documents has doc_id and text, labels doc_id and toxic (0 or 1). Labels with
+    the smallest hashes of their doc_id are taken. One task trains on the texts,
+    so that they never pass through the driver; only the network comes back.
     """
-    rows = labelled.select("text", "toxic", F.xxhash64("doc_id", "text").alias("lot"))
-    most = {1: toxic_sample, 0: clean_sample}
-    last = {label: rows.where(F.col("toxic") == label).select("lot").orderBy("lot").limit(n).agg(F.max("lot")).first()[0] for label, n in most.items()}
-    if None in last.values():
-        return None
-    sample = rows.where(" or ".join(f"toxic = {label} and lot <= {lot}L" for label, lot in last.items()))
+    lot = F.xxhash64("doc_id")
+    take = lambda label, n: labels.where(F.col("toxic") == label).select("doc_id", "toxic", lot.alias("lot")).orderBy("lot", "doc_id").limit(n)
+    chosen = take(1, toxic_sample).unionByName(take(0, clean_sample))
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "lot")
 
     def trained(group: pa.Table) -> pa.Table:
         group = group.sort_by("lot")
-        model = train(group["text"].to_pylist(), group["toxic"].to_pylist())
-        return pa.table({"part": list(model), "shape": [list(v.shape) for v in model.values()], "data": [v.tobytes() for v in model.values()]})
+        model = train(group["text"].to_pylist(), group["toxic"].to_pylist()) or {}
+        columns = [list(model), [v.shape for v in model.values()], [v.tobytes() for v in model.values()]]
+        kinds = [pa.string(), pa.list_(pa.int64()), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["part", "shape", "data"])
 
     parts = sample.groupBy().applyInArrow(trained, "part string, shape array<long>, data binary").collect()
-    return {r.part: np.frombuffer(r.data, np.float32).reshape(r.shape) for r in parts}
+    return {r.part: np.frombuffer(r.data, np.float32).reshape(r.shape) for r in parts} or None
 
 
 def score(df: DataFrame, model: Model | None, text: str = "text", to: str = "toxicity") -> DataFrame:
