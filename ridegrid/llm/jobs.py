@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import byte_bpe, collision_search, main_text, toxicity, warc
+from ridegrid.llm import byte_bpe, collision_search, main_text, ppm, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -60,3 +60,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest vectors by cosine for every vector whose id is divisible by 50."""
     vectors = table(spark, folder, "embeddings")
     return collision_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; fold 2 of 7 is held out from training."""
+    held_out = _fold(7) == 2
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    scores = ppm.score_documents(documents, ~held_out)
+    return scores.withColumn("held_out", held_out).select("doc_id", "held_out", *scores.columns[1:])
