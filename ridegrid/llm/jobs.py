@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import byte_bpe, collision_search, main_text, ppm, toxicity, warc
+from ridegrid.llm import byte_bpe, collision_search, main_text, near_lines, ppm, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -68,3 +68,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     scores = ppm.score_documents(documents, ~held_out)
     return scores.withColumn("held_out", held_out).select("doc_id", "held_out", *scores.columns[1:])
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier line of the corpus within two edits."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return near_lines.drop_repeated_lines(documents).select("doc_id", "n_lines", "n_removed", "text")

@@ -6,7 +6,7 @@ the byte, the model escapes to the next shorter one, excluding the bytes that
 the longer context knows. Escapes get what is discounted from each seen byte,
 estimated from how many events occur once and twice. An empty word ends a text.
 
-Byte counts come from all training texts. Nodes rarer than one in 2^25 bytes
+Byte counts come from all training texts. Nodes rarer than one in 2^23 bytes
 are left out of the context tree, which bounds its size whatever the corpus;
 their bytes are then predicted by shorter contexts.
 
@@ -30,7 +30,7 @@ from ridegrid.llm.hashing import mixed, word_runs
 from ridegrid.llm.lineage import kept
 
 ORDER = 6
-RAREST = 1 << 25
+RAREST = 1 << 23
 #: Weights of the words that the text itself has used so far: anywhere, and after the same word.
 REPEATED, FOLLOWED = 0.1, 0.15
 _START = np.int64(0x0A0A0A0A0A20)  # the context at a word's start: a space after padding
@@ -197,7 +197,7 @@ def fit(texts: DataFrame, text: str = "text") -> list[Level]:
     """The context tree of all given texts, without nodes rarer than one in RAREST bytes."""
     counts = kept(count_events(texts, text))
     total = counts.where("order = 0").agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("n") * RAREST >= total).toPandas()
+    found = counts.where(F.col("n") * RAREST >= total).toArrow()
     return context_tree(found["order"].to_numpy(), found["event"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
 
 
