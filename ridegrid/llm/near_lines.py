@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.lineage import kept
+from ridegrid.operators.joins import measured_small_side
 
 MAX_EDITS = 2
 MIN_CHARS = 24
@@ -68,16 +69,16 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     firsts = kept(lines.groupBy(*_ID).agg(F.min("place").alias("first"), F.count("*").alias("times")))
     long = lines.where(F.char_length("line") >= max(min_chars, max_edits + 1))
     # A line that recurs probes once: from its first place.
-    once = long.join(firsts.where("times > 1").select(*_ID, "first"), _ID, "left").where("first is null or first = place")
+    once = long.join(measured_small_side(firsts.where("times > 1").select(*_ID, "first")), _ID, "left").where("first is null or first = place")
     pairs = kept(near_pairs(once, max_edits))
     near = pairs.select(*_ID).union(pairs.select("other_id", "other_check")).distinct()
-    texts = kept(long.join(near, _ID).groupBy(*_ID).agg(F.first("line").alias("line"), F.min("place").alias("first")))
+    texts = kept(long.join(measured_small_side(near), _ID).groupBy(*_ID).agg(F.first("line").alias("line"), F.min("place").alias("first")))
     other = texts.toDF("other_id", "other_check", "other_line", "other_first")
     close = pairs.join(texts, _ID).join(other, ["other_id", "other_check"]).where(F.levenshtein("line", "other_line", max_edits) >= 0)
     earlier = close.select(*_ID, F.col("other_first").alias("first")).union(close.select("other_id", "other_check", "first"))
     # Lines that occur once and have no near copy need no second look.
     known = firsts.where("times > 1").select(*_ID, "first").union(earlier).groupBy(*_ID).agg(F.min("first").alias("first"))
-    return lines.select("doc_id", "line_no", *_ID, "place").join(known, _ID).where("first < place").select("doc_id", "line_no")
+    return lines.select("doc_id", "line_no", *_ID, "place").join(measured_small_side(known), _ID).where("first < place").select("doc_id", "line_no")
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -86,6 +87,6 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_ch
     lines = F.split("text", "\n")
     kept_lines = F.filter(lines, lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept_lines, "\n"))
-    joined = documents.drop("n_lines", "n_removed").join(removed, "doc_id", "left")
+    joined = documents.drop("n_lines", "n_removed").join(measured_small_side(removed), "doc_id", "left")
     counted = joined.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long")).withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
     return counted.withColumn("text", text).drop("_removed")

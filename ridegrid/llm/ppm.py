@@ -198,7 +198,7 @@ def fit(texts: DataFrame, text: str = "text") -> list[Level]:
     counts = kept(count_events(texts, text))
     total = counts.where("order = 0").agg(F.sum("n")).first()[0] or 0
     found = counts.where(F.col("n") * RAREST >= total).toArrow()
-    return context_tree(found["order"].to_numpy(), found["event"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+    return context_tree(*(found[c].combine_chunks().to_numpy(zero_copy_only=False) for c in ("order", "event", "n")))
 
 
 def score_documents(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
