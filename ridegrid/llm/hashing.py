@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
+_PLAIN = _LOWER.copy()  # punctuation of ASCII also separates words
+_PLAIN[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = 0x20
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -79,8 +81,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def word_runs(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Split a text column into words, in slices of whole texts of about SLICE_BYTES."""
+def word_runs(column: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[Words]:
+    """Split a text column into words, in slices of whole texts of about SLICE_BYTES.
+
+    lower turns A-Z into a-z. Without punctuation the words are lower-case too,
+    and ASCII punctuation separates them like white space.
+    """
     if not len(column):
         return
     data, offsets = text_bytes(column)
@@ -88,6 +94,8 @@ def word_runs(column: pa.Array, lower: bool = False) -> Iterator[Words]:
     while low < len(offsets) - 1:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
         part = data[offsets[low] : offsets[high]]
+        if lower or not punctuation:
+            part = (_LOWER if punctuation else _PLAIN)[part]
         bounds = offsets[low : high + 1] - offsets[low]
         solid = np.zeros(len(part) + 1, bool)
         solid[:-1] = ~_SPACE[part]
@@ -99,7 +107,7 @@ def word_runs(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = bounds[bounds > 0] - 1
         closes[last] |= solid[last]
         starts = np.flatnonzero(opens)
-        yield Words(_LOWER[part] if lower else part, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds), slice(low, high))
+        yield Words(part, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds), slice(low, high))
         low = high
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import byte_bpe, collision_search, main_text, near_lines, ppm, toxicity, warc
+from ridegrid.llm import benchmark_leaks, byte_bpe, collision_search, main_text, near_lines, ppm, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -74,3 +74,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without lines that repeat an earlier line of the corpus within two edits."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return near_lines.drop_repeated_lines(documents).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item or a paraphrase of one, with the item."""
+    return benchmark_leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
