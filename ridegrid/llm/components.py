@@ -1,0 +1,27 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridegrid.llm.lineage import kept
+
+
+def components(links: DataFrame) -> DataFrame:
+    """node and component (its smallest reachable node) for links with columns a and b.
+
+    Each round gives every node the smallest label among its neighbours and then
+    the label of its label, so rounds grow with the logarithm of the distances.
+    """
+    both = kept(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = kept(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component")).withColumnRenamed("a", "node"))
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
+        nearer = labels.join(near, labels.node == near.a).select("node", "component", F.least("component", "near").alias("next"))
+        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("after"))
+        new = kept(nearer.join(jump, "next", "left").select("node", "component", F.least("next", "after").alias("next")))
+        changed = new.where("next != component").limit(1).count()
+        labels = new.select("node", F.col("next").alias("component"))
+        if not changed:
+            return labels

@@ -117,3 +117,31 @@ def window_starts(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     owner = np.repeat(np.arange(len(counts)), counts)
     before = np.cumsum(counts) - counts
     return np.arange(int(counts.sum())) - before[owner] + first[owner], owner
+
+
+def word_groups(column: pa.Array, lower: bool = False, group_bytes: int = 8 << 20) -> Iterator[tuple[Words, np.ndarray]]:
+    """Words and their hashes for larger groups of texts, where distinct words are worth finding once."""
+    runs: list[tuple[Words, np.ndarray]] = []
+    size = 0
+    for run in word_runs(column, lower):
+        runs.append((run, run.hashes()))
+        size += len(run.data)
+        if size >= group_bytes:
+            yield joined(runs)
+            runs, size = [], 0
+    if runs:
+        yield joined(runs)
+
+
+def joined(runs: list[tuple[Words, np.ndarray]]) -> tuple[Words, np.ndarray]:
+    """Consecutive runs of texts as one, with the hashes of all their words."""
+    shift = np.cumsum([0, *(len(r.data) for r, _ in runs)])
+    seen = np.cumsum([0, *(len(r.starts) for r, _ in runs)])
+    words = Words(
+        np.concatenate([r.data for r, _ in runs]),
+        np.concatenate([r.starts + s for (r, _), s in zip(runs, shift, strict=False)]),
+        np.concatenate([r.ends + s for (r, _), s in zip(runs, shift, strict=False)]),
+        np.concatenate([[0], *(r.first[1:] + s for (r, _), s in zip(runs, seen, strict=False))]),
+        slice(runs[0][0].rows.start, runs[-1][0].rows.stop),
+    )
+    return words, np.concatenate([h for _, h in runs])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import benchmark_leaks, byte_bpe, collision_search, main_text, near_lines, ppm, toxicity, warc
+from ridegrid.llm import benchmark_leaks, byte_bpe, collision_search, main_text, near_lines, ppm, repeated_passages, shingle_join, toxicity, warc
 from ridegrid.storage import fresh_dir
 
 
@@ -79,3 +79,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item or a paraphrase of one, with the item."""
     return benchmark_leaks.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates, linked by a Jaccard similarity of 0.75 of 5-word shingles."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 or more words of earlier documents."""
+    return repeated_passages.drop_repeated_passages(table(spark, folder, "documents")).drop("text")

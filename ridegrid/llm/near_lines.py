@@ -22,6 +22,9 @@ from ridegrid.operators.joins import measured_small_side
 MAX_EDITS = 2
 MIN_CHARS = 24
 
+#: Letters that are counted together to rule out candidates cheaply.
+LETTER_GROUPS = ("ei", "tl", "na", "rh")
+
 _ID = ["id", "check"]
 
 
@@ -46,6 +49,12 @@ def _segment_key(line: Column, length: Column, i: int, start: Column, size: Colu
     return F.xxhash64(F.lit(i), length.cast("int"), F.substring(line, start, size))
 
 
+def _letters(line: Column) -> Column:
+    """How often letters of each group occur, modulo 256 and packed into one number."""
+    counts = [F.shiftleft((F.char_length(line) - F.char_length(F.translate(line, group, ""))).cast("long").bitwiseAND(255), 8 * i) for i, group in enumerate(LETTER_GROUPS)]
+    return counts[0] + counts[1] + counts[2] + counts[3]
+
+
 def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Candidate pairs of distinct lines (columns line, id, check) that share a segment, as (id, check, other_id, other_check)."""
     parts = max_edits + 1
@@ -58,9 +67,11 @@ def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
             # Edits to the left of a segment shift it by their number at most, and so do those to its right.
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1):
                 probes.append(_segment_key(line, length - shorter, i, start + shift, size))
-    index = lines.select(*_ID, F.explode(F.array(*own)).alias("segment"))
-    asked = lines.select(F.col("id").alias("other_id"), F.col("check").alias("other_check"), F.explode(F.array(*probes)).alias("segment"))
-    return index.join(asked, "segment").where("id != other_id").select(*_ID, "other_id", "other_check").distinct()
+    index = lines.select(*_ID, _letters(line).alias("letters"), F.explode(F.array(*own)).alias("segment"))
+    asked = lines.select(F.col("id").alias("other_id"), F.col("check").alias("other_check"), _letters(line).alias("other_letters"), F.explode(F.array(*probes)).alias("segment"))
+    # An edit changes the number of letters in a group by one at most.
+    alike = " and ".join(f"abs((letters >> {8 * i} & 255) - (other_letters >> {8 * i} & 255)) in ({', '.join(str(x) for e in range(max_edits + 1) for x in {e, 256 - e})})" for i in range(len(LETTER_GROUPS)))
+    return index.join(asked, "segment").where("id != other_id").where(alike).select(*_ID, "other_id", "other_check").distinct()
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -75,7 +86,8 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     texts = kept(long.join(measured_small_side(near), _ID).groupBy(*_ID).agg(F.first("line").alias("line"), F.min("place").alias("first")))
     other = texts.toDF("other_id", "other_check", "other_line", "other_first")
     close = pairs.join(texts, _ID).join(other, ["other_id", "other_check"]).where(F.levenshtein("line", "other_line", max_edits) >= 0)
-    earlier = close.select(*_ID, F.col("other_first").alias("first")).union(close.select("other_id", "other_check", "first"))
+    both = F.array(F.struct(*_ID, F.col("other_first").alias("first")), F.struct(F.col("other_id").alias("id"), F.col("other_check").alias("check"), "first"))
+    earlier = close.select(F.inline(both))
     # Lines that occur once and have no near copy need no second look.
     known = firsts.where("times > 1").select(*_ID, "first").union(earlier).groupBy(*_ID).agg(F.min("first").alias("first"))
     return lines.select("doc_id", "line_no", *_ID, "place").join(measured_small_side(known), _ID).where("first < place").select("doc_id", "line_no")

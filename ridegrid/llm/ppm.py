@@ -26,13 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.blocks import block_of
-from ridegrid.llm.hashing import mixed, word_runs
+from ridegrid.llm.hashing import mixed, word_groups
 from ridegrid.llm.lineage import kept
 
 ORDER = 6
 RAREST = 1 << 23
-#: Weights of the words that the text itself has used so far: anywhere, and after the same word.
-REPEATED, FOLLOWED = 0.1, 0.15
+#: Weight of the words that the text itself has used so far.
+REPEATED = 0.1
 _START = np.int64(0x0A0A0A0A0A20)  # the context at a word's start: a space after padding
 
 
@@ -54,8 +54,10 @@ def byte_events(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, number = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(number, values, len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[new], np.add.reduceat(values[order], new) if len(new) else values
 
 
 def count_events(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -66,8 +68,8 @@ def count_events(texts: DataFrame, text: str = "text") -> DataFrame:
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in _sum_by(np.concatenate(keys), np.concatenate(counts))], names=["event", "n"])
         for batch in batches:
             ends += batch.num_rows
-            for run in word_runs(batch.column(0), lower=True):
-                _, where, times = np.unique(run.hashes(), return_index=True, return_counts=True)
+            for run, hashes in word_groups(batch.column(0), lower=True):
+                _, where, times = np.unique(hashes, return_index=True, return_counts=True)
                 events, bounds = byte_events(run.data, run.starts[where], run.ends[where])
                 event, n = _sum_by(events, np.repeat(times, np.diff(bounds)))
                 keys.append(event)
@@ -169,27 +171,19 @@ def word_scores(levels: list[Level], data: np.ndarray, starts: np.ndarray, ends:
     return np.add.reduceat(event_scores(levels, events), bounds[:-1]) if len(starts) else np.zeros(0)
 
 
-def _share_before(key: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """How often each key occurred before, divided by how often its group (named by among) did."""
-
-    def before(x: np.ndarray) -> np.ndarray:
-        order = np.argsort(x, kind="stable")
-        new = np.concatenate([[True], x[order][1:] != x[order][:-1]])
-        turn = np.arange(len(x))
-        out = np.empty(len(x))
-        out[order] = turn - np.maximum.accumulate(np.where(new, turn, 0))
-        return out
-
-    return before(key) / np.maximum(before(among), 1) if len(key) else np.zeros(0)
-
-
 def with_own_words(scores: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Blend the tree's word scores with the words that each text has used so far."""
-    text = mixed(owner.astype(np.uint64) + np.uint64(1))
-    previous = np.concatenate([[0], hashes[:-1]]).astype(np.uint64)
-    after = mixed(np.where(np.concatenate([[True], owner[1:] != owner[:-1]])[: len(owner)], np.uint64(0), previous) + text)
-    own = REPEATED * _share_before(hashes ^ text, text) + FOLLOWED * _share_before(mixed(hashes) ^ after, after)
-    rest = 1 - REPEATED - FOLLOWED
+    if not len(scores):
+        return scores
+    key = hashes ^ mixed(owner.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(key, kind="stable")
+    turn = np.arange(len(key))
+    new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    before = np.empty(len(key))
+    before[order] = turn - np.maximum.accumulate(np.where(new, turn, 0))
+    place = turn - np.searchsorted(owner, owner)
+    own = REPEATED * before / np.maximum(place, 1)
+    rest = np.where(place > 0, 1 - REPEATED, 1.0)
     return np.where(own > 0, np.log10(rest * 10.0 ** np.maximum(scores, -300) + np.maximum(own, 1e-300)), scores + np.log10(rest))
 
 
@@ -211,18 +205,23 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
     df = df.withColumn("block", block_of(df, "key"))
     levels = fit(df.where("training"))
 
+    def summed(block: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(word, kind="stable")
+        order = order[np.argsort(block[order], kind="stable")] if len(block) and block.min() != block.max() else order
+        block, word, n = block[order], word[order], n[order]
+        new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (block[1:] != block[:-1])])[: len(word)])
+        return block[new], word[new], np.add.reduceat(n, new) if len(new) else n
+
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, learn = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            parts = []
-            for run in word_runs(batch.column(0), lower=True):
+            # A word's key in its block; equal words of a batch are summed before they leave the task.
+            parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            for run, hashes in word_groups(batch.column(0), lower=True):
                 owner = np.repeat(np.arange(run.rows.start, run.rows.stop), np.diff(run.first))
-                parts.append(np.rec.fromarrays([blocks[owner], run.hashes().view(np.int64), learn[owner].astype(np.int64)], names="block,word,n"))
-            rows = np.concatenate(parts) if parts else np.rec.fromarrays([np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)], names="block,word,n")
-            order = np.lexsort((rows["word"], rows["block"]))
-            block, word, n = rows["block"][order], rows["word"][order], rows["n"][order]
-            new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (block[1:] != block[:-1])])) if len(word) else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(block[new]), pa.array(word[new]), pa.array(np.add.reduceat(n, new) if len(new) else n)], names=["block", "word", "n"])
+                parts.append(summed(blocks[owner], hashes.view(np.int64), learn[owner].astype(np.int64)))
+            rows = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["block", "word", "n"])
 
     found = df.select("text", "block", "training").mapInArrow(words, "block int, word long, n long")
     # A word has a row for each block and task at most, so even the commonest word's rows stay few.
@@ -236,20 +235,19 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
         known, n = right["word"].to_numpy(), right["n"].to_numpy()
         order = np.argsort(known)
         known, n = known[order], n[order]
-        end = event_scores(model.value, np.array([(_START << 8) | 32]))[0] + np.log10(1 - REPEATED - FOLLOWED)
+        end = event_scores(model.value, np.array([(_START << 8) | 32]))[0]
         norm = np.log10(total + kinds + 1)
         tokens, seen, base, score = (np.zeros(left.num_rows) for _ in range(4))
-        for run in word_runs(left["text"], lower=True):
+        for run, hashes in word_groups(left["text"], lower=True):
             texts = run.rows.stop - run.rows.start
             owner = np.repeat(np.arange(texts), np.diff(run.first))
-            hashes = run.hashes()
             word, where, number = np.unique(hashes.view(np.int64), return_index=True, return_inverse=True)
             count = n[np.searchsorted(known, word)] if len(word) else np.zeros(0)
             tokens[run.rows] = np.diff(run.first) + 1
             seen[run.rows] = np.bincount(owner, (count > 0)[number], texts) + (ends > 0)
             base[run.rows] = np.bincount(owner, (np.log10(count + 1) - norm)[number], texts) + np.log10(ends + 1) - norm
             words = word_scores(model.value, run.data, run.starts[where], run.ends[where])[number]
-            score[run.rows] = np.bincount(owner, with_own_words(words, hashes, owner), texts) + end
+            score[run.rows] = np.bincount(owner, with_own_words(words, hashes, owner), texts) + end + np.where(np.diff(run.first) > 0, np.log10(1 - REPEATED), 0)
         columns = [left["key"], pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(np.full(left.num_rows, total)), pa.array(base), pa.array(score)]
         return pa.table(columns, names=["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.hashing import Words, mixed, word_runs
+from ridegrid.llm.hashing import Words, joined, mixed, word_runs
 
 WINDOW, STRIDE = 32, 24
 #: Hash buckets of words, then of character trigrams; bucket 0 of each pads.
@@ -178,14 +178,8 @@ def train(texts: list[str | None], labels: list[int], steps: int = 600, rate: fl
     if len(set(labels)) < 2:
         return None
     data = pa.array([" ".join(t.split()) if t else "" for t in texts], pa.large_string())
-    runs = list(word_runs(data, lower=True))
-    shift = np.cumsum([0, *(len(r.data) for r in runs)])
-    seen = np.cumsum([0, *(len(r.starts) for r in runs)])
-    words = Words(
-        np.concatenate([r.data for r in runs]), np.concatenate([r.starts + s for r, s in zip(runs, shift, strict=False)]),
-        np.concatenate([r.ends + s for r, s in zip(runs, shift, strict=False)]), np.concatenate([[0], *(r.first[1:] + s for r, s in zip(runs, seen, strict=False))]), slice(0, len(texts)),
-    )
-    number, word, trigram, bounds = word_features(words, np.concatenate([r.hashes() for r in runs]))
+    words, hashes = joined([(run, run.hashes()) for run in word_runs(data, lower=True)])
+    number, word, trigram, bounds = word_features(words, hashes)
     at, owner = windows(words.first)
     tokens = np.where(at >= 0, np.concatenate([number, [0]])[at], 0)
     rng = np.random.default_rng(seed)
