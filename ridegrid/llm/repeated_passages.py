@@ -127,8 +127,9 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     """doc_id and starts (first words) of all windows that also start in an earlier document."""
     documents = documents.select("doc_id", "text", block_of(documents).alias("block"))
     phrases = _phrases(documents).repartition("phrase")
-    recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
-    confirmed = phrases.join(recurring, "phrase", "left_semi").select("block", "phrase").distinct()
+    # Here and below, the sums read every column, so that both sides of the join share one shuffle.
+    recurring = phrases.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max("block").alias("block")).where("low < high and block >= 0").select("phrase")
+    confirmed = phrases.join(recurring, "phrase", "left_semi").where("doc_id is not null").select("block", "phrase").distinct()
 
     def locate(texts: pa.Table, phrases: pa.Table) -> pa.Table:
         empty = pa.table({"doc_id": pa.array([], pa.int64()), "start": pa.array([], pa.int32()), "window": pa.array([], pa.int64())})
@@ -136,7 +137,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
 
     windows = documents.groupBy("block").cogroup(confirmed.groupBy("block")).applyInArrow(locate, "doc_id long, start int, window long")
     windows = windows.repartition("window")
-    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("start").alias("start")).where("first < last and start >= 0").select("window", "first")
     return windows.join(first, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
