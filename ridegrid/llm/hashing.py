@@ -119,7 +119,7 @@ def window_starts(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return np.arange(int(counts.sum())) - before[owner] + first[owner], owner
 
 
-def word_groups(column: pa.Array, lower: bool = False, group_bytes: int = 8 << 20) -> Iterator[tuple[Words, np.ndarray]]:
+def word_groups(column: pa.Array, lower: bool = False, group_bytes: int = 4 << 20) -> Iterator[tuple[Words, np.ndarray]]:
     """Words and their hashes for larger groups of texts, where distinct words are worth finding once."""
     runs: list[tuple[Words, np.ndarray]] = []
     size = 0

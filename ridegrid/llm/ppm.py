@@ -75,9 +75,9 @@ def count_events(texts: DataFrame, text: str = "text") -> DataFrame:
                 keys.append(event)
                 counts.append(n)
                 size += len(event)
-                if size > 2_000_000:
+                if size > 1_000_000:
                     merged = _sum_by(np.concatenate(keys), np.concatenate(counts))
-                    if len(merged[0]) > 1_000_000:
+                    if len(merged[0]) > 500_000:
                         yield pack()
                         merged = np.zeros(0, np.int64), np.zeros(0, np.int64)
                     keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
