@@ -48,10 +48,9 @@ def axis_index(value: Column, bits: int, span: float) -> Column:
     if bits == 0:
         return F.lit(0).cast("long")
     width = span / (1 << bits)
-    return F.greatest(
-        F.lit(0).cast("long"),
-        F.ceil(value / F.lit(width)).cast("long") - F.lit(1) + F.lit(1 << (bits - 1)),
-    ).cast("long")
+    index = F.ceil(value / F.lit(width)).cast("long") - F.lit(1) + F.lit(1 << (bits - 1))
+    # A step of a route may pass the edge of the grid; it stays in the last cell.
+    return F.least(F.lit((1 << bits) - 1).cast("long"), F.greatest(F.lit(0).cast("long"), index)).cast("long")
 
 
 def _spread(x: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A 64-bit integer written in decimal.
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,19}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A timestamp written as yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 

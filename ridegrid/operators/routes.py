@@ -35,7 +35,7 @@ def accepted_trips(trips: DataFrame, tick_seconds: int = TICK_SECONDS, partition
     the bytes they hold, which would size them before the route expansion
     multiplies the rows; an explicit count is not merged.
     """
-    hours = (F.unix_millis("dropoff_ts") - F.unix_millis("pickup_ts")) / F.lit(3_600_000.0)
+    hours = (F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / F.lit(3_600_000_000.0)
     t = (
         usable_trips(trips)
         .dropDuplicates(["trip_id"])
@@ -228,6 +228,8 @@ def route_cells_grid(trips: DataFrame, precision: int = PRECISION) -> DataFrame:
     dr = F.col("r1") - F.col("r0")
     dc = F.col("c1") - F.col("c0")
     t = t.withColumn("n", F.greatest(F.abs(dr), F.abs(dc)))
+    # An explicit partition count isn't merged by size before the rows multiply.
+    t = t.repartition(shuffle_partitions(trips), "trip_id")
     t = t.withColumn("seq", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n"))))
     seq, n = F.col("seq"), F.col("n")
 

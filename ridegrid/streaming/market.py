@@ -27,7 +27,8 @@ tick is already closed arrive too late and go to quarantine.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ from ridegrid.operators import validate as val
 from ridegrid.operators import weather as wx
 from ridegrid.operators.demand import located_requests
 from ridegrid.operators.supply import last_ping_per_tick, located_pings, moves_from_ticks
-from ridegrid.sources.history import upsert_history, write_congestion, write_surge, write_weather
-from ridegrid.storage import path_exists
+from ridegrid.sources.history import read_history, upsert_history, write_congestion, write_surge, write_weather
+from ridegrid.storage import fresh_dir, path_exists
 from ridegrid.streaming.sources import table_stream, write_batch
 
 US = 1_000_000
@@ -94,17 +95,32 @@ class MarketStream:
     hi: float = SURGE_HI
     outputs: set[str] | None = None
     sources: set[str] = field(default_factory=set)
+    #: Where closes write, if not to the store itself.
+    apart: str | None = None
 
     # ------------------------------------------------------------ locations
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store.rstrip("/"), *parts])
 
+    def new_path(self, *parts: str) -> str:
+        return "/".join([(self.apart or self.store).rstrip("/"), *parts])
+
     def history_path(self, name: str) -> str:
-        return self.path("history", name)
+        return self.new_path("history", name)
 
     def output_path(self, name: str) -> str:
-        return self.path("out", name)
+        return self.new_path("out", name)
+
+    def with_open_ticks(self) -> list[MarketStream]:
+        """This stream and one that holds the ticks still open, computed from the rows so far.
+
+        The open ticks go to a folder of their own and leave the carried state
+        as it is, so rows that arrive for them later still count.
+        """
+        ahead = replace(self, apart=fresh_dir(self.spark, "open-ticks"))
+        ahead.close(flush=True)
+        return [self, ahead]
 
     # ------------------------------------------------------------ progress
 
@@ -341,7 +357,7 @@ class MarketStream:
             backlog_u = F.when(s == 0, b).otherwise(F.greatest(F.lit(0).cast("long"), b - quiet * s))
             carried = latest.select("cell", s.cast("long").alias("supply"), backlog_u.cast("long").alias("backlog"))
             carried.where((F.col("supply") != 0) | (F.col("backlog") > 0)).write.mode("overwrite").parquet(
-                self.path("state", "cells", f"until={u_us}")
+                self.new_path("state", "cells", f"until={u_us}")
             )
             states.unpersist()
 
@@ -349,7 +365,7 @@ class MarketStream:
             positions = dt.groupBy("driver_id").agg(F.max_by(cell_code(F.col("cell")), "valid_from").alias("__code")).select(
                 "driver_id", code_to_cell(F.col("__code"), self.precision).alias("cell")
             )
-            positions.write.mode("overwrite").parquet(self.path("state", "drivers", f"until={u_us}"))
+            positions.write.mode("overwrite").parquet(self.new_path("state", "drivers", f"until={u_us}"))
             dt.unpersist()
 
         if "congestion" in wanted:
@@ -365,7 +381,7 @@ class MarketStream:
             obs = obs.persist()
             latest = obs.agg(F.max_by(F.struct("obs_id", "ts", "weather"), F.struct("ts", "obs_id")).alias("o"))
             latest.where(F.col("o").isNotNull()).select("o.*").write.mode("overwrite").parquet(
-                self.path("state", "weather", f"until={u_us}")
+                self.new_path("state", "weather", f"until={u_us}")
             )
             if new_ticks:
                 ticks = new_ticks[0]
@@ -375,7 +391,7 @@ class MarketStream:
                 write_weather(self.spark, labels, self.history_path("weather"))
             obs.unpersist()
 
-        self.spark.createDataFrame([(u_us,)], CLOSED_SCHEMA).write.mode("append").parquet(self.path("progress", "closed"))
+        self.spark.createDataFrame([(u_us,)], CLOSED_SCHEMA).write.mode("append").parquet(self.new_path("progress", "closed"))
         return u_us
 
     def _range(self, history: str, c0_us: int | None, u_us: int) -> DataFrame:
@@ -404,14 +420,20 @@ def table_streams(spark: SparkSession, folder: str, names, max_files_per_trigger
     return {n: table_stream(spark, folder, n, max_files_per_trigger) for n in names}
 
 
-def history_status(spark: SparkSession, market: MarketStream) -> DataFrame:
+def written(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """The rows of those tables that exist, as one table."""
+    found = [read_history(spark, p) for p in paths if path_exists(spark, p)]
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
+def history_status(spark: SparkSession, markets: list[MarketStream]) -> DataFrame:
     """(table, rows, first_valid_from, last_valid_from) for the history tables written so far."""
     out = None
     for name in ("surge", "congestion", "weather"):
-        p = market.history_path(name)
-        if not path_exists(spark, p):
+        rows = written(spark, [m.history_path(name) for m in markets])
+        if rows is None:
             continue
-        s = spark.read.parquet(p).agg(
+        s = rows.agg(
             F.lit(name).alias("table"),
             F.count("*").alias("rows"),
             F.min("valid_from").alias("first_valid_from"),
