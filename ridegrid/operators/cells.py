@@ -21,6 +21,7 @@ from ridegrid.functions.geohash import (
     with_cell_box,
     with_cell_key,
 )
+from ridegrid.operators.joins import shuffle_partitions
 
 # Offsets (dlat, dlon) of the 3x3 block around a cell, row by row from the north-west.
 BLOCK_OFFSETS = [(dlat, dlon) for dlat in (1, 0, -1) for dlon in (-1, 0, 1)]
@@ -104,5 +105,7 @@ def cover_regions(boxes: DataFrame, precision: int = 6) -> DataFrame:
         axis_index(e, lon_bits, LON_SPAN).alias("c1"),
     )
     b = b.select("box_id", "c0", "c1", F.explode(F.sequence("r0", "r1")).alias("r"))
+    # Rows of cells are dealt out before they multiply, so a large box is spread too.
+    b = b.repartition(shuffle_partitions(b), "box_id", "r")
     b = b.select("box_id", "r", F.explode(F.sequence("c0", "c1")).alias("c"))
     return b.select("box_id", cell_from_indices(F.col("r"), F.col("c"), precision).alias("cell"))

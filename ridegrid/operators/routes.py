@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridegrid.defaults import MAX_STEPS, PRECISION, STEP_LAT, STEP_LON, TICK_SECONDS
 from ridegrid.functions.geohash import LAT_SPAN, LON_SPAN, axis_index, cell_from_indices, split_bits
 from ridegrid.functions.time import tick_of
+from ridegrid.operators.joins import shuffle_partitions
 from ridegrid.operators.validate import usable_trips
 
 
@@ -53,11 +54,6 @@ def trip_speed(trips: DataFrame) -> DataFrame:
     return accepted_trips(trips).select("trip_id", "dropoff_ts", "hours", "speed_kmh")
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The session's configured shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def route_steps(
     trips: DataFrame,
     max_steps: int = MAX_STEPS,

@@ -16,6 +16,7 @@ from ridegrid.defaults import PRECISION, TICK_SECONDS
 from ridegrid.functions.geohash import cell_indices, code_to_cell, interleave, with_cell
 from ridegrid.functions.time import tick_of, to_timestamp_literal
 from ridegrid.operators.validate import usable_pings
+from ridegrid.operators.joins import shuffle_partitions
 
 US = 1_000_000
 
@@ -167,7 +168,8 @@ def fill_supply(moves: DataFrame, until, tick_seconds: int = TICK_SECONDS) -> Da
         .withColumn("next_t", F.coalesce(F.lead("t").over(w), until_us + F.lit(step)))
         .where(F.col("supply") > 0)
     )
-    ticks = runs.select(
+    # An explicit partition count spreads the rows before they multiply.
+    ticks = runs.repartition(shuffle_partitions(runs), "cell", "t").select(
         F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(step), F.lit(step))).alias("t"),
         "cell",
         F.col("supply").cast("long").alias("supply"),

@@ -23,6 +23,7 @@ from ridegrid.defaults import PRECISION, SURGE_HI, SURGE_LO, TICK_SECONDS
 from ridegrid.functions.time import to_timestamp_literal, valid_to
 from ridegrid.operators.demand import located_requests, request_counts
 from ridegrid.operators.supply import driver_ticks, last_tick, located_pings, moves_from_ticks
+from ridegrid.operators.joins import shuffle_partitions
 
 US = 1_000_000
 
@@ -98,6 +99,8 @@ def backlog_rows(states: DataFrame, tick_seconds: int = TICK_SECONDS, only_deman
     else:
         n_quiet = F.col("gap")
     k = F.col("k")
+    # An explicit partition count spreads the rows, busy cells included, before they multiply.
+    states = states.repartition(shuffle_partitions(states), "cell", "t")
     rows = states.select(
         "cell", "t", "arrivals", "supply", "demand", "backlog",
         F.explode(F.sequence(zero, n_quiet)).alias("k"),

@@ -1,11 +1,14 @@
 """Batch jobs: one function per report or table, each taking (spark, folder).
 
-Outputs go under ``storage.job_path(spark, folder, ...)``; reruns over the same
-input replace rows on their keys instead of adding copies.
+Outputs go under ``storage.job_path(spark, folder, ...)``; full
+computations of a history write a new table each time, other reruns replace
+rows on their keys instead of adding copies.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,11 +139,16 @@ def compute_surge(spark: SparkSession, folder: str, until=None) -> DataFrame:
     return srg.surge_from(arrivals, ticks, last if until is None else until)
 
 
+def new_history(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of a new history table: a full computation never mixes with rows of earlier ones."""
+    return job_path(spark, folder, "history", name, uuid4().hex)
+
+
 def surge_history(spark: SparkSession, folder: str, until=None) -> DataFrame:
     """Price every cell at every tick and write the surge history (date-partitioned upsert)."""
     write_quarantine(val.validate_requests(_t(spark, folder, "ride_requests")), job_path(spark, folder, "quarantine", "ride_requests"))
     write_quarantine(val.validate_pings(_t(spark, folder, "driver_pings")), job_path(spark, folder, "quarantine", "driver_pings"))
-    target = job_path(spark, folder, "history", "surge")
+    target = new_history(spark, folder, "surge")
     write_surge(spark, compute_surge(spark, folder, until), target)
     return read_history(spark, target)
 
@@ -218,7 +226,7 @@ def congestion_history(spark: SparkSession, folder: str, max_steps: int = MAX_ST
     trips = _t(spark, folder, "trips")
     write_quarantine(val.validate_trips(trips), job_path(spark, folder, "quarantine", "trips"))
     rows = walk_routes(spark, folder, trips, max_steps)
-    target = job_path(spark, folder, "history", "congestion")
+    target = new_history(spark, folder, "congestion")
     write_congestion(spark, cong.congestion_from_speeds(cong.cell_speed_from_routes(rows)), target)
     return read_history(spark, target)
 
@@ -296,34 +304,26 @@ def merge_weather_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, target)
 
 
-def build_histories(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Write surge, congestion and weather history tables from the feeds; return their paths.
+def build_histories(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Write surge, congestion and weather history tables from the feeds and return them.
 
     Weather rows are written only for ticks that wrote surge or congestion rows.
     """
-    surge_path = job_path(spark, folder, "history", "surge")
-    cong_path = job_path(spark, folder, "history", "congestion")
-    weather_path = job_path(spark, folder, "history", "weather")
-    surge_history(spark, folder)
-    congestion_history(spark, folder)
-    s = read_history(spark, surge_path)
-    c = read_history(spark, cong_path)
-    write_weather(spark, wx.active_weather(_t(spark, folder, "weather_obs"), s, c), weather_path)
-    return {"surge": surge_path, "congestion": cong_path, "weather": weather_path}
+    surge = surge_history(spark, folder)
+    congestion = congestion_history(spark, folder)
+    target = new_history(spark, folder, "weather")
+    write_weather(spark, wx.active_weather(_t(spark, folder, "weather_obs"), surge, congestion), target)
+    return {"surge": surge, "congestion": congestion, "weather": read_history(spark, target)}
 
 
 def weather_history(spark: SparkSession, folder: str) -> DataFrame:
     """Weather label of every tick with surge or congestion output, written as weather history."""
-    paths = build_histories(spark, folder)
-    return read_history(spark, paths["weather"])
+    return build_histories(spark, folder)["weather"]
 
 
 def weather_impact_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Build the three histories from the feeds, then report the market per weather label."""
-    paths = build_histories(spark, folder)
-    return wx.weather_impact(
-        read_history(spark, paths["surge"]), read_history(spark, paths["congestion"]), read_history(spark, paths["weather"])
-    )
+    return wx.weather_impact(*build_histories(spark, folder).values())
 
 
 # ---------------------------------------------------------------- lookups and map layers

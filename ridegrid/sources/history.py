@@ -55,6 +55,8 @@ def upsert_history(
     batch = batch.checkpoint(eager=True)
     dates = [r[0] for r in batch.select(DATE_COLUMN).distinct().collect()]
     if not dates:
+        if not path_exists(spark, target):
+            batch.drop(DATE_COLUMN).write.parquet(target)  # an empty table with its columns
         return []
     merged = batch
     if path_exists(spark, target):

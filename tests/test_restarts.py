@@ -54,3 +54,15 @@ def test_route_next_to_the_antimeridian(spark, tmp_path):
     ).write.parquet(str(tmp_path / "trips.parquet"))
     cells = [r.cell for r in jobs.route_cells(spark, str(tmp_path)).collect()]
     assert cells and len(cells) == len(set(cells)) and all(c.startswith("zz") for c in cells)
+
+
+def test_surge_history_holds_only_what_was_asked_for(spark):
+    folder = data_folder("sf0.001")
+    everything = jobs.surge_history(spark, folder)
+    early = jobs.surge_history(spark, folder, until="2024-03-05 00:00:00")
+    assert 0 < early.count() == everything.where("valid_from <= '2024-03-05 00:00:00'").count()
+
+
+def test_histories_of_empty_tables(spark, tmp_path):
+    read_table(spark, data_folder("sf0.001"), "trips").limit(0).write.parquet(str(tmp_path / "trips.parquet"))
+    assert jobs.congestion_history(spark, str(tmp_path)).count() == 0
