@@ -1,7 +1,6 @@
 """Default parameters of the market model.
 
-These are the values the original ride-hailing application hard-coded; every
-operator takes them as keyword arguments so a deployment can change them.
+Every operator takes them as keyword arguments, so a deployment can change them.
 """
 
 # Length of one pricing interval (a "tick"), in seconds.

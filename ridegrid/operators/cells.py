@@ -89,8 +89,11 @@ def cell_neighbours(cells: DataFrame, offsets=None, include_self: bool = False,
     )
 
 
-def cover_regions(boxes: DataFrame, precision: int = 6) -> DataFrame:
-    """(box_id, cell) for every cell from each box's south-west corner cell to its north-east one."""
+def cover_regions(boxes: DataFrame, precision: int = 6, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(box_id, cell) for every cell from each box's south-west corner cell to its north-east one.
+
+    Columns of the boxes named in ``carry`` are kept in between.
+    """
     lat_bits, lon_bits = split_bits(5 * precision)
     s, w, n, e = (F.col(c) for c in ("south", "west", "north", "east"))
     ok = (
@@ -98,14 +101,14 @@ def cover_regions(boxes: DataFrame, precision: int = 6) -> DataFrame:
         & valid_point(s, w) & valid_point(n, e) & (s <= n) & (w <= e)
     )
     b = boxes.where(ok).select(
-        "box_id",
+        "box_id", *carry,
         axis_index(s, lat_bits, LAT_SPAN).alias("r0"),
         axis_index(w, lon_bits, LON_SPAN).alias("c0"),
         axis_index(n, lat_bits, LAT_SPAN).alias("r1"),
         axis_index(e, lon_bits, LON_SPAN).alias("c1"),
     )
-    b = b.select("box_id", "c0", "c1", F.explode(F.sequence("r0", "r1")).alias("r"))
+    b = b.select("box_id", *carry, "c0", "c1", F.explode(F.sequence("r0", "r1")).alias("r"))
     # Rows of cells are dealt out before they multiply, so a large box is spread too.
     b = b.repartition(shuffle_partitions(b), "box_id", "r")
-    b = b.select("box_id", "r", F.explode(F.sequence("c0", "c1")).alias("c"))
-    return b.select("box_id", cell_from_indices(F.col("r"), F.col("c"), precision).alias("cell"))
+    b = b.select("box_id", *carry, "r", F.explode(F.sequence("c0", "c1")).alias("c"))
+    return b.select("box_id", *carry, cell_from_indices(F.col("r"), F.col("c"), precision).alias("cell"))

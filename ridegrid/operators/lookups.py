@@ -7,13 +7,16 @@ date-partitioned history the date predicate also prunes partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridegrid.functions.geohash import with_cell_box
 from ridegrid.functions.text import is_finite
-from ridegrid.functions.time import to_timestamp_literal
+from ridegrid.functions.time import tick_at_or_before, to_timestamp_literal
+from ridegrid.operators.cells import cover_regions
 from ridegrid.operators.congestion import band_colour, congestion_band
+from ridegrid.operators.demand import located_requests
+from ridegrid.operators.joins import measured_small_side
 from ridegrid.operators.weather import distinct_congestion, distinct_surge
 
 GEOMETRY = ["lat", "lon", "south", "west", "north", "east"]
@@ -163,3 +166,46 @@ def surge_json(rows: DataFrame) -> DataFrame:
         F.col("surge"),
     )
     return rows.select("cell", "valid_from", F.to_json(obj).alias("json"))
+
+
+def price_requests(requests: DataFrame, surge: DataFrame) -> DataFrame:
+    """Every usable request with the surge row in force in its cell when it was made.
+
+    The row's columns are null where no multiplier was in force. Rows of a
+    history are valid for one tick, so they are found by equality.
+    """
+    made = located_requests(requests).select("request_id", "ts", "cell").distinct()
+    made = made.withColumn("valid_from", tick_at_or_before(F.col("ts")))
+    rows = surge.select("valid_from", "cell", "demand", "supply", "surge")
+    priced = made.join(rows, ["valid_from", "cell"], "left")
+    return priced.select("request_id", "ts", "cell", F.when(F.col("demand").isNotNull(), F.col("valid_from")).alias("valid_from"), "demand", "supply", "surge")
+
+
+def viewport_states(boxes: DataFrame, surge: DataFrame, congestion: DataFrame) -> DataFrame:
+    """Live surge and congestion of the cells of every viewport box at the box's own time.
+
+    Surge is each cell's latest multiplier, however old. Speeds come from the
+    latest tick with congestion rows only. The histories are searched once for
+    each (cell, tick) that any box asks for, so many sessions watching one
+    place cost no more than one.
+    """
+    cells = cover_regions(boxes.select("box_id", "ts", "south", "west", "north", "east").distinct(), carry=("ts",))
+    cells = cells.withColumn("tick", tick_at_or_before(F.col("ts"))).drop("ts")
+    asked = cells.select("cell", "tick").distinct()
+    written = distinct_surge(surge).select("cell", F.col("valid_from").alias("tick"), F.struct(F.col("valid_from").alias("surge_from"), "surge").alias("row"))
+    to_now = Window.partitionBy("cell").orderBy("tick").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = written.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    known = known.withColumn("row", F.last("row", ignorenulls=True).over(to_now)).where("asked and row is not null").select("cell", "tick", "row.*")
+
+    # One row for each tick: the latest tick at or before it that has congestion rows.
+    ticks = congestion.select(F.col("valid_from").alias("tick"), F.col("valid_from").alias("speed_from")).distinct()
+    asked_ticks = asked.select("tick", F.lit(None).cast("timestamp").alias("speed_from")).distinct()
+    latest = ticks.union(asked_ticks).groupBy("tick").agg(F.max("speed_from").alias("speed_from"))
+    latest = latest.withColumn("speed_from", F.last("speed_from", ignorenulls=True).over(Window.orderBy("tick")))
+    speeds = distinct_congestion(congestion).where(is_finite(F.col("avg_speed"))).select("cell", F.col("valid_from").alias("speed_from"), "avg_speed")
+    speeds = asked.join(measured_small_side(latest), "tick").join(speeds, ["cell", "speed_from"]).select("cell", "tick", "avg_speed")
+
+    state = known.join(speeds, ["cell", "tick"], "full")
+    return cells.join(state, ["cell", "tick"]).select(
+        "box_id", "cell", "surge_from", "surge", "avg_speed", congestion_band(F.col("avg_speed"), "legend").alias("congestion")
+    )

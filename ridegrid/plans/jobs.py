@@ -73,6 +73,13 @@ def request_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dem.request_counts(_t(spark, folder, "ride_requests"))
 
 
+def forecast_demand(spark: SparkSession, folder: str, learn_until=None) -> DataFrame:
+    """Forecast ride requests per cell and tick beside the actual counts."""
+    checkpoint_dir(spark)
+    counts = dem.request_counts(_t(spark, folder, "ride_requests")).checkpoint(eager=True)
+    return dem.forecast_demand(counts, learn_until)
+
+
 def latest_driver_cell(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Each driver's latest reported position and cell before ``as_of``."""
     return sup.latest_driver_cell(_t(spark, folder, "driver_pings"), as_of)
@@ -153,6 +160,11 @@ def surge_history(spark: SparkSession, folder: str, until=None) -> DataFrame:
     return read_history(spark, target)
 
 
+def price_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable ride request with the multiplier in force in its cell when it was made."""
+    return lookups.price_requests(_t(spark, folder, "ride_requests"), compute_surge(spark, folder))
+
+
 def surge_multiplier(spark: SparkSession, folder: str) -> DataFrame:
     """Stored multipliers of the surge log next to recomputed ones, with a match flag."""
     return logs.check_surge_multiplier(_t(spark, folder, "surge_log"))
@@ -378,6 +390,11 @@ def map_state_at(spark: SparkSession, folder: str, t=None) -> DataFrame:
     return lookups.map_state_at(s, _t(spark, folder, "congestion_log"), default_moment(s) if t is None else t)
 
 
+def viewport_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Live surge and congestion of every cell in every dashboard viewport at the time of its request."""
+    return lookups.viewport_states(_t(spark, folder, "map_boxes"), _t(spark, folder, "surge_log"), _t(spark, folder, "congestion_log"))
+
+
 def surge_export_json(spark: SparkSession, folder: str, t=None) -> DataFrame:
     """Surge rows valid at ``t`` as JSON objects, also written as JSON lines."""
     h = _t(spark, folder, "surge_log")
