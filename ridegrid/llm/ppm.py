@@ -6,12 +6,12 @@ the byte, the model escapes to the next shorter one, excluding the bytes that
 the longer context knows. Escapes get what is discounted from each seen byte,
 estimated from how many events occur once and twice. An empty word ends a text.
 
-Byte counts come from all training texts. Nodes rarer than one in 2^23 bytes
-are left out of the context tree, which bounds its size whatever the corpus;
-their bytes are then predicted by shorter contexts.
+Byte counts come from all training texts and none is left out. They stay in
+Spark: events are scored in groups that share the end of their context, and each
+block of documents gets the scores of the events that occur in it.
 
-The pretrained tree scores each distinct word of a block once. It is blended with
-an adaptive part that knows the words which the text itself has used so far. Words are lower-case (A-Z only) runs without ASCII
+The scores are blended with an adaptive part that knows the words which the text
+itself has used so far. Words are lower-case (A-Z only) runs without ASCII
 white space. Null texts count as empty: a single end token.
 """
 
@@ -22,35 +22,61 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.blocks import block_of
-from ridegrid.llm.hashing import mixed, word_groups
+from ridegrid.llm.hashing import Words, mixed, word_groups, word_runs
 from ridegrid.llm.lineage import kept
 
 ORDER = 6
-RAREST = 1 << 23
 #: Weight of the words that the text itself has used so far.
 REPEATED = 0.1
-_START = np.int64(0x0A0A0A0A0A20)  # the context at a word's start: a space after padding
+_START = np.frombuffer(b"\n\n\n\n\n ", np.uint8)  # the context at a text's start: a space after padding
 
+#: Larger blocks share more of their events.
+BLOCK_BYTES = 24 << 20
+#: Events gathered in a task before equal ones are summed, and distinct ones before they leave it.
+GATHERED, HELD = 4_000_000, 6_000_000
+#: Groups of events by the last SHARED bytes of their context; shorter contexts are few enough for every group.
+GROUPS, SHARED = 128, 2
 
-def byte_events(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every predicted byte of the words, packed behind its context, and the bounds of each word.
+
+def byte_events(run: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every predicted byte of the texts, packed behind its context, the start of each token and the text of each word.
 
     A word of n bytes gives n + 1 events; the last is the space that ends it.
+    Each text's last token is one more space.
     """
-    sizes = ends - starts + 1
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    turn = np.arange(int(bounds[-1])) - np.repeat(bounds[:-1], sizes)
-    at = turn + np.repeat(starts, sizes)
-    padded = np.append(data, 32).astype(np.int64)
-    events = np.where(turn == np.repeat(sizes - 1, sizes), 32, padded[np.minimum(at, len(data))])
-    for back in range(1, ORDER + 1):
-        byte = np.where(turn >= back, padded[np.maximum(at - back, 0)], np.where(turn == back - 1, 32, 10))
-        events |= byte << (8 * back)
-    return events, bounds
+    texts = np.arange(len(run.first) - 1)
+    owner = np.repeat(texts, np.diff(run.first))
+    before = np.concatenate([[0], np.cumsum(run.ends - run.starts + 1)])
+    opens = before[run.first[:-1]] + (ORDER + 1) * texts
+    stream = np.full(int(before[-1]) + (ORDER + 1) * len(texts), 32, np.uint8)
+    padding = (opens[:, None] + np.arange(ORDER)).ravel()
+    predicted = np.ones(len(stream), bool)
+    predicted[padding] = False
+    in_word = predicted.copy()
+    in_word[before[1:] - 1 + (ORDER + 1) * owner + ORDER] = False
+    in_word[before[run.first[1:]] + (ORDER + 1) * texts + ORDER] = False
+    solid = np.zeros(len(run.data) + 1, np.int8)
+    solid[run.starts] += 1
+    solid[run.ends] -= 1
+    stream[in_word] = run.data[np.cumsum(solid[:-1], dtype=np.int8).view(bool)]
+    stream[padding] = np.tile(_START, len(texts))
+    events = stream.astype(np.int64)
+    for back in (1, 2, 4):  # 2, 4 and 8 bytes are packed
+        events[back:] |= events[:-back] << (8 * back)
+    events = events[predicted] & ((1 << 8 * (ORDER + 1)) - 1)
+    tokens = np.empty(len(owner) + len(texts), np.int64)
+    tokens[np.arange(len(owner)) + owner] = before[:-1] + owner
+    tokens[run.first[1:] + texts] = before[run.first[1:]] + texts
+    # Bytes before a word's start count as padding.
+    turn = np.minimum(np.arange(len(events)) - np.repeat(tokens, np.diff(tokens, append=len(events))), ORDER)
+    start = int.from_bytes(_START.tobytes(), "big")
+    events = np.where(turn < ORDER, events & ((1 << 8 * (turn + 1)) - 1) | (start << 8 * (turn + 1)) & ((1 << 8 * (ORDER + 1)) - 1), events)
+    return events, tokens, owner
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,34 +86,89 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[new], np.add.reduceat(values[order], new) if len(new) else values
 
 
-def count_events(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Counts (order, event, n) of byte events at every order over all texts, ends included."""
+def packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, the first byte of every value before the second ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
+def _together(column: pa.ChunkedArray, kind: type, steps: bool = False) -> np.ndarray:
+    """All arrays of a packed column in a row; sorted ones are kept as steps."""
+    found = [unpacked(x.as_py(), kind) for x in column]
+    return np.concatenate([np.cumsum(x) if steps else x for x in found] or [np.zeros(0, kind)])
+
+
+def _dealt(number: np.ndarray, events: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Sorted events and their values, packed for each number."""
+    order = np.argsort(number, kind="stable")
+    number, events, values = number[order], events[order], values[order]
+    bounds = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]])) if len(number) else []
+    for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+        yield int(number[low]), packed(np.diff(events[low:high], prepend=0)), packed(values[low:high])
+
+
+def _part(events: np.ndarray, parts: int) -> np.ndarray:
+    """Deals events out evenly; neighbours stay together, which packs well."""
+    return (mixed((events >> 16).astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def _group(events: np.ndarray) -> np.ndarray:
+    return (mixed((events >> 8 & ((1 << 8 * SHARED) - 1)).astype(np.uint64)) % np.uint64(GROUPS)).astype(np.int32)
+
+
+def _rows(rows: list[tuple], names: dict[str, pa.DataType]) -> pa.Table:
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(names.items())})
+
+
+def gather_events(df: DataFrame, parts: int) -> DataFrame:
+    """The distinct events of each block's text with their counts in training rows, dealt into parts."""
+    names = {"part": pa.int32(), "block": pa.int32(), "events": pa.binary(), "counts": pa.binary()}
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fresh: dict[int, list[np.ndarray]] = {}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        size = 0
+
+        def settle() -> int:
+            """Sum equal events of each block; returns how many are left."""
+            for block, found in fresh.items():
+                marked, times = np.unique(np.concatenate(found), return_counts=True)
+                held.setdefault(block, []).append((marked >> 1, times * (marked & 1)))
+            fresh.clear()
+            for block, found in held.items():
+                held[block] = [_sum_by(*(np.concatenate(x) for x in zip(*found, strict=True)))]
+            return sum(len(found[0][0]) for found in held.values())
+
+        def leave() -> Iterator[pa.RecordBatch]:
+            for block, [(events, counts)] in held.items():
+                yield from _rows([(part, block, e, n) for part, e, n in _dealt(_part(events, parts), events, counts)], names).to_batches()
+            held.clear()
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, size, ends = [], [], 0, 0
-        pack = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in _sum_by(np.concatenate(keys), np.concatenate(counts))], names=["event", "n"])
         for batch in batches:
-            ends += batch.num_rows
-            for run, hashes in word_groups(batch.column(0), lower=True):
-                _, where, times = np.unique(hashes, return_index=True, return_counts=True)
-                events, bounds = byte_events(run.data, run.starts[where], run.ends[where])
-                event, n = _sum_by(events, np.repeat(times, np.diff(bounds)))
-                keys.append(event)
-                counts.append(n)
-                size += len(event)
-                if size > 1_000_000:
-                    merged = _sum_by(np.concatenate(keys), np.concatenate(counts))
-                    if len(merged[0]) > 500_000:
-                        yield pack()
-                        merged = np.zeros(0, np.int64), np.zeros(0, np.int64)
-                    keys, counts, size = [merged[0]], [merged[1]], len(merged[0])
-        keys.append(np.array([(_START << 8) | 32]))
-        counts.append(np.array([ends]))
-        yield pack()
-
-    longest = texts.select(text).mapInArrow(counted, "event long, n long").groupBy("event").agg(F.sum("n").alias("n"))
-    orders = F.explode(F.array(*[F.struct(F.lit(j).alias("order"), F.col("event").bitwiseAND((1 << 8 * (j + 1)) - 1).alias("event")) for j in range(ORDER + 1)])).alias("x")
-    return longest.select(orders, "n").groupBy("x.order", "x.event").agg(F.sum("n").alias("n"))
+            blocks, learn = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+            for run in word_runs(batch.column(0), lower=True):
+                events, tokens, _ = byte_events(run)
+                ends = tokens[run.first[1:] + np.arange(len(run.first) - 1)] + 1
+                lengths = np.diff(ends, prepend=0)
+                events = events << 1 | np.repeat(learn[run.rows], lengths)
+                own = blocks[run.rows]
+                for block in np.unique(own).tolist():
+                    fresh.setdefault(block, []).append(events[np.repeat(own == block, lengths)])
+                size += len(events)
+                if size > GATHERED:
+                    size = 0
+                    if settle() > HELD:
+                        yield from leave()
+        settle()
+        yield from leave()
+
+    return df.select("text", "block", "training").mapInArrow(gather, "part int, block int, events binary, counts binary")
 
 
 @dataclass
@@ -107,18 +188,30 @@ def _log(x: np.ndarray) -> np.ndarray:
     return np.log10(np.maximum(x, 1e-300))
 
 
-def context_tree(order: np.ndarray, event: np.ndarray, n: np.ndarray) -> list[Level]:
+Nodes = list[tuple[np.ndarray, np.ndarray]]
+
+
+def nodes_of(events: np.ndarray, counts: np.ndarray) -> Nodes:
+    """Seen events and their counts for each length of context, from none to the longest."""
+    nodes = [_sum_by(events[counts > 0], counts[counts > 0])]
+    for j in range(ORDER, 0, -1):
+        nodes.append(_sum_by(nodes[-1][0] & ((1 << 8 * j) - 1), nodes[-1][1]))
+    return nodes[::-1]
+
+
+def discount(once: int, twice: int) -> float:
+    """What each seen event of a context length gives to unseen ones."""
+    return min(max(once / (once + 2 * twice), 0.5), 0.9) if once else 0.5
+
+
+def context_tree(nodes: Nodes, discounts: list[float]) -> list[Level]:
     """Compile counts into levels, from no context to the longest."""
     levels: list[Level] = []
     below, lower_spare = None, 0.5
-    for j in range(ORDER + 1):
-        mine = np.flatnonzero(order == j)
-        mine = mine[np.argsort(event[mine])]
-        events, counts = event[mine], n[mine].astype(float)
+    for j, ((events, counts), spare) in enumerate(zip(nodes, discounts, strict=True)):
+        counts = counts.astype(float)
         contexts, number = np.unique(events >> 8, return_inverse=True)
         total, kinds = np.bincount(number, counts, len(contexts)), np.bincount(number, minlength=len(contexts)).astype(float)
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        spare = min(max(once / (once + 2 * twice), 0.5), 0.9) if once else 0.5
         if below is None:
             rest_total, rest_kinds = np.zeros(len(contexts)), np.zeros(len(contexts))
         else:
@@ -165,12 +258,6 @@ def event_scores(levels: list[Level], events: np.ndarray) -> np.ndarray:
     return score[number]
 
 
-def word_scores(levels: list[Level], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Log10 probability of each word with the space that ends it."""
-    events, bounds = byte_events(data, starts, ends)
-    return np.add.reduceat(event_scores(levels, events), bounds[:-1]) if len(starts) else np.zeros(0)
-
-
 def with_own_words(scores: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Blend the tree's word scores with the words that each text has used so far."""
     if not len(scores):
@@ -187,12 +274,73 @@ def with_own_words(scores: np.ndarray, hashes: np.ndarray, owner: np.ndarray) ->
     return np.where(own > 0, np.log10(rest * 10.0 ** np.maximum(scores, -300) + np.maximum(own, 1e-300)), scores + np.log10(rest))
 
 
-def fit(texts: DataFrame, text: str = "text") -> list[Level]:
-    """The context tree of all given texts, without nodes rarer than one in RAREST bytes."""
-    counts = kept(count_events(texts, text))
-    total = counts.where("order = 0").agg(F.sum("n")).first()[0] or 0
-    found = counts.where(F.col("n") * RAREST >= total).toArrow()
-    return context_tree(*(found[c].combine_chunks().to_numpy(zero_copy_only=False) for c in ("order", "event", "n")))
+def score_events(df: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of every distinct event of the texts by the counts of all training rows, dealt into parts."""
+    to_groups = {"group": pa.int32(), "events": pa.binary(), "counts": pa.binary()}
+
+    def total(table: pa.Table) -> pa.Table:
+        events, counts = _sum_by(_together(table["events"], np.int64, steps=True), _together(table["counts"], np.int64))
+        return _rows(list(_dealt(_group(events), events, counts)), to_groups)
+
+    def content(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _together(table["events"], np.int64, steps=True), _together(table["counts"], np.int64)
+
+    def summary(table: pa.Table) -> pa.Table:
+        """Counts for contexts shorter than SHARED; for others, how many events occur once and twice."""
+        nodes = nodes_of(*content(table))
+        rare = [(np.array([1, 2]), np.array([(counts == 1).sum(), (counts == 2).sum()])) for _, counts in nodes[SHARED:]]
+        parts = [nodes[SHARED - 1], *rare]
+        order = np.repeat(np.arange(SHARED - 1, ORDER + 1), [len(x) for x, _ in parts])
+        return pa.table([order, *(np.concatenate(x) for x in zip(*parts, strict=True))], names=["order", "event", "n"])
+
+    # The order of context lengths and bytes bounds what is fetched: 256^SHARED short events and two numbers a length.
+    gathered = gather_events(df.withColumn("block", F.lit(0)), parts)
+    groups = kept(gathered.groupBy("part").applyInArrow(total, "group int, events binary, counts binary"))
+    found = groups.groupBy("group").applyInArrow(summary, "order long, event long, n long").groupBy("order", "event").agg(F.sum("n").alias("n")).toArrow()
+    order, event, n = (found[c].to_numpy() for c in ("order", "event", "n"))
+    short = [_sum_by(event[order == SHARED - 1], n[order == SHARED - 1])]
+    for j in range(SHARED - 1, 0, -1):
+        short.insert(0, _sum_by(short[0][0] & ((1 << 8 * j) - 1), short[0][1]))
+    rare = [[int((counts == k).sum()) for k in (1, 2)] for _, counts in short]
+    rare += [[int(n[(order == j) & (event == k)].sum()) for k in (1, 2)] for j in range(SHARED, ORDER + 1)]
+    discounts = [discount(*x) for x in rare]
+
+    def scored(table: pa.Table) -> pa.Table:
+        events, counts = content(table)
+        levels = context_tree(short + nodes_of(events, counts)[SHARED:], discounts)
+        events = np.sort(events)
+        scores = event_scores(levels, events).astype(np.float32)
+        return _rows(list(_dealt(_part(events, parts), events, scores)), {"part": pa.int32(), "events": pa.binary(), "scores": pa.binary()})
+
+    return groups.groupBy("group").applyInArrow(scored, "part int, events binary, scores binary")
+
+
+def scores_by_block(df: DataFrame) -> DataFrame:
+    """For each block, the events that occur in it and their scores."""
+    parts = (df.agg(F.max("block")).first()[0] or 0) + 1
+
+    def answer(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        events, scores = _together(known["events"], np.int64, steps=True), _together(known["scores"], np.float32)
+        order = np.argsort(events)
+        events, scores = events[order], scores[order]
+        blocks, rows = wanted["block"].to_numpy(), []
+        for block in np.unique(blocks).tolist():
+            own = np.unique(_together(wanted["events"].take(pa.array(np.flatnonzero(blocks == block))), np.int64, steps=True))
+            rows.append((block, packed(np.diff(own, prepend=0)), packed(scores[np.searchsorted(events, own)])))
+        return _rows(rows, {"block": pa.int32(), "events": pa.binary(), "scores": pa.binary()})
+
+    wanted = gather_events(df, parts).select("part", "block", "events")
+    return wanted.groupBy("part").cogroup(score_events(df, parts).groupBy("part")).applyInArrow(answer, "block int, events binary, scores binary")
+
+
+def token_scores(events: np.ndarray, tokens: np.ndarray, known: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token from the scores of known events, which are sorted."""
+    order = np.argsort(events)
+    events = events[order]
+    new = np.flatnonzero(np.concatenate([[True], events[1:] != events[:-1]]))
+    each = np.empty(len(events))
+    each[order] = np.repeat(scores[np.searchsorted(known, events[new])], np.diff(new, append=len(events)))
+    return np.add.reduceat(each, tokens)
 
 
 def score_documents(documents: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -202,8 +350,7 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
     add-one frequency) and score (the context tree), both log10 probabilities.
     """
     df = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    df = df.withColumn("block", block_of(df, "key"))
-    levels = fit(df.where("training"))
+    df = df.withColumn("block", block_of(df, "key", block_bytes=BLOCK_BYTES))
 
     def summed(block: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.argsort(word, kind="stable")
@@ -229,28 +376,33 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
     known_words, word_tokens = by_block.where("turn = 1 and n > 0").agg(F.count("*"), F.sum("n")).first()
     ends = df.where("training").count()
     total, kinds = (word_tokens or 0) + ends, known_words + (ends > 0)
-    model = df.sparkSession.sparkContext.broadcast(levels)
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
+        answers = right.filter(pc.is_valid(right["events"]))
+        events, event_score = _together(answers["events"], np.int64, steps=True), _together(answers["scores"], np.float32)
+        order = np.argsort(events)
+        events, event_score = events[order], event_score[order]
+        right = right.filter(pc.is_valid(right["word"]))
         known, n = right["word"].to_numpy(), right["n"].to_numpy()
         order = np.argsort(known)
         known, n = known[order], n[order]
-        end = event_scores(model.value, np.array([(_START << 8) | 32]))[0]
         norm = np.log10(total + kinds + 1)
         tokens, seen, base, score = (np.zeros(left.num_rows) for _ in range(4))
         for run, hashes in word_groups(left["text"], lower=True):
             texts = run.rows.stop - run.rows.start
-            owner = np.repeat(np.arange(texts), np.diff(run.first))
-            word, where, number = np.unique(hashes.view(np.int64), return_index=True, return_inverse=True)
+            found, tokens_at, owner = byte_events(run)
+            word, number = np.unique(hashes.view(np.int64), return_inverse=True)
             count = n[np.searchsorted(known, word)] if len(word) else np.zeros(0)
             tokens[run.rows] = np.diff(run.first) + 1
             seen[run.rows] = np.bincount(owner, (count > 0)[number], texts) + (ends > 0)
             base[run.rows] = np.bincount(owner, (np.log10(count + 1) - norm)[number], texts) + np.log10(ends + 1) - norm
-            words = word_scores(model.value, run.data, run.starts[where], run.ends[where])[number]
+            each = token_scores(found, tokens_at, events, event_score)
+            words, end = each[np.arange(len(owner)) + owner], each[run.first[1:] + np.arange(texts)]
             score[run.rows] = np.bincount(owner, with_own_words(words, hashes, owner), texts) + end + np.where(np.diff(run.first) > 0, np.log10(1 - REPEATED), 0)
         columns = [left["key"], pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(np.full(left.num_rows, total)), pa.array(base), pa.array(score)]
         return pa.table(columns, names=["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
+    known = by_block.select("block", "word", "n").unionByName(scores_by_block(df), allowMissingColumns=True)
     kind = df.schema["key"].dataType.simpleString()
-    out = df.select("key", "text", "block").groupBy("block").cogroup(by_block.select("block", "word", "n").groupBy("block"))
+    out = df.select("key", "text", "block").groupBy("block").cogroup(known.groupBy("block"))
     return out.applyInArrow(scored, f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double").withColumnRenamed("key", key)
