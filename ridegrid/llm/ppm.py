@@ -1,7 +1,7 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-The model predicts each byte of a word from the bytes before it, back to the
-word's start and at most ORDER of them. Where the longest context has not seen
+The model predicts each byte of a text from the ORDER bytes before it, which
+run over spaces into the preceding words. Where the longest context has not seen
 the byte, the model escapes to the next shorter one, excluding the bytes that
 the longer context knows. Escapes get what is discounted from each seen byte,
 estimated from how many events occur once and twice. An empty word ends a text.
@@ -38,7 +38,7 @@ _START = np.frombuffer(b"\n\n\n\n\n ", np.uint8)  # the context at a text's star
 #: Larger blocks share more of their events.
 BLOCK_BYTES = 24 << 20
 #: Events gathered in a task before equal ones are summed, and distinct ones before they leave it.
-GATHERED, HELD = 4_000_000, 6_000_000
+GATHERED, HELD = 2_000_000, 4_000_000
 #: Groups of events by the last SHARED bytes of their context; shorter contexts are few enough for every group.
 GROUPS, SHARED = 128, 2
 
@@ -72,10 +72,6 @@ def byte_events(run: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens = np.empty(len(owner) + len(texts), np.int64)
     tokens[np.arange(len(owner)) + owner] = before[:-1] + owner
     tokens[run.first[1:] + texts] = before[run.first[1:]] + texts
-    # Bytes before a word's start count as padding.
-    turn = np.minimum(np.arange(len(events)) - np.repeat(tokens, np.diff(tokens, append=len(events))), ORDER)
-    start = int.from_bytes(_START.tobytes(), "big")
-    events = np.where(turn < ORDER, events & ((1 << 8 * (turn + 1)) - 1) | (start << 8 * (turn + 1)) & ((1 << 8 * (ORDER + 1)) - 1), events)
     return events, tokens, owner
 
 
@@ -388,7 +384,7 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
         known, n = known[order], n[order]
         norm = np.log10(total + kinds + 1)
         tokens, seen, base, score = (np.zeros(left.num_rows) for _ in range(4))
-        for run, hashes in word_groups(left["text"], lower=True):
+        for run, hashes in word_groups(left["text"], lower=True, group_bytes=1 << 20):
             texts = run.rows.stop - run.rows.start
             found, tokens_at, owner = byte_events(run)
             word, number = np.unique(hashes.view(np.int64), return_inverse=True)
