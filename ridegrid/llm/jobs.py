@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.llm import benchmark_leaks, byte_bpe, collision_search, main_text, near_lines, ppm, repeated_passages, shingle_join, toxicity, warc
+from ridegrid.llm import benchmark_leaks, byte_bpe, collision_search, fill_in_middle, main_text, near_lines, ppm, repeated_passages, shingle_join, source_mix, toxicity, warc
+from ridegrid.llm.lineage import kept
 from ridegrid.storage import fresh_dir
 
 
@@ -89,3 +90,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 or more words of earlier documents."""
     return repeated_passages.drop_repeated_passages(table(spark, folder, "documents")).drop("text")
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, and digests of that text and of the restored one."""
+    rows = fill_in_middle.restore(fill_in_middle.rearrange(table(spark, folder, "documents")))
+    digests = F.sha2("text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")
+    return rows.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def mixed_sources(spark: SparkSession, folder: str, weights: tuple = (3, 1, 2), share: float = 1.5) -> DataFrame:
+    """How many words a weighted mix of all sources takes from every document.
+
+    The weights repeat over the sources by name. The mix has ``share`` times the
+    words of the documents, and no source has more than twice its own.
+    """
+    sizes = kept(source_mix.document_sizes(table(spark, folder, "documents")))
+    weight = F.element_at(F.array(*map(F.lit, weights)), (F.col("position") % len(weights) + 1).cast("int"))
+    targets = source_mix.shared_targets(source_mix.numbered_sources(sizes).withColumn("weight", weight), share)
+    mixed = source_mix.mix(sizes, targets)
+    return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
