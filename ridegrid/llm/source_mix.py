@@ -106,14 +106,13 @@ def plan(sizes: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
     total = sum(s * n for s, n in zip(sizes, counts, strict=True))
     if budget >= total:
         return list(counts)
-    taken = [0] * len(sizes)
-    left = max(0, budget - 2 * sizes[-1])  # the knapsack fills what is kept back here
+    taken, bulk = [0] * len(sizes), max(0, budget - 2 * sizes[-1])  # the knapsack fills what is kept back here
+    seen = given = 0
     for i in range(len(sizes) - 1, -1, -1):
-        taken[i] = min(counts[i], left * counts[i] // total)
-        left -= taken[i] * sizes[i]
-        total -= counts[i] * sizes[i]
-    rest = budget - sum(s * n for s, n in zip(sizes, taken, strict=True))
-    more = fill(sizes, [n - t for n, t in zip(counts, taken, strict=True)], rest)
+        seen += counts[i] * sizes[i]
+        taken[i] = min(counts[i], (bulk * seen // total - given) // sizes[i])
+        given += taken[i] * sizes[i]
+    more = fill(sizes, [n - t for n, t in zip(counts, taken, strict=True)], budget - given)
     return [t + more.get(s, 0) for s, t in zip(sizes, taken, strict=True)]
 
 
