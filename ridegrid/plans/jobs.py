@@ -1,21 +1,19 @@
 """Batch jobs: one function per report or table, each taking (spark, folder).
 
-Outputs go under ``storage.job_path(spark, folder, ...)``; full
-computations of a history write a new table each time, other reruns replace
-rows on their keys instead of adding copies.
+Outputs go under ``storage.job_path(spark, folder, ...)``. Reruns replace the
+rows of earlier runs instead of adding copies.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import MAX_STEPS
-from ridegrid.functions.time import duration_seconds
+from ridegrid.functions.time import duration_seconds, to_timestamp_literal
 from ridegrid.operators import cells as cells_ops
 from ridegrid.operators import congestion as cong
+from ridegrid.operators import continuation as cont
 from ridegrid.operators import demand as dem
 from ridegrid.operators import logs
 from ridegrid.operators import lookups
@@ -27,8 +25,10 @@ from ridegrid.operators import weather as wx
 from ridegrid.sources import csv_lines, feeds
 from ridegrid.sources.history import read_history, write_congestion, write_surge, write_weather
 from ridegrid.sources.quarantine import write_quarantine
-from ridegrid.sources.tables import read_table
+from ridegrid.sources.tables import SCHEMAS, read_table, table_path
+from ridegrid.sources.tick_table import TickTable
 from ridegrid.storage import checkpoint_dir, job_path, path_exists
+from ridegrid.streaming.publish import FeedPublisher
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -146,18 +146,53 @@ def compute_surge(spark: SparkSession, folder: str, until=None) -> DataFrame:
     return srg.surge_from(arrivals, ticks, last if until is None else until)
 
 
-def new_history(spark: SparkSession, folder: str, name: str) -> str:
-    """Path of a new history table: a full computation never mixes with rows of earlier ones."""
-    return job_path(spark, folder, "history", name, uuid4().hex)
+def history_table(spark: SparkSession, folder: str, name: str) -> TickTable:
+    """The surge, congestion or weather history computed from the tables of a folder; it has one fixed place."""
+    schema = SCHEMAS[f"{name}_log"]
+    return TickTable(spark, job_path(spark, folder, "history", name), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
 
 
 def surge_history(spark: SparkSession, folder: str, until=None) -> DataFrame:
-    """Price every cell at every tick and write the surge history (date-partitioned upsert)."""
+    """Price every cell at every tick and replace the surge history by the result."""
     write_quarantine(val.validate_requests(_t(spark, folder, "ride_requests")), job_path(spark, folder, "quarantine", "ride_requests"))
     write_quarantine(val.validate_pings(_t(spark, folder, "driver_pings")), job_path(spark, folder, "quarantine", "driver_pings"))
-    target = new_history(spark, folder, "surge")
-    write_surge(spark, compute_surge(spark, folder, until), target)
-    return read_history(spark, target)
+    history = history_table(spark, folder, "surge")
+    history.write(compute_surge(spark, folder, until))
+    return history.read()
+
+
+def closing_state(spark: SparkSession, folder: str, until_us: int) -> str:
+    """Folder with the state tables that ``surge_history_incremental`` left at a tick (in micro-seconds)."""
+    return job_path(spark, folder, "state", str(until_us))
+
+
+def surge_history_incremental(spark: SparkSession, folder: str, opening="2024-03-04 00:00:00", until=None, state: str | None = None) -> DataFrame:
+    """Price the ticks after ``opening`` from the rows since then and the state of the market at that tick.
+
+    ``state`` is a folder with the tables opening_drivers and opening_backlog
+    (default: the input folder). The state after the last tick is written in
+    the same form, see ``closing_state``; a next run goes on from there.
+    """
+    checkpoint_dir(spark)
+    at = to_timestamp_literal(opening)
+    new = lambda df: df.where(F.col("ts").isNull() | (F.col("ts") >= at))
+    requests, pings = new(_t(spark, folder, "ride_requests")), new(_t(spark, folder, "driver_pings"))
+    write_quarantine(val.validate_requests(requests), job_path(spark, folder, "quarantine", "new_requests"))
+    write_quarantine(val.validate_pings(pings), job_path(spark, folder, "quarantine", "new_pings"))
+    arrivals = dem.request_counts(requests).checkpoint(eager=True)
+    ticks = sup.driver_ticks(pings).checkpoint(eager=True)
+    lasts = [v for v in (sup.last_tick(arrivals), sup.last_tick(ticks)) if v is not None]
+    end = to_timestamp_literal(until if until is not None else max(lasts, default=opening))
+    at_us, until_us = spark.range(1).select(F.unix_micros(at), F.unix_micros(end)).first()
+
+    start = cont.MarketState(at_us, *(_t(spark, state or folder, name) for name in ("opening_drivers", "opening_backlog")))
+    ticks = cont.with_opening_cells(ticks.where(F.col("valid_from") <= end), start)
+    states = cont.market_states(arrivals, cont.moves_after(ticks, start), start, end).checkpoint(eager=True)
+    history = TickTable(spark, job_path(spark, folder, "history", "surge_incremental"), history_table(spark, folder, "surge").schema)
+    history.write(cont.surge_after(states, start), at_us, until_us)
+    for name, left in (("opening_drivers", cont.closing_drivers(ticks).drop("ts")), ("opening_backlog", cont.closing_backlog(states, until_us))):
+        left.write.mode("overwrite").parquet(table_path(closing_state(spark, folder, until_us), name))
+    return history.read(at_us, until_us)
 
 
 def price_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +209,7 @@ def merge_surge_log(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the surge log (one row per tick and cell) into a date-partitioned table."""
     target = job_path(spark, folder, "compacted", "surge_log")
     write_surge(spark, logs.compact_surge(_t(spark, folder, "surge_log")), target)
-    return read_history(spark, target)
+    return read_history(spark, target, schema=SCHEMAS["surge_log"])
 
 
 def upsert_surge_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +222,7 @@ def upsert_surge_history(spark: SparkSession, folder: str) -> DataFrame:
     if not path_exists(spark, target):
         write_surge(spark, logs.compact_surge(_t(spark, folder, "surge_log")), target)
     write_surge(spark, compute_surge(spark, folder), target)
-    return read_history(spark, target)
+    return read_history(spark, target, schema=SCHEMAS["surge_log"])
 
 
 # ---------------------------------------------------------------- trips and congestion
@@ -238,9 +273,9 @@ def congestion_history(spark: SparkSession, folder: str, max_steps: int = MAX_ST
     trips = _t(spark, folder, "trips")
     write_quarantine(val.validate_trips(trips), job_path(spark, folder, "quarantine", "trips"))
     rows = walk_routes(spark, folder, trips, max_steps)
-    target = new_history(spark, folder, "congestion")
-    write_congestion(spark, cong.congestion_from_speeds(cong.cell_speed_from_routes(rows)), target)
-    return read_history(spark, target)
+    history = history_table(spark, folder, "congestion")
+    history.write(cong.congestion_from_speeds(cong.cell_speed_from_routes(rows)))
+    return history.read()
 
 
 def congestion_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +297,7 @@ def merge_congestion_log(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the congestion log into a date-partitioned table."""
     target = job_path(spark, folder, "compacted", "congestion_log")
     write_congestion(spark, logs.compact_congestion(_t(spark, folder, "congestion_log")), target)
-    return read_history(spark, target)
+    return read_history(spark, target, schema=SCHEMAS["congestion_log"])
 
 
 # ---------------------------------------------------------------- weather
@@ -313,7 +348,7 @@ def merge_weather_log(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the weather log (one row per tick), rewriting the table idempotently."""
     target = job_path(spark, folder, "compacted", "weather_log")
     write_weather(spark, logs.compact_weather(_t(spark, folder, "weather_log")), target)
-    return read_history(spark, target)
+    return read_history(spark, target, schema=SCHEMAS["weather_log"])
 
 
 def build_histories(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -323,9 +358,9 @@ def build_histories(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     surge = surge_history(spark, folder)
     congestion = congestion_history(spark, folder)
-    target = new_history(spark, folder, "weather")
-    write_weather(spark, wx.active_weather(_t(spark, folder, "weather_obs"), surge, congestion), target)
-    return {"surge": surge, "congestion": congestion, "weather": read_history(spark, target)}
+    history = history_table(spark, folder, "weather")
+    history.write(wx.active_weather(_t(spark, folder, "weather_obs"), surge, congestion))
+    return {"surge": surge, "congestion": congestion, "weather": history.read()}
 
 
 def weather_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,27 +530,26 @@ def decode_trip_feed(spark: SparkSession, folder: str) -> DataFrame:
     return df
 
 
+def _published(spark: SparkSession, folder: str, table: str, feed: str, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Append the rows of a table that its feed does not hold yet, and return the feed's messages."""
+    publisher = FeedPublisher(spark, job_path(spark, folder, "published"), max_steps)
+    publisher.publishers()[table](_t(spark, folder, table), publisher.next_batch(feed))
+    return publisher.messages(feed)
+
+
 def encode_request_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Request table as feed messages, appended to the request feed folder."""
-    df = feeds.encode_requests(_t(spark, folder, "ride_requests"))
-    df.write.mode("overwrite").parquet(job_path(spark, folder, "feeds", "requests"))
-    return df
+    """Request table as feed messages, appended to the request feed."""
+    return _published(spark, folder, "ride_requests", "requests").select(F.col("rows")[0]["id"].alias("request_id"), "ts", "payload")
 
 
 def encode_ping_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable pings packed into feed messages, appended to the ping feed folder."""
-    df = feeds.encode_pings(_t(spark, folder, "driver_pings"))
-    df.write.mode("overwrite").parquet(job_path(spark, folder, "feeds", "pings"))
-    return df
+    """Usable pings packed into feed messages, appended to the ping feed."""
+    return _published(spark, folder, "driver_pings", "pings").select("ts", "payload")
 
 
 def encode_trip_feed(spark: SparkSession, folder: str, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Accepted trips as '<speed>;;;;<cells>' messages; rejected trips quarantined."""
-    trips = _t(spark, folder, "trips")
-    write_quarantine(val.validate_trips(trips), job_path(spark, folder, "quarantine", "trips"))
-    df = feeds.encode_trips(walk_routes(spark, folder, trips, max_steps))
-    df.write.mode("overwrite").parquet(job_path(spark, folder, "feeds", "trips"))
-    return df
+    """Accepted trips as '<speed>;;;;<cells>' messages, appended to the trip feed; rejected trips quarantined."""
+    return _published(spark, folder, "trips", "trips", max_steps).select(F.col("rows")[0]["id"].alias("trip_id"), "ts", "payload")
 
 
 # ---------------------------------------------------------------- quarantine report

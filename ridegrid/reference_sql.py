@@ -22,6 +22,7 @@ def sql_for(name: str) -> str:
 STREAM_EQUALS_BATCH = {
     "stream_request_counts": "request_counts",
     "stream_driver_moves": "driver_moves",
+    "supply_by_tick_ttl_stream": "supply_by_tick_ttl",
     "stream_surge": "surge_history",
     "stream_congestion": "congestion_history",
 }

@@ -146,16 +146,16 @@ def encode_requests(requests: DataFrame, precision: int = PRECISION) -> DataFram
     return r.select("request_id", "ts", F.encode(F.col("cell"), "UTF-8").alias("payload"))
 
 
-def encode_pings(
+def ping_messages(
     pings: DataFrame,
     max_entries: int = MAX_PINGS_PER_MESSAGE,
     precision: int = PRECISION,
     tick_seconds: int = TICK_SECONDS,
     rows_per_group: int = 1_000_000,
 ) -> DataFrame:
-    """(ts, payload): usable pings packed into messages of at most ``max_entries`` entries.
+    """(ts, payload, rows): usable pings packed into messages of at most ``max_entries`` entries.
 
-    A message holds pings of one tick, in (ts, ping_id) order, and its ts is
+    ``rows`` holds the id and time of the ping behind each entry. A message holds pings of one tick, in (ts, ping_id) order, and its ts is
     their greatest ts.  A tick is first split into hash buckets of about
     ``rows_per_group`` pings, so numbering pings within a bucket never puts a
     whole busy tick into one task.  The per-tick counts that size the buckets
@@ -176,7 +176,11 @@ def encode_pings(
         F.max("ts").alias("ts"),
         F.array_sort(F.collect_list(F.struct("ts", "ping_id", entry.alias("e")))).alias("__es"),
     )
-    return msgs.select("ts", F.encode(F.array_join(F.transform("__es", lambda x: x["e"]), ","), "UTF-8").alias("payload"))
+    return msgs.select(
+        "ts",
+        F.encode(F.array_join(F.transform("__es", lambda x: x["e"]), ","), "UTF-8").alias("payload"),
+        F.transform("__es", lambda x: F.struct(x["ping_id"].alias("id"), x["ts"].alias("ts"))).alias("rows"),
+    )
 
 
 def encode_trips(routes: DataFrame) -> DataFrame:

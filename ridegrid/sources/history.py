@@ -26,8 +26,13 @@ def _with_date(df: DataFrame, time_column: str) -> DataFrame:
     return df.withColumn(DATE_COLUMN, F.to_date(F.col(time_column)))
 
 
-def read_history(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan a history table; the date partition column is dropped unless asked for."""
+def read_history(spark: SparkSession, path: str, columns: Sequence[str] | None = None, schema=None) -> DataFrame:
+    """Scan a history table; the date partition column is dropped unless asked for.
+
+    With a schema, a table that nothing was written to yet reads as empty.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
     if columns is not None:
         return df.select(*columns)
@@ -55,8 +60,6 @@ def upsert_history(
     batch = batch.checkpoint(eager=True)
     dates = [r[0] for r in batch.select(DATE_COLUMN).distinct().collect()]
     if not dates:
-        if not path_exists(spark, target):
-            batch.drop(DATE_COLUMN).write.parquet(target)  # an empty table with its columns
         return []
     merged = batch
     if path_exists(spark, target):

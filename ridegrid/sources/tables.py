@@ -85,6 +85,31 @@ MAP_BOXES = T.StructType([
     T.StructField("east", T.DoubleType()),
 ])
 
+OPENING_DRIVERS = T.StructType([
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("cell", T.StringType()),
+])
+
+OPENING_BACKLOG = T.StructType([
+    T.StructField("cell", T.StringType()),
+    T.StructField("backlog", T.LongType()),
+])
+
+WEATHER_REPORTS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("weather", T.StringType()),
+])
+
+STREAM_ARRIVALS = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("row_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+])
+
 SCHEMAS = {
     "ride_requests": RIDE_REQUESTS,
     "driver_pings": DRIVER_PINGS,
@@ -96,6 +121,10 @@ SCHEMAS = {
     "feed_records": FEED_RECORDS,
     "raw_lines": RAW_LINES,
     "map_boxes": MAP_BOXES,
+    "opening_drivers": OPENING_DRIVERS,
+    "opening_backlog": OPENING_BACKLOG,
+    "weather_reports": WEATHER_REPORTS,
+    "stream_arrivals": STREAM_ARRIVALS,
 }
 
 

@@ -1,11 +1,11 @@
 """Feed intake: raw feed records as a stream, routed to one typed table per feed.
 
-Redelivered records (same record_id; copies share their arrival time) are
-dropped by Spark's streaming deduplication, whose state is kept in the
-checkpoint and evicted once the watermark on arrival_ts passes it.  Each
-micro-batch then decodes the three feeds and writes accepted rows to
-``typed/<feed>`` and rejected ones, with their reason, to ``quarantine/<feed>``,
-in partitions of their own batch so a replayed batch leaves no copies.
+A redelivered record keeps its record_id and arrival time. So each micro-batch
+leaves out the records that earlier ones stored on the same dates, however late
+the copy comes, and needs no state besides the tables. It decodes the rest and
+writes accepted rows to ``typed/<feed>`` and rejected ones, with their reason, to
+``quarantine/<feed>``, in partitions of its own batch so a replayed batch leaves
+no copies.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridegrid.defaults import LATENESS
 from ridegrid.sources import feeds
 from ridegrid.storage import path_exists
 from ridegrid.streaming.sources import write_batch
@@ -51,16 +50,21 @@ def decoded(batch: DataFrame) -> DataFrame:
 class FeedIntake:
     """Routes decoded feed elements to typed and quarantine tables under ``store``."""
 
-    def __init__(self, spark: SparkSession, store: str, lateness: str = LATENESS):
+    def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store.rstrip("/")
-        self.lateness = lateness
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store, *parts])
 
+    def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records that no earlier batch has stored; only the dates of this batch are read."""
+        dates = [r[0] for r in batch.select(F.to_date("arrival_ts")).distinct().collect()]
+        stored = self._stored().where(F.col("date").isin(dates) & (F.col("batch") < batch_id))
+        return batch.join(stored.select("record_id").distinct(), "record_id", "left_anti")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = decoded(batch).persist()
+        rows = decoded(self._new_records(batch, batch_id)).persist()
         try:
             for name in FEEDS:
                 mine = rows.where(F.col("feed") == name)
@@ -71,8 +75,7 @@ class FeedIntake:
 
     def start(self, records: DataFrame, trigger: dict | None = None):
         """Start the intake query over a stream of feed records."""
-        unique = records.withWatermark("arrival_ts", self.lateness).dropDuplicates(["record_id", "arrival_ts"])
-        writer = unique.writeStream.foreachBatch(self.handle).option("checkpointLocation", self.path("checkpoint"))
+        writer = records.writeStream.foreachBatch(self.handle).option("checkpointLocation", self.path("checkpoint"))
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start()
@@ -83,13 +86,17 @@ class FeedIntake:
         if q.exception() is not None:
             raise q.exception()
 
-    def results(self) -> DataFrame:
-        """Every element written so far: typed rows and quarantined rows together."""
-        out = self.spark.createDataFrame([], COLUMNS)
+    def _stored(self) -> DataFrame:
+        """Typed and quarantined rows of all feeds, with the partitions they lie in."""
         schema = COLUMNS + ", date date, batch long"
+        out = self.spark.createDataFrame([], schema)
         for kind in ("typed", "quarantine"):
             for name in FEEDS:
                 p = self.path(kind, name)
                 if path_exists(self.spark, p):
-                    out = out.unionByName(self.spark.read.schema(schema).parquet(p).drop("date", "batch"))
+                    out = out.unionByName(self.spark.read.schema(schema).parquet(p))
         return out
+
+    def results(self) -> DataFrame:
+        """Every element written so far: typed rows and quarantined rows together."""
+        return self._stored().drop("date", "batch")

@@ -1,50 +1,46 @@
-"""The market as a stream: intake of requests, pings, trips and weather, and a tick closer.
-
-Intake queries are stateless per micro-batch: they validate rows, locate them
-on the grid and in time, quarantine what cannot be used, and append the rest
-to staging tables partitioned by date and batch id (a replayed batch rewrites
-only its own partitions).  Offsets live in each query's checkpoint.
-
-The closer turns staged rows into results one range of ticks at a time.  A
-tick T is closed when every source has moved past it: T <= the tick at or
-before (min over sources of the latest event time seen) - lateness.  Closing
-(c0, u] reads only staging rows of those ticks (date-partition pruning) and
-carries two small state tables from the previous close:
-
-* drivers: each driver's cell as of c0, so moves in the new range start from
-  where the driver was;
-* cells: each cell's supply and backlog at c0, so unmet demand keeps draining
-  through quiet ticks;
-* weather: the latest observation at or before c0, which labels the ticks
-  until the next observation.
-
-Both enter the batch operators as pseudo rows at tick c0 whose own output is
-dropped, so the same window expressions as in batch produce the rows.  The
-closer writes its outputs with key upserts, then the new state, then a
-progress row; a close that dies part-way is simply run again.  Rows whose
-tick is already closed arrive too late and go to quarantine.
+"""The market as a stream: intake of its sources, and a closer that prices tick after tick.
+
+Intake queries are stateless: each micro-batch is validated, located on the
+grid and in time, and staged in partitions of its own batch id, so a replayed
+batch rewrites only its own rows. Offsets live in each query's checkpoint. The
+sources are the request, ping, trip and weather tables, or the raw feed
+messages, which are decoded into the first three.
+
+The closer turns staged rows into results one range of ticks at a time. A tick
+T is closed once every source has moved past it by the lateness; a source that
+hasn't sent anything holds all ticks open. Closing goes on from the state that
+the last close left (see ``operators.continuation``), so it reads only the rows
+of its own ticks. It writes the results, then the new state, then a progress
+row with the batches it took in; a close that dies part-way is run again.
+
+What arrives later is never lost silently. A request, ping or trip whose tick
+was closed before its batch came in goes to quarantine, once. A late weather
+report relabels the ticks it applies to.
+
+The ticks still open can be published ahead of their close. Their rows are
+replaced by the next run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
-from functools import reduce
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import LATENESS, MAX_STEPS, PRECISION, SURGE_HI, SURGE_LO, TICK_SECONDS
-from ridegrid.functions.geohash import cell_code, code_to_cell
-from ridegrid.functions.time import duration_seconds
+from ridegrid.functions.geohash import cell_code
+from ridegrid.functions.time import duration_seconds, tick_at_or_after, tick_of
 from ridegrid.operators import congestion as cong
+from ridegrid.operators import continuation as cont
 from ridegrid.operators import routes
-from ridegrid.operators import surge as srg
 from ridegrid.operators import validate as val
 from ridegrid.operators import weather as wx
 from ridegrid.operators.demand import located_requests
-from ridegrid.operators.supply import last_ping_per_tick, located_pings, moves_from_ticks
-from ridegrid.sources.history import read_history, upsert_history, write_congestion, write_surge, write_weather
-from ridegrid.storage import fresh_dir, path_exists
+from ridegrid.operators.supply import last_ping_per_tick, located_pings
+from ridegrid.sources import feeds
+from ridegrid.sources.tick_table import TickTable
+from ridegrid.storage import path_exists
 from ridegrid.streaming.sources import table_stream, write_batch
 
 US = 1_000_000
@@ -53,19 +49,31 @@ REQUESTS = "ride_requests"
 PINGS = "driver_pings"
 TRIPS = "trips"
 WEATHER = "weather_obs"
+FEED = "feed_records"
 
 # What each output needs staged.
 NEEDS = {
     "request_counts": {REQUESTS},
     "driver_moves": {PINGS},
+    "supply": {PINGS},
     "surge": {REQUESTS, PINGS},
     "congestion": {TRIPS},
     "weather": {REQUESTS, PINGS, TRIPS, WEATHER},
 }
 
+TABLES = {
+    "request_counts": "valid_from timestamp, cell string, arrivals long",
+    "driver_moves": "valid_from timestamp, cell string, delta long",
+    "supply": "valid_from timestamp, cell string, supply long",
+    "surge": "valid_from timestamp, valid_to timestamp, cell string, demand long, supply long, surge double",
+    "congestion": "valid_from timestamp, valid_to timestamp, cell string, avg_speed double, congestion string",
+    "weather": "valid_from timestamp, valid_to timestamp, weather string",
+    "active_ticks": "valid_from timestamp",
+}
+
 # Progress rows keep times as micro-seconds since the epoch, free of any time zone.
-SEEN_SCHEMA = "batch long, max_ts_us long, max_tick_us long"
-CLOSED_SCHEMA = "closed_until_us long"
+SEEN_SCHEMA = "batch long, max_ts_us long, min_tick_us long, max_tick_us long"
+CLOSED_SCHEMA = "closed_until_us long, batches map<string, long>"
 
 # Staged rows of each source (plus the date and batch partition columns).
 STAGING_SCHEMAS = {
@@ -81,8 +89,9 @@ class MarketStream:
     """Streaming market computation over one store folder.
 
     ``store`` holds staging, state, checkpoints and outputs; it must be on
-    storage shared by the cluster.  ``outputs`` chooses what the closer
-    computes (default: everything the staged sources allow).
+    storage shared by the cluster. ``outputs`` chooses what the closer
+    computes (default: everything the staged sources allow, without ``supply``).
+    With ``ttl`` the ``supply`` output drops drivers silent for longer.
     """
 
     spark: SparkSession
@@ -93,128 +102,100 @@ class MarketStream:
     max_steps: int = MAX_STEPS
     lo: float = SURGE_LO
     hi: float = SURGE_HI
+    ttl: str | int | None = None
     outputs: set[str] | None = None
     sources: set[str] = field(default_factory=set)
-    #: Where closes write, if not to the store itself.
-    apart: str | None = None
-
-    # ------------------------------------------------------------ locations
 
     def path(self, *parts: str) -> str:
         return "/".join([self.store.rstrip("/"), *parts])
 
-    def new_path(self, *parts: str) -> str:
-        return "/".join([(self.apart or self.store).rstrip("/"), *parts])
-
-    def history_path(self, name: str) -> str:
-        return self.new_path("history", name)
-
-    def output_path(self, name: str) -> str:
-        return self.new_path("out", name)
-
-    def with_open_ticks(self) -> list[MarketStream]:
-        """This stream and one that holds the ticks still open, computed from the rows so far.
-
-        The open ticks go to a folder of their own and leave the carried state
-        as it is, so rows that arrive for them later still count.
-        """
-        ahead = replace(self, apart=fresh_dir(self.spark, "open-ticks"))
-        ahead.close(flush=True)
-        return [self, ahead]
+    def table(self, name: str) -> TickTable:
+        """An output table."""
+        return TickTable(self.spark, self.path("tables", name), TABLES[name])
 
     # ------------------------------------------------------------ progress
 
-    def closed_until_us(self) -> int | None:
-        """The last closed tick in micro-seconds, or None before the first close."""
+    def progress(self) -> tuple[int | None, dict[str, int]]:
+        """The last closed tick in micro-seconds (None before the first close) and the last batch it took from each source."""
         p = self.path("progress", "closed")
         if not path_exists(self.spark, p):
-            return None
-        return self.spark.read.schema(CLOSED_SCHEMA).parquet(p).agg(F.max("closed_until_us")).first()[0]
-
-    def closed_until(self):
-        """The last closed tick as a timestamp literal Column, or None."""
-        us = self.closed_until_us()
-        return None if us is None else F.timestamp_micros(F.lit(us))
+            return None, {}
+        last = self.spark.read.schema(CLOSED_SCHEMA).parquet(p).agg(F.max("closed_until_us"), F.max_by("batches", "closed_until_us")).first()
+        return last[0], last[1] or {}
 
     def _seen(self, source: str):
+        """The last batch and event time and the range of ticks that came in from a source, or None."""
         p = self.path("progress", "seen", source)
         if not path_exists(self.spark, p):
             return None
         row = self.spark.read.schema(SEEN_SCHEMA).parquet(p).agg(
-            F.max("max_ts_us").alias("max_ts_us"), F.max("max_tick_us").alias("max_tick_us")
+            F.min("min_tick_us").alias("min_tick_us"), *(F.max(c).alias(c) for c in ("batch", "max_ts_us", "max_tick_us"))
         ).first()
         return None if row["max_ts_us"] is None else row
 
-    # ------------------------------------------------------------ intake
-
-    def _late(self, df: DataFrame, tick_col: str = "valid_from"):
-        """(on time, too late) split against the last closed tick."""
-        c0 = self.closed_until_us()
-        if c0 is None:
-            return df, None
-        late = F.unix_micros(tick_col) <= F.lit(c0)
-        return df.where(~late), df.where(late)
+    def _record_seen(self, source: str, batch_id: int, ts_us: int | None, first_tick_us: int | None, last_tick_us: int | None) -> None:
+        values = (("batch", int(batch_id)), ("max_ts_us", ts_us), ("min_tick_us", first_tick_us), ("max_tick_us", last_tick_us))
+        seen = self.spark.range(1).select(*(F.lit(v).cast("long").alias(c) for c, v in values))
+        seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path("progress", "seen", source))
 
-    def _quarantine(self, source: str, df: DataFrame, batch_id: int) -> None:
-        write_batch(df, self.path("quarantine", source), batch_id)
-
-    def _record_seen(self, source: str, df: DataFrame, batch_id: int, ts: str = "ts") -> None:
-        row = df.agg(F.max(F.unix_micros(ts)).alias("a"), F.max(F.unix_micros("valid_from")).alias("b")).first()
-        if row["a"] is None:
-            return
-        seen = self.spark.createDataFrame([(int(batch_id), int(row["a"]), int(row["b"]))], SEEN_SCHEMA)
-        seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            self.path("progress", "seen", source)
-        )
+    # ------------------------------------------------------------ intake
 
-    def _stage(self, source: str, accepted: DataFrame, rejected: DataFrame, batch_id: int, ts: str = "ts") -> None:
-        accepted = accepted.persist()
+    def _stage(self, source: str, rows: DataFrame, rejected: DataFrame, batch_id: int, moved_on_us: int | None = None) -> None:
+        """Stage a batch's usable rows, quarantine the others, and note how far the source has come."""
+        rows = rows.persist()
         try:
-            on_time, late = self._late(accepted)
-            write_batch(on_time, self.path("staging", source), batch_id, "valid_from")
-            bad = rejected
-            if late is not None:
-                late_rows = late.drop("valid_from", "cell").withColumn("reject_reason", F.lit("tick already closed"))
-                bad = bad.unionByName(late_rows, allowMissingColumns=True)
-            self._quarantine(source, bad, batch_id)
-            self._record_seen(source, on_time, batch_id, ts)
+            write_batch(rows, self.path("staging", source), batch_id, "valid_from")
+            write_batch(rejected, self.path("quarantine", source), batch_id)
+            last, *ticks = rows.agg(F.max(F.unix_micros("ts")), F.min(F.unix_micros("valid_from")), F.max(F.unix_micros("valid_from"))).first()
+            self._record_seen(source, batch_id, last if moved_on_us is None else moved_on_us, *ticks)
         finally:
-            accepted.unpersist()
+            rows.unpersist()
 
     def intake_requests(self, batch: DataFrame, batch_id: int) -> None:
-        checked = val.validate_requests(batch)
-        ok = located_requests(batch, self.precision, self.tick_seconds)
-        self._stage(REQUESTS, ok.select("request_id", "ts", "valid_from", "cell"), checked.where(F.col("reject_reason").isNotNull()), batch_id)
+        rows = located_requests(batch, self.precision, self.tick_seconds).select("request_id", "ts", "valid_from", "cell")
+        self._stage(REQUESTS, rows, val.validate_requests(batch).where("reject_reason is not null"), batch_id)
 
     def intake_pings(self, batch: DataFrame, batch_id: int) -> None:
-        checked = val.validate_pings(batch)
-        ok = located_pings(batch, self.precision, self.tick_seconds)
-        self._stage(PINGS, ok.select("ping_id", "ts", "driver_id", "valid_from", "cell"), checked.where(F.col("reject_reason").isNotNull()), batch_id)
+        rows = located_pings(batch, self.precision, self.tick_seconds).select("ping_id", "ts", "driver_id", "valid_from", "cell")
+        self._stage(PINGS, rows, val.validate_pings(batch).where("reject_reason is not null"), batch_id)
 
     def intake_trips(self, batch: DataFrame, batch_id: int) -> None:
-        checked = val.validate_trips(batch)
-        steps = routes.route_steps(batch, self.max_steps, self.precision, tick_seconds=self.tick_seconds).persist()
+        walked = routes.walked_routes(routes.route_steps(batch, self.max_steps, self.precision, tick_seconds=self.tick_seconds), self.precision).persist()
         try:
-            rows = routes.route_rows(steps, self.precision).select(
-                "trip_id", F.col("dropoff_ts").alias("ts"), "valid_from", "cell", "speed_kmh"
-            )
-            rejected = checked.where(F.col("reject_reason").isNotNull()).unionByName(
-                routes.route_rejects(steps), allowMissingColumns=True
-            )
+            rows = routes.walked_rows(walked).select("trip_id", F.col("dropoff_ts").alias("ts"), "valid_from", "cell", "speed_kmh")
+            rejected = val.validate_trips(batch).where("reject_reason is not null").unionByName(routes.walked_rejects(walked), allowMissingColumns=True)
             self._stage(TRIPS, rows, rejected, batch_id)
         finally:
-            steps.unpersist()
+            walked.unpersist()
 
     def intake_weather(self, batch: DataFrame, batch_id: int) -> None:
-        obs = wx.clean_observations(batch).withColumn("valid_from", F.col("ts"))
         rejected = batch.where(F.col("ts").isNull()).withColumn("reject_reason", F.lit("missing time"))
-        # Observations are never late: a label applies from its time onwards and
-        # only ticks closed later read it.
-        write_batch(obs, self.path("staging", WEATHER), batch_id, "valid_from")
-        self._quarantine(WEATHER, rejected, batch_id)
-        self._record_seen(WEATHER, obs, batch_id)
+        self._stage(WEATHER, wx.clean_observations(batch).withColumn("valid_from", F.col("ts")), rejected, batch_id)
 
-    INTAKE = {REQUESTS: "intake_requests", PINGS: "intake_pings", TRIPS: "intake_trips", WEATHER: "intake_weather"}
+    def intake_feed(self, batch: DataFrame, batch_id: int) -> None:
+        """Decode raw messages into the request, ping and trip sources.
+
+        A redelivered record keeps its id and arrival time, so the closer, which
+        counts ids once in each tick, needs no further check for copies.
+        """
+        batch = batch.persist()
+        try:
+            moved_on = batch.agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+            requests, pings, trips = feeds.decode_requests(batch), feeds.decode_pings(batch), feeds.decode_trips(batch)
+            # A driver's last entry in a message wins, so records order the pings.
+            entries = pings.where("reject_reason is null").groupBy("record_id", "driver_id").agg(F.max_by(F.struct("ts", "cell"), "pos").alias("x"))
+            usable = {
+                REQUESTS: requests.where("reject_reason is null").select(F.col("record_id").alias("request_id"), "ts", "cell"),
+                PINGS: entries.select(F.col("record_id").alias("ping_id"), "x.ts", "driver_id", "x.cell"),
+                TRIPS: trips.where("reject_reason is null").select(F.col("record_id").alias("trip_id"), "ts", "cell", "speed_kmh"),
+            }
+            for (source, rows), decoded in zip(usable.items(), (requests, pings, trips), strict=True):
+                rows = rows.withColumn("valid_from", tick_of(F.col("ts"), self.tick_seconds))
+                self._stage(source, rows, decoded.where("reject_reason is not null"), batch_id, moved_on)
+        finally:
+            batch.unpersist()
+
+    INTAKE = {REQUESTS: "intake_requests", PINGS: "intake_pings", TRIPS: "intake_trips", WEATHER: "intake_weather", FEED: "intake_feed"}
 
     def start(self, streams: dict[str, DataFrame], trigger: dict | None = None) -> list:
         """Start one intake query per source stream; returns the running queries.
@@ -225,7 +206,7 @@ class MarketStream:
         """
         queries = []
         for source, stream in streams.items():
-            self.sources.add(source)
+            self.sources |= {REQUESTS, PINGS, TRIPS} if source == FEED else {source}
             writer = (
                 stream.writeStream.foreachBatch(getattr(self, self.INTAKE[source]))
                 .option("checkpointLocation", self.path("checkpoints", source))
@@ -241,172 +222,153 @@ class MarketStream:
     def _wanted(self) -> set[str]:
         if self.outputs is not None:
             return set(self.outputs)
-        return {name for name, need in NEEDS.items() if need <= self.sources}
+        return {name for name, need in NEEDS.items() if need <= self.sources and name != "supply"}
 
     def _needed_sources(self) -> set[str]:
-        out = set()
-        for name in self._wanted():
-            out |= NEEDS[name]
-        return out & self.sources if self.sources else out
+        return set().union(*(NEEDS[name] for name in self._wanted()))
 
-    def closable_until(self, flush: bool = False):
+    def closable_until(self, flush: bool = False) -> int | None:
         """The tick the closer may advance to now (None when nothing can close).
 
         Without ``flush``: the tick at or before the watermark, the earliest
-        latest-event-time over the sources minus the lateness.  With
-        ``flush`` (the input has ended): the last tick any source reached.
+        latest-event-time over the sources minus the lateness. With ``flush``
+        (the input has ended): the last tick any source reached.
         """
         seen = {s: self._seen(s) for s in self._needed_sources()}
-        seen = {s: r for s, r in seen.items() if r is not None}
-        if not seen:
-            return None
-        step = self.tick_seconds * US
         if flush:
-            ticks = [r["max_tick_us"] for s, r in seen.items() if s != WEATHER]
-            if not ticks:
-                return None
-            u = max(ticks)
-        else:
-            mark = min(r["max_ts_us"] for r in seen.values()) - duration_seconds(self.lateness) * US
-            u = mark - mark % step
-        return u
-
-    def _staging(self, source: str) -> DataFrame:
-        """All staged rows of a source (empty when nothing was staged yet)."""
+            return max((r["max_tick_us"] for s, r in seen.items() if r and s != WEATHER and r["max_tick_us"] is not None), default=None)
+        if not seen or None in seen.values():
+            return None
+        mark = min(r["max_ts_us"] for r in seen.values()) - duration_seconds(self.lateness) * US
+        first = min((r["min_tick_us"] for r in seen.values() if r["min_tick_us"] is not None), default=mark + 1)
+        return mark - mark % (self.tick_seconds * US) if first <= mark else None
+
+    def _staging(self, source: str, last_batch: int | None) -> DataFrame:
+        """Rows that a source has staged up to a batch."""
         schema = STAGING_SCHEMAS[source] + ", date date, batch long"
         p = self.path("staging", source)
-        if not path_exists(self.spark, p):
+        if last_batch is None or not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(p)
-
-    def _staged(self, source: str, c0_us: int | None, u_us: int) -> DataFrame:
-        """Staged rows with c0 < valid_from <= u, pruned to the date partitions of that range."""
-        cond = F.unix_micros("valid_from") <= F.lit(u_us)
-        date_cond = F.col("date") <= F.to_date(F.timestamp_micros(F.lit(u_us)))
-        if c0_us is not None:
-            cond = cond & (F.unix_micros("valid_from") > F.lit(c0_us))
-            date_cond = date_cond & (F.col("date") >= F.to_date(F.timestamp_micros(F.lit(c0_us))))
-        return self._staging(source).where(date_cond).where(cond).drop("date", "batch")
-
-    def _state(self, name: str, c0_us: int | None, schema: str) -> DataFrame:
-        if c0_us is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path("state", name, f"until={c0_us}"))
+        return self.spark.read.schema(schema).parquet(p).where(F.col("batch") <= last_batch)
+
+    def _staged(self, source: str, last_batch: int | None, after_us: int | None, until_us: int) -> DataFrame:
+        """Staged rows with after < valid_from <= until, pruned to the date partitions of that range."""
+        day = lambda us: F.to_date(F.timestamp_micros(F.lit(us)))
+        rows = self._staging(source, last_batch).where((F.col("date") <= day(until_us)) & (F.unix_micros("valid_from") <= F.lit(until_us)))
+        if after_us is not None:
+            rows = rows.where((F.col("date") >= day(after_us)) & (F.unix_micros("valid_from") > F.lit(after_us)))
+        return rows.drop("date", "batch")
+
+    def _state(self, at_us: int | None) -> cont.MarketState | None:
+        """The market as the last close left it; without requests there is no backlog."""
+        if at_us is None:
+            return None
+        read = lambda name, schema: self.spark.read.schema(schema).parquet(self.path("state", name, f"until={at_us}"))
+        backlog = read("backlog", "cell string, backlog long") if "surge" in self._wanted() else None
+        return cont.MarketState(at_us, read("drivers", "driver_id long, cell string, ts timestamp"), backlog)
 
-    def close(self, flush: bool = False):
+    def close(self, flush: bool = False) -> int | None:
         """Close every tick up to ``closable_until``; returns the new closed tick (micro-seconds) or None."""
-        u_us = self.closable_until(flush)
-        c0_us = self.closed_until_us()
-        if u_us is None or (c0_us is not None and u_us <= c0_us):
+        until = self.closable_until(flush)
+        after, taken = self.progress()
+        if until is None or (after is not None and until <= after):
             return None
-        wanted = self._wanted()
-        step = self.tick_seconds * US
-        until = F.timestamp_micros(F.lit(u_us))
-        new_ticks = []
+        batches = {s: seen["batch"] for s in self._needed_sources() if (seen := self._seen(s))}
+        self._quarantine_late(after, taken, batches)
+        self._compute(after, until, taken, batches)
+        entries = [F.lit(x) if isinstance(x, str) else F.lit(x).cast("long") for pair in batches.items() for x in pair]
+        row = self.spark.range(1).select(F.lit(until).cast("long").alias("closed_until_us"), F.create_map(*entries).alias("batches"))
+        row.write.mode("append").parquet(self.path("progress", "closed"))
+        return until
+
+    def publish_open(self) -> None:
+        """Compute the ticks still open from the rows so far, ahead of their close.
+
+        They count as results until the next close or call; no state changes.
+        """
+        until = self.closable_until(flush=True)
+        after, taken = self.progress()
+        if until is not None and (after is None or until > after):
+            batches = {s: seen["batch"] for s in self._needed_sources() if (seen := self._seen(s))}
+            self._compute(after, until, taken, batches, final=False)
+
+    def _quarantine_late(self, after: int | None, taken: dict, batches: dict) -> None:
+        """Quarantine rows of batches since the last close whose tick was closed by then; a trip goes once, not for each cell."""
+        if after is None:
+            return
+        for source, last in batches.items():
+            if source == WEATHER or last <= taken.get(source, -1):
+                continue
+            key = self.spark.createDataFrame([], STAGING_SCHEMAS[source]).columns[0]
+            rows = self._staging(source, last).where((F.col("batch") > taken.get(source, -1)) & (F.unix_micros("valid_from") <= F.lit(after)))
+            late = rows.select(key, "ts", "valid_from").distinct().withColumn("reject_reason", F.lit("tick already closed"))
+            late.write.mode("overwrite").parquet(self.path("late", source, f"after={after}"))
+
+    def late_rows(self, source: str) -> DataFrame:
+        """Rows of a source that came after their tick was closed: its id, ts, valid_from and reject_reason."""
+        key = STAGING_SCHEMAS[source].split(",")[0]
+        schema = f"{key}, ts timestamp, valid_from timestamp, reject_reason string"
+        if not path_exists(self.spark, self.path("late", source)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("late", source) + "/after=*")
 
-        if "request_counts" in wanted or "surge" in wanted:
-            reqs = self._staged(REQUESTS, c0_us, u_us)
-            arrivals = reqs.groupBy("valid_from", "cell").agg(F.count_distinct("request_id").alias("arrivals"))
-        if "driver_moves" in wanted or "surge" in wanted:
-            pings = self._staged(PINGS, c0_us, u_us)
-            dt = last_ping_per_tick(pings, cell_code(F.col("cell")), self.precision)
-            opening = self._state("drivers", c0_us, "driver_id long, cell string")
-            if c0_us is not None:
-                dt = dt.unionByName(
-                    opening.select(
-                        "driver_id",
-                        F.timestamp_micros(F.lit(c0_us)).alias("valid_from"),
-                        "cell",
-                        F.lit(None).cast("timestamp").alias("ts"),
-                    )
-                )
-            dt = dt.persist()
-            moves = moves_from_ticks(dt, None, self.tick_seconds)
-            if c0_us is not None:
-                moves = moves.where(F.unix_micros("valid_from") > F.lit(c0_us))
+    def _compute(self, after: int | None, until: int, taken: dict, batches: dict, final: bool = True) -> None:
+        """Write all outputs for after < tick <= until; only a final run leaves a state behind.
 
+        Rows that were published for later ticks are replaced too.
+        """
+        wanted, end = self._wanted(), F.timestamp_micros(F.lit(until))
+        staged = lambda source: self._staged(source, batches.get(source), after, until)
+        drivers = bool(wanted & {"driver_moves", "supply", "surge"})
+        state = self._state(after) if drivers else None
+        put = lambda name, rows: self.table(name).write(rows, after)
+        keep = lambda name, rows: rows.write.mode("overwrite").parquet(self.path("state", name, f"until={until}"))
+
+        if "request_counts" in wanted or "surge" in wanted:
+            arrivals = staged(REQUESTS).groupBy("valid_from", "cell").agg(F.count_distinct("request_id").alias("arrivals"))
+        if drivers:
+            ticks = last_ping_per_tick(staged(PINGS), cell_code(F.col("cell")), self.precision)
+            ticks = cont.with_opening_cells(ticks, state).persist()
+            moves = cont.moves_after(ticks, state, None, self.tick_seconds)
         if "request_counts" in wanted:
-            upsert_history(self.spark, arrivals, self.output_path("request_counts"), ("valid_from", "cell"))
+            put("request_counts", arrivals)
         if "driver_moves" in wanted:
-            upsert_history(self.spark, moves, self.output_path("driver_moves"), ("valid_from", "cell"))
-
+            put("driver_moves", moves)
+        if "supply" in wanted:
+            put("supply", cont.supply_after(ticks, state, end, duration_seconds(self.ttl), self.tick_seconds))
         if "surge" in wanted:
-            events = srg.market_events(arrivals, moves)
-            cells = self._state("cells", c0_us, "cell string, supply long, backlog long")
-            if c0_us is not None:
-                s, b = F.col("supply"), F.col("backlog")
-                events = events.unionByName(
-                    cells.select(
-                        "cell",
-                        F.lit(c0_us).cast("long").alias("t"),
-                        F.when(b > 0, b + s).otherwise(F.lit(0)).cast("long").alias("a"),
-                        s.cast("long").alias("d"),
-                    )
-                )
-            states = srg.backlog_states(events, until, self.tick_seconds).persist()
-            rows = srg.backlog_rows(states, self.tick_seconds, only_demand=True)
-            if c0_us is not None:
-                rows = rows.where(F.unix_micros("valid_from") > F.lit(c0_us))
-            surge = srg.surge_from_demand(rows, self.tick_seconds, self.lo, self.hi)
-            write_surge(self.spark, surge, self.history_path("surge"))
-            new_ticks.append(self._range(self.history_path("surge"), c0_us, u_us))
-
-            latest = states.groupBy("cell").agg(F.max_by(F.struct("t", "supply", "backlog"), F.col("t")).alias("e"))
-            s, b, t = F.col("e.supply"), F.col("e.backlog"), F.col("e.t")
-            quiet = F.floor((F.lit(u_us) - t) / F.lit(step)).cast("long")
-            backlog_u = F.when(s == 0, b).otherwise(F.greatest(F.lit(0).cast("long"), b - quiet * s))
-            carried = latest.select("cell", s.cast("long").alias("supply"), backlog_u.cast("long").alias("backlog"))
-            carried.where((F.col("supply") != 0) | (F.col("backlog") > 0)).write.mode("overwrite").parquet(
-                self.new_path("state", "cells", f"until={u_us}")
-            )
+            states = cont.market_states(arrivals, moves, state, end, self.tick_seconds).persist()
+            put("surge", cont.surge_after(states, state, self.tick_seconds, self.lo, self.hi))
+            if final:
+                keep("backlog", cont.closing_backlog(states, until, self.tick_seconds))
             states.unpersist()
-
-        if "driver_moves" in wanted or "surge" in wanted:
-            positions = dt.groupBy("driver_id").agg(F.max_by(cell_code(F.col("cell")), "valid_from").alias("__code")).select(
-                "driver_id", code_to_cell(F.col("__code"), self.precision).alias("cell")
-            )
-            positions.write.mode("overwrite").parquet(self.new_path("state", "drivers", f"until={u_us}"))
-            dt.unpersist()
-
+        if drivers:
+            if final:
+                keep("drivers", cont.closing_drivers(ticks))
+            ticks.unpersist()
         if "congestion" in wanted:
-            trips = self._staged(TRIPS, c0_us, u_us).dropDuplicates(["valid_from", "trip_id", "cell"])
-            speeds = cong.cell_speed_from_routes(trips)
-            write_congestion(self.spark, cong.congestion_from_speeds(speeds, self.tick_seconds), self.history_path("congestion"))
-            new_ticks.append(self._range(self.history_path("congestion"), c0_us, u_us))
-
+            speeds = cong.cell_speed_from_routes(staged(TRIPS).dropDuplicates(["valid_from", "trip_id", "cell"]))
+            put("congestion", cong.congestion_from_speeds(speeds, self.tick_seconds))
         if "weather" in wanted:
-            obs = self._staged(WEATHER, c0_us, u_us).select("obs_id", "ts", "weather")
-            if c0_us is not None:
-                obs = obs.unionByName(self._state("weather", c0_us, "obs_id long, ts timestamp, weather string"))
-            obs = obs.persist()
-            latest = obs.agg(F.max_by(F.struct("obs_id", "ts", "weather"), F.struct("ts", "obs_id")).alias("o"))
-            latest.where(F.col("o").isNotNull()).select("o.*").write.mode("overwrite").parquet(
-                self.new_path("state", "weather", f"until={u_us}")
-            )
-            if new_ticks:
-                ticks = new_ticks[0]
-                for more in new_ticks[1:]:
-                    ticks = ticks.unionByName(more)
-                labels = wx.weather_for_ticks(obs, ticks.distinct(), self.tick_seconds)
-                write_weather(self.spark, labels, self.history_path("weather"))
-            obs.unpersist()
-
-        self.spark.createDataFrame([(u_us,)], CLOSED_SCHEMA).write.mode("append").parquet(self.new_path("progress", "closed"))
-        return u_us
-
-    def _range(self, history: str, c0_us: int | None, u_us: int) -> DataFrame:
-        """Ticks of ``history`` written by this close."""
-        if not path_exists(self.spark, history):
-            return self.spark.createDataFrame([], "valid_from timestamp")
-        h = self.spark.read.parquet(history)
-        cond = F.unix_micros("valid_from") <= F.lit(u_us)
-        if c0_us is not None:
-            cond = cond & (F.unix_micros("valid_from") > F.lit(c0_us))
-        return h.where(cond).select("valid_from").distinct()
+            self._label_ticks(after, taken.get(WEATHER, -1), batches.get(WEATHER))
+
+    def _label_ticks(self, after: int | None, taken: int, last_batch: int | None) -> None:
+        """Write the weather of the ticks after ``after``, and of earlier ones if new observations apply to them.
+
+        There is a handful of observations an hour, so all of them are read.
+        """
+        written = [self.table(name).read(after).select("valid_from") for name in ("surge", "congestion")]
+        self.table("active_ticks").write(written[0].unionByName(written[1]).distinct(), after)
+        obs = self._staging(WEATHER, last_batch)
+        if after is not None:
+            first = obs.where(F.col("batch") > taken).agg(F.min(F.unix_micros(tick_at_or_after(F.col("ts"), self.tick_seconds)))).first()[0]
+            after = after if first is None else min(after, first - self.tick_seconds * US)
+        labels = wx.weather_for_ticks(obs.select("obs_id", "ts", "weather"), self.table("active_ticks").read(after), self.tick_seconds)
+        self.table("weather").write(labels, after)
 
     # ------------------------------------------------------------ whole runs
 
-    def run_available(self, streams: dict[str, DataFrame], flush: bool = True):
+    def run_available(self, streams: dict[str, DataFrame], flush: bool = True) -> int | None:
         """Read everything the streams hold now, then close ticks (all of them with ``flush``)."""
         for q in self.start(streams, {"availableNow": True}):
             q.awaitTermination()
@@ -420,26 +382,15 @@ def table_streams(spark: SparkSession, folder: str, names, max_files_per_trigger
     return {n: table_stream(spark, folder, n, max_files_per_trigger) for n in names}
 
 
-def written(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    """The rows of those tables that exist, as one table."""
-    found = [read_history(spark, p) for p in paths if path_exists(spark, p)]
-    return reduce(DataFrame.unionByName, found) if found else None
-
-
-def history_status(spark: SparkSession, markets: list[MarketStream]) -> DataFrame:
-    """(table, rows, first_valid_from, last_valid_from) for the history tables written so far."""
+def history_status(market: MarketStream) -> DataFrame:
+    """(table, rows, first_valid_from, last_valid_from) for the three history tables."""
     out = None
     for name in ("surge", "congestion", "weather"):
-        rows = written(spark, [m.history_path(name) for m in markets])
-        if rows is None:
-            continue
-        s = rows.agg(
+        rows = market.table(name).read().agg(
             F.lit(name).alias("table"),
             F.count("*").alias("rows"),
             F.min("valid_from").alias("first_valid_from"),
             F.max("valid_from").alias("last_valid_from"),
         )
-        out = s if out is None else out.unionByName(s)
-    if out is None:
-        out = spark.createDataFrame([], "table string, rows long, first_valid_from timestamp, last_valid_from timestamp")
+        out = rows if out is None else out.unionByName(rows)
     return out

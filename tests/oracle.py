@@ -6,11 +6,13 @@ import math
 import os
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 
 TABLES = [
     "ride_requests", "driver_pings", "trips", "weather_obs", "weather_log", "surge_log",
     "congestion_log", "feed_records", "raw_lines", "map_boxes",
+    "opening_drivers", "opening_backlog", "weather_reports", "stream_arrivals",
 ]
 
 
@@ -41,6 +43,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    if isinstance(v, np.generic):
+        return v.item()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, list):
@@ -57,6 +61,8 @@ def _norm(v):
 
 def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
     out = []
+    pdf = pdf[list(columns)]
+    pdf = pdf.astype(object).where(pdf.notna(), None)  # pandas has no integers next to missing ones
     for rec in pdf[list(columns)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
     return out

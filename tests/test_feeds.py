@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_folder
 from ridegrid.operators.demand import located_requests
 from ridegrid.operators.supply import located_pings
-from ridegrid.sources.feeds import decode_pings, decode_requests, encode_pings, encode_requests
+from ridegrid.sources.feeds import decode_pings, decode_requests, ping_messages, encode_requests
 from ridegrid.sources.tables import SCHEMAS, read_table
 
 
@@ -35,7 +35,7 @@ def as_records(messages, feed):
 def test_ping_messages_round_trip(spark, folder_name):
     pings = read_table(spark, data_folder(folder_name), "driver_pings")
     # Small messages and small buckets, so ticks split into several of each.
-    messages = encode_pings(pings, max_entries=7, rows_per_group=40)
+    messages = ping_messages(pings, max_entries=7, rows_per_group=40)
     sizes = messages.select(F.size(F.split(F.col("payload").cast("string"), ",")).alias("n"))
     assert sizes.where((F.col("n") < 1) | (F.col("n") > 7)).count() == 0
     decoded = decode_pings(as_records(messages, "pings"))
@@ -55,7 +55,7 @@ def test_ping_message_order_and_time(spark):
         (5, t + dt.timedelta(minutes=10), 7, -73.99, 40.75),      # next tick
     ]
     pings = spark.createDataFrame(data, SCHEMAS["driver_pings"])
-    out = {r["ts"]: r["payload"].decode() for r in encode_pings(pings).collect()}
+    out = {r["ts"]: r["payload"].decode() for r in ping_messages(pings).collect()}
     cells = {r["ping_id"]: r["cell"] for r in located_pings(pings).collect()}
     assert out == {
         t + dt.timedelta(seconds=5): f"{cells[2]};;;;9,{cells[1]};;;;8,{cells[3]};;;;7",

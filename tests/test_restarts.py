@@ -17,9 +17,12 @@ from ridegrid.sources.tables import read_table
 TABLES = {
     "stream_request_counts": ["ride_requests"],
     "stream_driver_moves": ["driver_pings"],
+    "supply_by_tick_ttl_stream": ["driver_pings"],
     "stream_surge": ["ride_requests", "driver_pings"],
     "stream_congestion": ["trips"],
+    "stream_market_from_feed": ["feed_records"],
 }
+TIMES = {"trips": "dropoff_ts", "feed_records": "arrival_ts"}
 
 
 @pytest.mark.parametrize("name", sorted(TABLES))
@@ -37,6 +40,19 @@ def test_stream_job_after_each_half(spark, tmp_path, name):
     assert_same_rows(result, all_sql()[name], source)
 
 
+@pytest.mark.parametrize("name", sorted(TABLES))
+def test_stream_job_as_new_days_arrive(spark, tmp_path, name):
+    """Three runs with new days in between, so that ticks with rows are closed for good and carried on from."""
+    source = data_folder("sf0.001")
+    for first, last in (("1970-01-01", "2024-03-06"), ("2024-03-06", "2024-03-08"), ("2024-03-08", "2100-01-01")):
+        for table in TABLES[name]:
+            ts = F.col(TIMES.get(table, "ts"))
+            days = read_table(spark, source, table).where((ts >= first) & (ts < last))
+            days.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        result = getattr(streams, name)(spark, str(tmp_path), lateness="2 hours")
+    assert_same_rows(result, all_sql()[name], source)
+
+
 def test_speed_of_a_very_short_trip(spark):
     start, end = datetime(2024, 3, 4, 12), datetime(2024, 3, 4, 12, 0, 0, 400)
     trips = spark.createDataFrame(

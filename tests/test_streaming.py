@@ -13,7 +13,6 @@ from ridegrid.operators import surge as srg
 from ridegrid.operators import weather as wx
 from ridegrid.operators.demand import request_counts
 from ridegrid.operators.supply import driver_moves
-from ridegrid.sources.history import read_history
 from ridegrid.sources.tables import SCHEMAS, read_table
 from ridegrid.streaming.feed_intake import FeedIntake, decoded
 from ridegrid.streaming.market import MarketStream
@@ -68,10 +67,10 @@ def test_market_stream_equals_batch_across_restart(spark):
     second.run_available({n: part_stream(spark, f, n, 3) for n, f in folders.items()}, flush=True)
 
     req, pings, trips = tables["ride_requests"], tables["driver_pings"], tables["trips"]
-    assert_same(read_history(spark, second.output_path("request_counts")), request_counts(req))
-    assert_same(read_history(spark, second.output_path("driver_moves")), driver_moves(pings))
-    assert_same(read_history(spark, second.history_path("surge")), srg.surge_history(req, pings))
-    got = read_history(spark, second.history_path("congestion"))
+    assert_same(second.table("request_counts").read(), request_counts(req))
+    assert_same(second.table("driver_moves").read(), driver_moves(pings))
+    assert_same(second.table("surge").read(), srg.surge_history(req, pings))
+    got = second.table("congestion").read()
     want = cong.congestion_history(trips)
     joined = got.join(want, ["valid_from", "cell"], "full_outer")
     assert joined.count() == want.count() == got.count()
@@ -80,12 +79,9 @@ def test_market_stream_equals_batch_across_restart(spark):
     labels = wx.active_weather(
         tables["weather_obs"], srg.surge_history(req, pings), cong.congestion_history(trips)
     )
-    assert_same(read_history(spark, second.history_path("weather")), labels)
-    # Nothing is quarantined as late: every held-back row was inside the lateness.
-    late = spark.read.parquet(os.path.join(store, "quarantine", "ride_requests")).where(
-        F.col("reject_reason") == "tick already closed"
-    )
-    assert late.count() == 0
+    assert_same(second.table("weather").read(), labels)
+    # Every held-back row was inside the lateness.
+    assert second.late_rows("ride_requests").count() == 0
 
 
 def test_feed_intake_deduplicates_across_batches(spark):
