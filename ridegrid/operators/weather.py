@@ -148,3 +148,37 @@ def weather_report_json(report: DataFrame) -> DataFrame:
         "weather",
         F.to_json(F.struct("weather", "avg_supply", "avg_demand", "avg_speed")).alias("json"),
     )
+
+
+def clean_reports(reports: DataFrame) -> DataFrame:
+    """Reports with a time and a label; labels trimmed and upper-cased."""
+    label = F.upper(strip(F.col("weather")))
+    return reports.select("report_id", "ts", "arrival_ts", label.alias("weather")).where("ts is not null and weather != ''")
+
+
+def labels_from_reports(reports: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """(valid_from, valid_to, weather, first_weather, settled_at) for every tick between the first and last report.
+
+    ``weather`` is the label of the latest report up to the tick, and
+    ``settled_at`` when that report arrived; ``first_weather`` is the label that
+    was known at the tick. Reports are reduced to one row for each tick before
+    they are put in order.
+    """
+    step = tick_seconds * US
+    report = F.struct("ts", "report_id", "weather", "arrival_ts")
+    from_tick = lambda ts: F.unix_micros(tick_at_or_after(ts, tick_seconds)).alias("t")
+    r = clean_reports(reports)
+    true = r.groupBy(from_tick(F.col("ts"))).agg(F.max(report).alias("final"))
+    known = r.groupBy(from_tick(F.greatest("ts", "arrival_ts"))).agg(F.max(report).alias("first"))
+    last = r.agg(F.unix_micros(tick_at_or_before(F.max("ts"), tick_seconds))).first()[0]
+    w = Window.orderBy("t")
+    ticks = true.join(known, "t", "full_outer").where(F.col("t") <= F.lit(last))
+    runs = ticks.select("t", F.max("final").over(w).alias("final"), F.max("first").over(w).alias("first"), F.coalesce(F.lead("t").over(w), F.lit(last) + F.lit(step)).alias("next_t"))
+    each = runs.select(F.explode(F.sequence("t", F.col("next_t") - F.lit(step), F.lit(step))).alias("t"), "final", "first")
+    return each.select(
+        F.timestamp_micros("t").alias("valid_from"),
+        F.timestamp_micros(F.col("t") + F.lit(step)).alias("valid_to"),
+        F.col("final.weather").alias("weather"),
+        F.col("first.weather").alias("first_weather"),
+        F.col("final.arrival_ts").alias("settled_at"),
+    )

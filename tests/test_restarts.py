@@ -21,6 +21,8 @@ TABLES = {
     "stream_surge": ["ride_requests", "driver_pings"],
     "stream_congestion": ["trips"],
     "stream_market_from_feed": ["feed_records"],
+    "stream_weather_labels": ["weather_reports"],
+    "stream_late_rows": ["stream_arrivals"],
 }
 TIMES = {"trips": "dropoff_ts", "feed_records": "arrival_ts"}
 
@@ -40,7 +42,7 @@ def test_stream_job_after_each_half(spark, tmp_path, name):
     assert_same_rows(result, all_sql()[name], source)
 
 
-@pytest.mark.parametrize("name", sorted(TABLES))
+@pytest.mark.parametrize("name", sorted(set(TABLES) - {"stream_weather_labels", "stream_late_rows"}))
 def test_stream_job_as_new_days_arrive(spark, tmp_path, name):
     """Three runs with new days in between, so that ticks with rows are closed for good and carried on from."""
     source = data_folder("sf0.001")
@@ -82,3 +84,11 @@ def test_surge_history_holds_only_what_was_asked_for(spark):
 def test_histories_of_empty_tables(spark, tmp_path):
     read_table(spark, data_folder("sf0.001"), "trips").limit(0).write.parquet(str(tmp_path / "trips.parquet"))
     assert jobs.congestion_history(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_late_by_more_than_a_lateness(spark):
+    from ridegrid.operators.lateness import late_rows
+
+    deliveries = read_table(spark, data_folder("sf0.001"), "stream_arrivals")
+    rows = {lateness: {(r.feed, r.row_id) for r in late_rows(deliveries, lateness).collect()} for lateness in (0, "1 hour", "1 day")}
+    assert rows["1 day"] < rows["1 hour"] < rows[0] and rows["1 day"]
