@@ -2,13 +2,13 @@
 
 Parsing lines (rather than using the CSV reader's permissive mode) keeps every
 line addressable by (file_name, line_no), so each rejected line can be
-quarantined with a reason.  Folders of real files are read with the CSV reader
-(fields as text) and parsed by the same rules.
+quarantined with a reason.  Folders of real files are read as numbered lines
+and parsed by the same rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridegrid.defaults import PRECISION
@@ -143,27 +143,19 @@ def write_driver_csv(locations: DataFrame, target: str) -> None:
     locations.select("lon", "lat").write.mode("overwrite").option("header", False).csv(target)
 
 
-def read_point_files(spark: SparkSession, path: str, precision: int = PRECISION) -> DataFrame:
-    """Headerless lon,lat CSV files as points with cells; unusable lines keep a reason.
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, line_no, text) of all text files in a folder, large files read by many tasks.
 
-    Fields are read as text and parsed by the same rules as delivered lines.
+    A generated id numbers the lines of each file block in order. What the
+    earlier blocks of the file hold is added, which takes one row for each block.
     """
-    df = spark.read.schema("lon string, lat string, extra string").csv(path, header=False)
-    lines = df.select(
-        F.concat(F.lit("points-"), F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)).alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.concat_ws(",", "lon", "lat", "extra").alias("text"),
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("text"),
+        F.monotonically_increasing_id().alias("id"),
     )
-    return point_lines(lines, "points-", precision)
-
-
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless 7-column trip CSV files as typed trips with speed; bad lines keep a reason."""
-    names = TRIP_FIELDS + ["extra"]
-    df = spark.read.schema(", ".join(f"{n} string" for n in names)).csv(path, header=False)
-    lines = df.select(
-        F.concat(F.lit("trips-"), F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)).alias("file_name"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.concat_ws(",", *names).alias("text"),
-    )
-    return trip_lines(lines)
+    blocks = raw.groupBy("file_name", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = measured_small_side(blocks.select("file_name", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return raw.join(blocks, ["file_name", "block"]).select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "text")
