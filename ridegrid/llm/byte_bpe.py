@@ -232,11 +232,13 @@ def encode(df: DataFrame, ranks: Ranks, text: str = "text", ids: str = "token_id
     """Add an array column of token ids for a text column; all other columns stay."""
     shared = _shared(df, ranks)
 
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
         for texts in batches:
-            yield pd.Series(list(codec.encode(texts.fillna("").tolist())), index=texts.index, dtype=object)
+            found = [np.asarray(x, np.int32) for x in codec.encode(texts.fill_null("").to_pylist())]
+            bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
     return df.withColumn(ids, token_ids(F.col(text)))
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -264,9 +263,9 @@ def score(df: DataFrame, model: Model | None, text: str = "text", to: str = "tox
         return df.withColumn(to, F.lit(0.0))
     shared = df.sparkSession.sparkContext.broadcast(model)  # its size is fixed by the bucket counts
 
-    @F.pandas_udf("double")
-    def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(score_texts(shared.value, pa.array(texts, pa.string(), from_pandas=True)), index=texts.index)
+            yield pa.array(score_texts(shared.value, texts))
 
     return df.withColumn(to, toxicity(F.col(text)))
