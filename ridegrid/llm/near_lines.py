@@ -3,11 +3,7 @@
 Two lines within `max_edits` edits share at least one of max_edits + 1 segments
 untouched. Every distinct line is indexed by its segments, and probes the index
 with the few substrings whose place and length allow such a match. Candidates
-are verified by an edit distance whose band is the bits of one integer.
-
-Lines that share a segment first meet its earliest lines only. Those found to
-repeat one of them need no other match, and just the rest meet all earlier lines
-of the segment. So a large group of near copies does not produce all its pairs.
+are verified by Levenshtein distance inside a band of that width.
 
 Everything is DataFrame work. Blank lines never count as repeats, and lines
 shorter than `min_chars` only match exactly, since a few edits can turn any
@@ -52,83 +48,21 @@ def _segment_key(line: Column, length: Column, i: int, start: Column, size: Colu
     return F.xxhash64(F.lit(i), length.cast("int"), F.substring(line, start, size))
 
 
-def shared_segments(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """(segment, id, own) of the distinct lines (columns line, id) for each segment that several of them have.
-
-    ``own`` marks a line's own segments; others are those that it looks for.
-    """
+def near_pairs(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Candidate pairs of distinct lines (columns line, id, check) that share a segment, as (id, check, other_id, other_check)."""
     parts = max_edits + 1
     line, length = F.col("line"), F.char_length("line")
-    keys = []
+    own = [_segment_key(line, length, i, *_segment(length, i, parts)) for i in range(parts)]
+    probes = []
     for shorter in range(max_edits + 1):
         for i in range(parts):
             start, size = _segment(length - shorter, i, parts)
             # Edits to the left of a segment shift it by their number at most, and so do those to its right.
             for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1):
-                own = F.lit(shorter == shift == 0)
-                keys.append(F.struct(_segment_key(line, length - shorter, i, start + shift, size).alias("segment"), own.alias("own")))
-    rows = lines.select("id", F.inline(F.array(*keys))).repartition("segment")
-    several = rows.groupBy("segment").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("own").alias("own")).where("low < high and own")
-    return kept(rows.join(several.select("segment"), "segment", "left_semi"))
-
-
-def within_edits(a: Column, b: Column, max_edits: int = MAX_EDITS) -> Column:
-    """Whether two texts are at most max_edits edits apart.
-
-    A state has max_edits + 1 groups of 2 * max_edits + 1 bits. Bit d of group e says
-    that, with e edits, the characters of b read so far match those of a up to
-    d - max_edits places further. One character moves all bits at once.
-    """
-    width = 2 * max_edits + 1
-    full = (1 << width) - 1
-    here, there = F.split(a, ""), F.split(b, "")
-    length = F.char_length(a) - F.char_length(b)
-    same = lambda j, d: F.when(F.get(here, j + (d - max_edits)) == F.get(there, j), 1 << d).otherwise(0)
-    matches = F.transform(F.sequence(F.lit(0), F.char_length(b) - 1), lambda j: sum((same(j, d) for d in range(1, width)), same(j, 0)))
-
-    def read(state: Column, match: Column) -> Column:
-        old = [F.shiftright(state, width * e).bitwiseAND(full) for e in range(max_edits + 1)]
-        new = [old[0].bitwiseAND(match)]
-        for e in range(1, max_edits + 1):
-            replaced_or_added = old[e - 1].bitwiseOR(F.shiftright(old[e - 1], 1))
-            left_out = F.shiftleft(new[e - 1], 1).bitwiseAND(full)
-            new.append(old[e].bitwiseAND(match).bitwiseOR(replaced_or_added).bitwiseOR(left_out))
-        return sum((F.shiftleft(x, width * e) for e, x in enumerate(new[1:], 1)), new[0])
-
-    start = sum(((1 << (max_edits + e + 1)) - (1 << max_edits)) << (width * e) for e in range(max_edits + 1))
-    last = F.shiftright(F.aggregate(matches, F.lit(start), read), width * max_edits)
-    ends = F.lit(0)
-    for d in range(width):
-        ends = F.when(length == d - max_edits, last.bitwiseAND(1 << d)).otherwise(ends)
-    return (F.abs(length) <= max_edits) & (ends != 0)
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """(id, check, first) for the pairs of a line and an earlier one that are close; first is the earlier line's place."""
-    earlier = texts.toDF("other_id", "other_check", "other_line", "other_first")
-    both = pairs.join(texts.drop("first"), _ID).join(earlier, ["other_id", "other_check"])
-    close = both.where(within_edits(F.col("line"), F.col("other_line"), max_edits))
-    return close.groupBy(*_ID).agg(F.min("other_first").alias("first"))
-
-
-def near_repeats(lines: DataFrame, segments: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """(id, check, first) of the distinct lines (line, id, check, place) that are close to an earlier one, and its place."""
-    wanted = measured_small_side(segments.select("id").distinct())
-    texts = kept(lines.join(wanted, "id").groupBy(*_ID).agg(F.first("line").alias("line"), F.min("place").alias("first")))
-    rows = kept(segments.join(measured_small_side(texts.drop("line")), "id"))
-    line = F.struct("first", *_ID)
-    earliest = rows.groupBy("segment").agg(F.min(line).alias("of_all"), F.min(F.when(F.col("own"), line)).alias("of_own"))
-    leader = F.when(F.col("own"), F.col("of_all")).otherwise(F.col("of_own"))
-    led = rows.join(earliest, "segment").withColumn("leader", leader).where("leader.first < first")
-    pair = [*_ID, "other_id", "other_check"]
-    tried = kept(led.select(*_ID, F.col("leader.id").alias("other_id"), F.col("leader.check").alias("other_check")).distinct())
-    settled = kept(_verified(tried, texts, max_edits))
-    rest = rows.join(measured_small_side(settled.select(*_ID)), _ID, "left_anti")
-    others = rows.toDF(*(c if c == "segment" else f"other_{c}" for c in rows.columns))
-    meet = [F.col("r.segment") == F.col("o.segment"), F.col("other_first") < F.col("first"), F.col("own") | F.col("other_own")]
-    met = rest.alias("r").join(others.alias("o"), meet).select(*pair).distinct()
-    late = _verified(met.join(tried, pair, "left_anti"), texts, max_edits)
-    return settled.groupBy(*_ID).agg(F.min("first").alias("first")).union(late)
+                probes.append(_segment_key(line, length - shorter, i, start + shift, size))
+    index = lines.select(*_ID, F.explode(F.array(*own)).alias("segment"))
+    asked = lines.select(F.col("id").alias("other_id"), F.col("check").alias("other_check"), F.explode(F.array(*probes)).alias("segment"))
+    return index.join(asked, "segment").where("id != other_id").select(*_ID, "other_id", "other_check").distinct()
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -138,11 +72,16 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     long = lines.where(F.char_length("line") >= max(min_chars, max_edits + 1))
     # A line that recurs probes once: from its first place.
     once = long.join(measured_small_side(firsts.where("times > 1").select(*_ID, "first")), _ID, "left").where("first is null or first = place")
-    near = near_repeats(long, shared_segments(once, max_edits), max_edits)
+    pairs = kept(near_pairs(once, max_edits))
+    near = pairs.select(*_ID).union(pairs.select("other_id", "other_check")).distinct()
+    texts = kept(long.join(measured_small_side(near), _ID).groupBy(*_ID).agg(F.first("line").alias("line"), F.min("place").alias("first")))
+    other = texts.toDF("other_id", "other_check", "other_line", "other_first")
+    close = pairs.join(texts, _ID).join(other, ["other_id", "other_check"]).where(F.levenshtein("line", "other_line", max_edits) >= 0)
+    both = F.array(F.struct(*_ID, F.col("other_first").alias("first")), F.struct(F.col("other_id").alias("id"), F.col("other_check").alias("check"), "first"))
+    earlier = close.select(F.inline(both))
     # Lines that occur once and have no near copy need no second look.
-    known = firsts.where("times > 1").select(*_ID, "first").union(near).groupBy(*_ID).agg(F.min("first").alias("first"))
-    found = lines.select("doc_id", "text_id", "line_no", *_ID, "place").join(measured_small_side(known), _ID).where("first < place")
-    return found.select("doc_id", "text_id", "line_no")
+    known = firsts.where("times > 1").select(*_ID, "first").union(earlier).groupBy(*_ID).agg(F.min("first").alias("first"))
+    return lines.select("doc_id", "text_id", "line_no", *_ID, "place").join(measured_small_side(known), _ID).where("first < place").select("doc_id", "text_id", "line_no")
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
