@@ -31,7 +31,7 @@ OUTSIDE = frozenset("head nav header footer aside form script style noscript tem
 ARTICLE = frozenset(["article", "main"])
 #: Words in a class, id or role that mark what isn't part of the article.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*|breadcrumbs?|"
+    r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|sidebar|menu|nav\w*|breadcrumbs?|"
     r"header|footer|comments?|replies|disqus|share|social|related|login|search|complementary|contentinfo)(?=$|[\s_-])",
     re.I,
 )
@@ -41,14 +41,35 @@ CONTAINERS = frozenset("div section article main ul ol dl table blockquote figur
 VOID = frozenset("br hr img input meta link area base col embed source track wbr".split())
 
 _TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^<>])*+)>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_VALUE = re.compile(r"([\w:-]+)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 _SPACE = re.compile(r"\s+")
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute hidden or a style that does not display it."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "display" not in lower:
+        return False
+    values = _VALUE.findall(lower)
+    names = _VALUE.sub(" ", lower).replace("/", " ").split() + [name for name, _ in values]
+    return "hidden" in names or any(name == "style" and _NO_DISPLAY.search(value) for name, value in values)
+
+
+def is_outside(name: str, attributes: str, inside: bool) -> bool:
+    """Whether an element is no part of the article; headers inside the article belong to it."""
+    if name in OUTSIDE and not (inside and name == "header"):
+        return True
+    if not attributes:
+        return False
+    named = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes))
+    return any(not (inside and x.lower() == "header") for x in OUTSIDE_NAMES.findall(named)) or is_hidden(attributes)
+
+
 @dataclass
 class Block:
     text: str
@@ -101,8 +122,7 @@ def blocks(html: str) -> list[Block]:
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()  # an end tag was left out
             inside, outside = stack[-1][1:] if stack else (False, False)
-            named = " ".join(x.strip("\"'") for x in _NAMES.findall(m[4])) if m[4] else ""
-            outside = outside or (name in OUTSIDE and not (inside and name == "header")) or bool(m[4] and (OUTSIDE_NAMES.search(named) or _HIDDEN.search(m[4])))
+            outside = outside or is_outside(name, m[4], inside)
             stack.append((name, inside or name in ARTICLE, outside))
     parts.append(html[at:])
     close()
@@ -122,11 +142,16 @@ def decide(found: list[Block], long: int = 140, stop_density: float = 0.15, link
         elif len(b.text) >= long and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= stop_density * len(words):
             b.good = True
     first = [b.good for b in found]
-    decided = [i for i, g in enumerate(first) if g is not None]
+    following, after = [], None
+    for i in reversed(range(len(found))):
+        following.append(after)
+        after = i if first[i] is not None else after
+    before = None
     for i, b in enumerate(found):
-        if b.good is None:
-            before = max((j for j in decided if j < i), default=None)
-            after = min((j for j in decided if j > i), default=None)
+        after = following.pop()
+        if b.good is not None:
+            before = i
+        else:
             near = [j for j in (before, after) if j is not None]
             least = min((abs(j - i) for j in near), default=0)
             labels = {first[j] for j in near if abs(j - i) == least}

@@ -46,6 +46,24 @@ def test_main_text():
     assert main_text.main_text(f"<div><a href=1>one</a> <a href=2>two</a></div><h2>Title</h2><div>{prose}</div><div>Short.</div><div>{prose}</div>").count("\n") == 3
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p title=don't>Hello</p>", "Hello"),
+        ('<article><div class="article-header"><h1>Title</h1></div><p>Text</p><div class="share">Share</div></article>', "Title\nText"),
+        ('<article><div title="the hidden truth">Seen</div><div hidden>a</div><div style="color:red; display: none">b</div><div hidden="">c</div></article>', "Seen"),
+        ('<article><p data-x="a > b" class=\'x\'>1 < 2</p></article>', "1 < 2"),
+        ('<div class="page-header">Site</div><article><p>Text</p></article>', "Text"),
+    ],
+)
+def test_main_text_of_unusual_markup(html, text):
+    assert main_text.main_text(html) == text
+
+
+def test_main_text_of_many_blocks():
+    assert main_text.main_text("<p>short</p>" * 40_000).count("\n") == 39_999
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((600, 16))
