@@ -81,6 +81,27 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 60
 
 
+@pytest.mark.parametrize(("name", "step"), [("sf0.01", 5), ("sf0.1", 50)])
+def test_recall_on_embeddings(name, step):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], name, "embeddings.parquet"))
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist(), np.float64)
+    asked = np.flatnonzero(ids % step == 0)
+    found = collision_search.search_shard(vectors, ids, vectors[asked], ids[asked], 5)
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    cosine = units[asked] @ units.T
+    cosine[np.arange(len(asked)), asked] = -2
+    fifth = dict(zip(ids[asked].tolist(), np.sort(cosine, axis=1)[:, -5], strict=True))
+    assert sum(score >= fifth[query] - 1e-12 for query, _, score in found) >= 0.95 * 5 * len(asked)
+
+
+def test_neighbours_of_tiny_and_huge_vectors():
+    vectors = np.array([[1e-200, 0], [1e-200, 1e-201], [1e200, 0], [0, 5e-324]])
+    found = collision_search.search_shard(vectors, np.arange(4), vectors[:1], np.arange(1), 5)
+    assert [i for _, i, _ in found] == [2, 1, 3] and found[0][2] == 1
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(4)
     plain = ["".join(rng.choice(["ba", "do", "ki", "lu"]) for _ in range(3)) for _ in range(60)]
