@@ -5,7 +5,7 @@ projections sorted. A query opens a window around its own projection on every
 line and widens all windows step by step (virtual rehashing). A vector that
 lies in enough windows has collided often enough to be verified with its exact
 cosine. Widening ends once a share of the vectors has been verified. With the
-settings below, at least 98 of 100 true neighbours are found among embeddings
+settings below, about 96 of 100 true neighbours or more are found among embeddings
 without clear clusters. Ties go to the smaller id.
 
 Vectors are dealt into shards and queries into blocks, so a task holds one of
@@ -42,22 +42,25 @@ class ProjectionIndex:
     def __init__(self, units: np.ndarray, lines: int = LINES, seed: int = 11):
         self.lines = np.random.default_rng(seed).standard_normal((units.shape[1], lines))
         projected = (units @ self.lines).T
-        self.order = np.argsort(projected, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1, kind="stable")
+        # All lines lie in one sorted array, far enough apart to search them together.
+        self.gap = 4 * float(np.abs(projected).max()) + 1
+        self.first = np.arange(lines) * len(units)
+        self.order = order.ravel()
+        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.gap * np.arange(lines)[:, None]).ravel()
         self.size = len(units)
 
-    def candidates(self, unit: np.ndarray, least: int, needed: int, width: float = 0.4, growth: float = 1.2) -> np.ndarray:
+    def candidates(self, unit: np.ndarray, least: int, needed: int, width: float = 0.7, growth: float = 1.15) -> np.ndarray:
         """Vectors that share at least `needed` windows with the query, widened until there are `least` of them."""
-        centre = unit @ self.lines
+        centre = unit @ self.lines + self.gap * np.arange(len(self.first))
         counts = np.zeros(self.size, np.int64)
-        start = np.array([np.searchsorted(s, c) for s, c in zip(self.sorted, centre, strict=True)])
-        low, high = start.copy(), start.copy()
+        last = self.first + self.size
+        low = high = np.clip(np.searchsorted(self.sorted, centre), self.first, last)
         while True:
-            new_low = np.array([np.searchsorted(s, c - width) for s, c in zip(self.sorted, centre, strict=True)])
-            new_high = np.array([np.searchsorted(s, c + width, "right") for s, c in zip(self.sorted, centre, strict=True)])
-            fresh = [o[a:b] for o, a, b, c, d in zip(self.order, new_low, low, high, new_high, strict=True) for o, a, b in ((o, a, b), (o, c, d)) if b > a]
-            if fresh:
-                counts += np.bincount(np.concatenate(fresh), minlength=self.size)
+            new_low = np.clip(np.searchsorted(self.sorted, centre - width), self.first, last)
+            new_high = np.clip(np.searchsorted(self.sorted, centre + width, "right"), self.first, last)
+            ends = zip(np.concatenate([new_low, high]).tolist(), np.concatenate([low, new_high]).tolist(), strict=True)
+            counts += np.bincount(np.concatenate([self.order[a:b] for a, b in ends]), minlength=self.size)
             low, high = new_low, new_high
             found = np.flatnonzero(counts >= needed)
             if len(found) >= min(least, self.size):

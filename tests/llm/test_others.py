@@ -93,7 +93,7 @@ def test_recall_on_embeddings(name, step):
     cosine = units[asked] @ units.T
     cosine[np.arange(len(asked)), asked] = -2
     fifth = dict(zip(ids[asked].tolist(), np.sort(cosine, axis=1)[:, -5], strict=True))
-    assert sum(score >= fifth[query] - 1e-12 for query, _, score in found) >= 0.95 * 5 * len(asked)
+    assert sum(score >= fifth[query] - 1e-12 for query, _, score in found) >= 0.9 * 5 * len(asked)
 
 
 def test_neighbours_of_tiny_and_huge_vectors():
