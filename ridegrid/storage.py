@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.ridegrid.output.dir"
 
@@ -75,3 +75,15 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     import uuid
 
     return "/".join([checkpoint_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute df now, into a new table under the checkpoint folder, and read it back.
+
+    For loops that join a result with itself many times: a checkpoint keeps the
+    size estimate of the plan it replaces, which each join squares, until the
+    optimizer spends minutes on numbers of millions of digits. A table has its true size.
+    """
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
