@@ -7,11 +7,15 @@ order, the most frequent at the very end. Small sets enumerate the pairs of thei
 up single elements in inverted lists; the boundary is where enumeration would
 cost more than the longer lists.
 
-Equal sets are collapsed first. Then every set is verified against two leaders
-of each list, and only sets that are still in different components meet the
-rest of their lists, so large groups of copies don't produce all their pairs.
-Of those, two sets meet only if enough elements follow the shared key in both,
-and not again at keys that closely follow another shared one.
+Equal sets are collapsed first. Then every set is verified against one leader:
+the first set of most of its lists. Only sets that are still in different
+components meet the rest of their lists, so large groups of copies don't produce
+all their pairs. Of those, two sets meet only if enough elements follow the
+shared key in both, and not again at keys that closely follow another shared one.
+
+Texts are never shuffled for their keys: a text becomes a row of keys and a row
+with the lowest quarter of its set before anything is joined. Only pairs that
+pass by those quarters are compared as whole sets.
 
 Words are lower-case (A-Z) runs without ASCII white space. A text of fewer than
 SHINGLE words is one shingle; texts without words are empty and link with
@@ -22,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,45 +87,91 @@ class Frequent:
         return elements[np.argsort(np.where(self.hashes[at] == elements, self.ranks[at], 0), kind="stable")]
 
 
-def signature(elements: np.ndarray, frequent: Frequent, similarity: int = SIMILARITY) -> list[tuple[np.ndarray, np.ndarray]]:
+@lru_cache(maxsize=1 << 16)
+def rooms(n: int, similarity: int = SIMILARITY) -> list[np.ndarray]:
+    """For each kind of keys of a set of n: the most elements it can share with another set if no earlier key is shared."""
+    prefix = n - required(n, similarity) + 1
+    kinds = []
+    # Linked sets may lie on both sides of the boundary, so those within reach of it give both kinds of keys.
+    if enumerates(-(-n * similarity // 100), similarity) and n > 2:
+        kinds.append(n - np.tril_indices(min(prefix + 1, n), -1)[0] + 1)
+    if n and not enumerates(n, similarity):
+        kinds.append(n - np.arange(prefix))
+    return kinds
+
+
+def signature(elements: np.ndarray, frequent: Frequent, similarity: int = SIMILARITY) -> np.ndarray:
     """Keys that a set shares with every set it links to, unless the two are equal.
 
-    Each key comes with the most elements that the set can share with another
-    one if no earlier key is shared. Keys of one kind have the same order in all sets.
+    They are of the kinds that rooms() lists, one after the other. Keys of one kind have the same order in all sets.
     """
     n = len(elements)
     elements = frequent.last(elements)
     prefix = n - required(n, similarity) + 1
-    kinds = []
-    # Linked sets may lie on both sides of the boundary, so those within reach of it give both kinds of keys.
+    keys = [np.zeros(0, np.uint64)]
     if enumerates(-(-n * similarity // 100), similarity) and n > 2:
         b, a = np.tril_indices(min(prefix + 1, n), -1)
         low, high = np.minimum(elements[a], elements[b]), np.maximum(elements[a], elements[b])
-        kinds.append((mixed(low * np.uint64(3) + high), n - b + 1))
+        keys.append(mixed(low * np.uint64(3) + high))
     if n and not enumerates(n, similarity):
-        kinds.append((elements[:prefix], n - np.arange(prefix)))
-    return kinds
+        keys.append(elements[:prefix])
+    return np.concatenate(keys)
+
+
+def _summaries(documents: DataFrame) -> DataFrame:
+    """doc_id, the size of its set, a hash of the set and its lowest quarter.
+
+    The quarter holds the upper halves of the hashes. That can only raise the
+    number of elements that two sets seem to share.
+    """
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, sets, bounds in shingle_sets(batch.column(1)):
+                n, ident, top = np.diff(bounds), sequence_hashes(sets, bounds[:-1], bounds[1:]), (sets >> np.uint64(32)).astype(np.uint32)
+                lowest = [top[a : a + size // 4 + 1].tobytes() if size else b"" for a, size in zip(bounds[:-1].tolist(), n.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), pa.array(ident.view(np.int64)), pa.array(lowest, pa.binary())], names=["doc_id", "n_shingles", "ident", "lowest"])
+
+    return documents.mapInArrow(summaries, "doc_id long, n_shingles long, ident long, lowest binary")
 
 
-def _sizes(documents: DataFrame) -> DataFrame:
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(documents: DataFrame, frequent: Frequent, similarity: int) -> DataFrame:
+    """doc, the size n of its set and its keys."""
+    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, ident = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
             for row, sets, bounds in shingle_sets(batch.column(1)):
-                rows = slice(row, row + len(bounds) - 1)
-                n[rows], ident[rows] = np.diff(bounds), sequence_hashes(sets, bounds[:-1], bounds[1:])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ident.view(np.int64))], names=["doc_id", "n_shingles", "ident"])
+                keys = [signature(sets[a:b], shared.value, similarity) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(keys)), pa.array(np.diff(bounds)), lists], names=["doc", "n", "keys"])
 
-    return documents.select("doc_id", "text").mapInArrow(digests, "doc_id long, n_shingles long, ident long")
+    return documents.mapInArrow(signatures, "doc long, n long, keys array<long>")
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], frequent: Frequent, similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
-    """Ids, set sizes and signatures of runs of documents (doc_id, text)."""
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for row, sets, bounds in shingle_sets(batch.column(1)):
-            found = [signature(sets[a:b], frequent, similarity) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield ids[row : row + len(found)], np.diff(bounds), found
+def _places(signatures: DataFrame, similarity: int) -> DataFrame:
+    """The open keys of every set (doc, n, keys, label, open), each with its room and the keys before it."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, times = batch.column(2).flatten().to_numpy(), batch.column(2).value_lengths().to_numpy()
+            if not len(keys):
+                continue
+            doc, n = (batch.column(i).to_numpy() for i in (0, 1))
+            own = [(i, room) for i, size in zip(doc.tolist(), n.tolist(), strict=True) for room in rooms(size, similarity)]
+            start = np.repeat(np.cumsum([0, *(len(room) for _, room in own[:-1])]), [len(room) for _, room in own])
+            at = np.arange(len(keys))[:, None] - np.arange(PRECEDING, 0, -1)
+            # Where nothing precedes, the document's own id stands in, which no other document has.
+            before = np.where(at >= start[:, None], keys[np.maximum(at, 0)], np.repeat(doc, times)[:, None])
+            before = pa.ListArray.from_arrays(pa.array(np.arange(0, before.size + 1, PRECEDING, dtype=np.int32)), pa.array(before.ravel()))
+            columns = keys, np.repeat(doc, times), np.repeat(n, times), np.concatenate([room for _, room in own]).astype(np.int64), np.repeat(batch.column(3).to_numpy(), times)
+            wanted, ends, asked = batch.column(4).flatten().to_numpy(), np.cumsum(times), np.cumsum(batch.column(4).value_lengths().to_numpy())
+            met = [np.isin(keys[a:b], wanted[c:d]) for a, b, c, d in zip([0, *ends[:-1]], ends, [0, *asked[:-1]], asked, strict=True)]
+            rows = pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), before], names=["key", "doc", "n", "room", "label", "before"])
+            yield rows.filter(pa.array(np.concatenate(met)))
+
+    return signatures.mapInArrow(places, "key long, doc long, n long, room long, label long, before array<long>")
 
 
 def _frequent(documents: DataFrame) -> Frequent:
@@ -139,27 +190,28 @@ def _frequent(documents: DataFrame) -> Frequent:
     return Frequent(found[order], len(found) - order)
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: first by the lowest quarter of each set, then by whole sets."""
-    return _similar(_similar(pairs, documents, similarity, whole=False), documents, similarity, whole=True)
-
+def _members(pairs: DataFrame) -> DataFrame:
+    """doc_id of every document in the pairs (a, b)."""
+    return measured_small_side(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
 
-def _similar(pairs: DataFrame, documents: DataFrame, similarity: int, whole: bool) -> DataFrame:
-    """The pairs that may be similar enough by what is compared, or that are if whole sets are.
 
-    The lowest quarter goes as the upper halves of the hashes. That can only
-    raise the number of shared elements, so no similar pair is lost.
-    """
-    wanted = measured_small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _linked(pairs: DataFrame, documents: DataFrame, summaries: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough: first by the lowest quarter of each set, then by whole sets."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sets, bounds in shingle_sets(batch.column(1)):
-                own = [sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                data = [(x if whole else (x[: len(x) // 4 + 1] >> np.uint64(32)).astype(np.uint32)).tobytes() for x in own]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), pa.array(np.diff(bounds)), pa.array(data, pa.binary())], names=["doc", "n", "elements"])
+                data = [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(data)), pa.array(np.diff(bounds)), pa.array(data, pa.binary())], names=["doc", "n", "elements"])
+
+    lowest = summaries.join(_members(pairs), "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.col("lowest").alias("elements"))
+    likely = _similar(pairs, lowest, similarity, whole=False)
+    sets = documents.join(_members(likely), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(contents, "doc long, n long, elements binary")
+    return _similar(likely, kept(sets), similarity, whole=True)
+
 
-    sets = kept(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(contents, "doc long, n long, elements binary"))
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: int, whole: bool) -> DataFrame:
+    """The pairs that may be similar enough by the lowest quarters of their sets, or that are by their whole sets."""
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = np.uint64 if whole else np.uint32
@@ -178,60 +230,35 @@ def _similar(pairs: DataFrame, documents: DataFrame, similarity: int, whole: boo
                 keep.append(100 * shared >= similarity * (n + m - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sizes = sets.select("doc", "n")
-    near = pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b").where(f"100 * least(n, m) >= {similarity} * greatest(n, m)")
-    joined = near.join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a").join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b")
+    joined = pairs.join(sets.toDF("a", "n", "x"), "a").join(sets.toDF("b", "m", "y"), "b").where(f"100 * least(n, m) >= {similarity} * greatest(n, m)")
     return kept(joined.select("a", "b", "n", "m", "x", "y").mapInArrow(test, "a long, b long"))
 
 
 def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document."""
     documents = documents.select("doc_id", "text")
-    sizes = kept(_sizes(documents))
+    summaries = kept(_summaries(documents))
+    sizes = summaries.select("doc_id", "n_shingles", "ident")
     same = sizes.where("n_shingles > 0").groupBy("ident", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
     copies = kept(sizes.join(measured_small_side(same), ["ident", "n_shingles"]).where("doc_id > first").select("doc_id", "first"))
-    distinct = documents.join(measured_small_side(copies.select("doc_id")), "doc_id", "left_anti")
-    frequent = _frequent(distinct)
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, _, kinds in _signatures(batches, frequent, similarity):
-            found = [np.zeros(0, np.uint64), *(key for own in kinds for key, _ in own)]
-            owner = np.repeat(doc, [sum(len(key) for key, _ in own) for own in kinds])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owner)], names=["key", "doc"])
-
-    rows = distinct.mapInArrow(keys, "key long, doc long").repartition("key")
-    ends = rows.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    signatures = kept(_signatures(documents, _frequent(documents), similarity).join(measured_small_side(copies.select(F.col("doc_id").alias("doc"))), "doc", "left_anti"))
+    rows = signatures.select(F.explode("keys").alias("key"), "doc").repartition("key")
+    ends = rows.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").drop("high")
     lists = kept(rows.join(ends, "key"))
-    star = lists.select(F.col("doc").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
-    tested = kept(star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = _linked(tested, documents, similarity)
+    led = lists.where("low < doc").groupBy("doc", "low").count()
+    tested = kept(led.groupBy("doc").agg(F.max_by("low", "count").alias("a")).select("a", F.col("doc").alias("b")))
+    links = _linked(tested, documents, summaries, similarity)
     labels = measured_small_side(connected(links))
     # Lists that still span several components: their sets meet across components.
     labelled = lists.select("key", "doc").join(labels, F.col("doc") == F.col("node"), "left").select("key", "doc", F.coalesce("component", "doc").alias("label"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("times")).where("least < most and times > 2")
-    open_keys = measured_small_side(open_keys.select("key"))
-    met = measured_small_side(labelled.join(open_keys, "key", "left_semi").select("doc", "label").distinct())
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, sizes, kinds in _signatures(batches, frequent, similarity):
-            own = [(i, n, key.view(np.int64), room) for i, n, signed in zip(doc, sizes, kinds, strict=True) for key, room in signed]
-            if own:
-                times = [len(key) for _, _, key, _ in own]
-                # Where nothing precedes, the document's own id stands in, which no other document has.
-                before = np.concatenate([np.lib.stride_tricks.sliding_window_view(np.concatenate([np.full(PRECEDING, i), key[:-1]]), PRECEDING) for i, _, key, _ in own])
-                before = pa.ListArray.from_arrays(pa.array(np.arange(0, before.size + 1, PRECEDING, dtype=np.int32)), pa.array(before.ravel()))
-                doc_ids, set_sizes, keys_, rooms = zip(*own, strict=True)
-                columns = np.concatenate(keys_), np.repeat(doc_ids, times), np.repeat(set_sizes, times), np.concatenate(rooms).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), before], names=["key", "doc", "n", "room", "before"])
-
-    there = distinct.join(met.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
-    left = kept(there.mapInArrow(places, "key long, doc long, n long, room long, before array<long>").join(open_keys, "key", "left_semi").join(met, "doc"))
-    left = left.select("key", "doc", "n", "room", "before", "label")
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("key")
+    met = kept(labelled.join(open_keys, "key", "left_semi").groupBy("doc", "label").agg(F.collect_set("key").alias("open")))
+    left = kept(_places(signatures.join(met, "doc").select("doc", "n", "keys", "label", "open"), similarity)).select("key", "doc", "n", "room", "before", "label")
     other = left.toDF("key", "other", "m", "other_room", "other_before", "other_label")
     enough = f"{100 + similarity} * least(room, other_room) >= {similarity} * (n + m)"
     first = f"doc < other and label != other_label and {enough} and not arrays_overlap(before, other_before)"
     across = left.join(other, "key").where(first).select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct()
-    more = _linked(kept(across.join(tested, ["a", "b"], "left_anti")), documents, similarity)
+    more = _linked(kept(across.join(tested, ["a", "b"], "left_anti")), documents, summaries, similarity)
     every = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     found = connected(every)
     return sizes.join(measured_small_side(found), F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

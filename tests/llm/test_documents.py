@@ -110,6 +110,21 @@ def test_near_duplicates(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_meet_in_few_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    origin = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    documents = []
+    for i in range(150):  # texts made up for the test, each with one word of its own
+        copy = list(origin)
+        copy[rng.randrange(300)] = f"own{i}"
+        documents.append((i, " ".join(copy)))
+    pairs, linked = [], shingle_join._linked
+    monkeypatch.setattr(shingle_join, "_linked", lambda found, *more: pairs.append(found.count()) or linked(found, *more))
+    got = shingle_join.near_duplicates(spark.createDataFrame(documents, SCHEMA)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(pairs) < len(documents)
+
+
 def test_language_model(spark):
     documents = passages(3) + ODD
     training = F.col("doc_id") % 3 != 0
