@@ -2,8 +2,8 @@
 
 Two documents link when their shingle sets have a Jaccard similarity of at
 least `similarity`. Linked sets must share elements near the start of one
-common order, so only prefixes are indexed. Frequent shingles come last in that
-order, the most frequent at the very end. Small sets enumerate the pairs of their prefix elements, large sets look
+common order, so only prefixes are indexed. That order goes by how often all documents
+hold a shingle, the rarest first. Small sets enumerate the pairs of their prefix elements, large sets look
 up single elements in inverted lists; the boundary is where enumeration would
 cost more than the longer lists.
 
@@ -24,8 +24,8 @@ nothing.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -41,8 +41,8 @@ from ridegrid.operators.joins import measured_small_side
 SHINGLE, SIMILARITY = 5, 75
 #: How many times longer an inverted list of single elements may be than one of element pairs.
 LIST_COST = 4
-#: Documents whose shingles tell which ones are frequent, and how many frequent ones are kept. They only set the order.
-SAMPLED_DOCUMENTS, FREQUENT = 20_000, 50_000
+#: Most counters for the shingles of all documents (shingles share them by hash), and how many go in one row.
+COUNTERS, COUNTERS_PER_ROW = 1 << 22, 1 << 16
 #: How many preceding keys tell whether two sets have met already. It only affects speed.
 PRECEDING = 4
 
@@ -72,21 +72,6 @@ def enumerates(n: int, similarity: int = SIMILARITY) -> bool:
     return prefix + 1 <= 2 * LIST_COST
 
 
-@dataclass
-class Frequent:
-    """Hashes of frequent shingles in ascending order, with ranks that grow with their counts."""
-
-    hashes: np.ndarray
-    ranks: np.ndarray
-
-    def last(self, elements: np.ndarray) -> np.ndarray:
-        """The elements with frequent ones moved to the end, rarer ones first."""
-        if not len(self.hashes):
-            return elements
-        at = np.minimum(np.searchsorted(self.hashes, elements), len(self.hashes) - 1)
-        return elements[np.argsort(np.where(self.hashes[at] == elements, self.ranks[at], 0), kind="stable")]
-
-
 @lru_cache(maxsize=1 << 16)
 def rooms(n: int, similarity: int = SIMILARITY) -> list[np.ndarray]:
     """For each kind of keys of a set of n: the most elements it can share with another set if no earlier key is shared."""
@@ -100,13 +85,14 @@ def rooms(n: int, similarity: int = SIMILARITY) -> list[np.ndarray]:
     return kinds
 
 
-def signature(elements: np.ndarray, frequent: Frequent, similarity: int = SIMILARITY) -> np.ndarray:
+def signature(elements: np.ndarray, times: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """Keys that a set shares with every set it links to, unless the two are equal.
 
     They are of the kinds that rooms() lists, one after the other. Keys of one kind have the same order in all sets.
+    times has the counters of all shingles; their number is a power of two.
     """
     n = len(elements)
-    elements = frequent.last(elements)
+    elements = elements[np.argsort(times[elements & np.uint64(len(times) - 1)], kind="stable")]
     prefix = n - required(n, similarity) + 1
     keys = [np.zeros(0, np.uint64)]
     if enumerates(-(-n * similarity // 100), similarity) and n > 2:
@@ -119,25 +105,46 @@ def signature(elements: np.ndarray, frequent: Frequent, similarity: int = SIMILA
 
 
 def _summaries(documents: DataFrame) -> DataFrame:
-    """doc_id, the size of its set, a hash of the set and its lowest quarter.
+    """doc_id, the size of its set, a hash of the set and its lowest quarter; and rows with a part of each task's counters.
 
     The quarter holds the upper halves of the hashes. That can only raise the
     number of elements that two sets seem to share.
     """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(COUNTERS, max(COUNTERS_PER_ROW, 1 << (size >> 6).bit_length()))
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(counters, np.uint32)
         for batch in batches:
             for row, sets, bounds in shingle_sets(batch.column(1)):
+                np.add.at(times, (sets & np.uint64(counters - 1)).astype(np.int64), np.uint32(1))
                 n, ident, top = np.diff(bounds), sequence_hashes(sets, bounds[:-1], bounds[1:]), (sets >> np.uint64(32)).astype(np.uint32)
                 lowest = [top[a : a + size // 4 + 1].tobytes() if size else b"" for a, size in zip(bounds[:-1].tolist(), n.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), pa.array(n), pa.array(ident.view(np.int64)), pa.array(lowest, pa.binary())], names=["doc_id", "n_shingles", "ident", "lowest"])
+                columns = batch.column(0).slice(row, len(n)), pa.array(n), pa.array(ident.view(np.int64)), pa.array(lowest, pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())], names=names)
+        if times.any():
+            parts = [zlib.compress(part.tobytes(), 1) for part in times.reshape(-1, COUNTERS_PER_ROW)]
+            nothing = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=names)
+
+    names = ["doc_id", "n_shingles", "ident", "lowest", "part", "times"]
+    return documents.mapInArrow(summaries, "doc_id long, n_shingles long, ident long, lowest binary, part int, times binary")
+
+
+def _times(summaries: DataFrame) -> np.ndarray:
+    """The counters of the shingles of all documents."""
 
-    return documents.mapInArrow(summaries, "doc_id long, n_shingles long, ident long, lowest binary")
+    def total(rows: pa.Table) -> pa.Table:
+        times = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint32) for x in rows["times"])
+        return pa.table({"part": rows["part"][:1], "times": pa.array([times.tobytes()], pa.binary())})
 
+    parts = summaries.where("part is not null").select("part", "times").groupBy("part").applyInArrow(total, "part int, times binary").toArrow().sort_by("part")
+    return np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_py(), np.uint32) for x in parts["times"])])
 
-def _signatures(documents: DataFrame, frequent: Frequent, similarity: int) -> DataFrame:
+
+def _signatures(documents: DataFrame, times: np.ndarray, similarity: int) -> DataFrame:
     """doc, the size n of its set and its keys."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    shared = documents.sparkSession.sparkContext.broadcast(times)
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,22 +181,6 @@ def _places(signatures: DataFrame, similarity: int) -> DataFrame:
     return signatures.mapInArrow(places, "key long, doc long, n long, room long, label long, before array<long>")
 
 
-def _frequent(documents: DataFrame) -> Frequent:
-    """The most frequent shingles of a sample; the sample only affects speed."""
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, sets, _ in shingle_sets(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(sets.view(np.int64))], names=["shingle"])
-
-    share = max(1, documents.count() // SAMPLED_DOCUMENTS)
-    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    counts = sample.select("text").mapInArrow(hashes, "shingle long").groupBy("shingle").count().where("count > 8")
-    found = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow()["shingle"].combine_chunks().to_numpy(zero_copy_only=False).view(np.uint64)
-    order = np.argsort(found)
-    return Frequent(found[order], len(found) - order)
-
-
 def _members(pairs: DataFrame) -> DataFrame:
     """doc_id of every document in the pairs (a, b)."""
     return measured_small_side(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
@@ -238,10 +229,11 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every document."""
     documents = documents.select("doc_id", "text")
     summaries = kept(_summaries(documents))
+    times, summaries = _times(summaries), summaries.where("part is null")
     sizes = summaries.select("doc_id", "n_shingles", "ident")
     same = sizes.where("n_shingles > 0").groupBy("ident", "n_shingles").agg(F.min("doc_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
     copies = kept(sizes.join(measured_small_side(same), ["ident", "n_shingles"]).where("doc_id > first").select("doc_id", "first"))
-    signatures = kept(_signatures(documents, _frequent(documents), similarity).join(measured_small_side(copies.select(F.col("doc_id").alias("doc"))), "doc", "left_anti"))
+    signatures = kept(_signatures(documents, times, similarity).join(measured_small_side(copies.select(F.col("doc_id").alias("doc"))), "doc", "left_anti"))
     rows = signatures.select(F.explode("keys").alias("key"), "doc").repartition("key")
     ends = rows.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").drop("high")
     lists = kept(rows.join(ends, "key"))

@@ -125,6 +125,17 @@ def test_near_copies_meet_in_few_pairs(spark, monkeypatch):
     assert sum(pairs) < len(documents)
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    documents = [(i, f"a b c d e {i} {i} {i} {i} {i}") for i in range(300)]
+    times = shingle_join._times(shingle_join._summaries(spark.createDataFrame(documents, SCHEMA)))
+    import pyarrow as pa
+
+    sets = [found for _, found, _ in shingle_join.shingle_sets(pa.array([text for _, text in documents]))]
+    shared = next(shingle_join.shingle_sets(pa.array(["a b c d e"])))[1]
+    assert times.sum() == sum(map(len, sets))
+    assert times[int(shared[0]) % len(times)] >= 300
+
+
 def test_language_model(spark):
     documents = passages(3) + ODD
     training = F.col("doc_id") % 3 != 0
