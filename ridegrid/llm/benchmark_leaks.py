@@ -1,8 +1,8 @@
 """Find benchmark passages in a corpus, paraphrases included, by latent semantic retrieval.
 
 Passages become TF-IDF vectors over hashed words. A randomised singular value
-decomposition (single-pass Nystrom form) of a bounded sample of passages gives
-a latent space; document frequencies come from the whole corpus. Windows about
+decomposition (single-pass Nystrom form) of all passages of the corpus gives a
+latent space. Windows about
 as long as a benchmark item slide over every whole text. Those whose latent
 cosine with an item is high, and all places where most of an item's telling words
 (its answer) meet, are checked word by word: by the longest common subsequence,
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.hashing import mixed, word_runs
+from ridegrid.llm.hashing import Words, word_runs
 from ridegrid.llm.lineage import kept
 
 FEATURES = 1 << 14
 DIMENSIONS, OVERSAMPLED = 32, 16
 PASSAGE_WORDS = 64
-#: Most passages that the latent space is fitted to (its size is close to this on any large corpus).
-BASIS_PASSAGES = 100_000
+#: Text that one task adds to the latent space, as each returns a matrix of fixed size; and features in one row of it.
+FITTED_BYTES, FEATURES_PER_ROW = 32 << 20, 1 << 10
 #: Items that are fetched and searched for at a time.
 ITEMS_PER_SEARCH = 20_000
 
@@ -53,63 +53,72 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(FEATURES)).astype(np.int64)
 
 
+def _passages(run: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The feature of each word, the passage it is in, and the first word of each passage."""
+    owner = np.repeat(np.arange(len(run.first) - 1), np.diff(run.first))
+    starts = np.flatnonzero((np.arange(len(owner)) - run.first[owner]) % PASSAGE_WORDS == 0)
+    return _features(run.hashes()), np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owner))), starts
+
+
 def fit_space(documents: DataFrame, text: str = "text") -> LatentSpace:
-    """Document frequencies over all passages and a latent space of a bounded sample of them."""
-    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    share = min(1.0, BASIS_PASSAGES * PASSAGE_WORDS * 6 / max(size, 1))
+    """Document frequencies and a latent space, both of all passages."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, passages = np.zeros(FEATURES, np.int64), 0
-        make = lambda feature, n, sample: pa.RecordBatch.from_arrays([pa.array(feature, pa.int32()), pa.array(n, pa.int64()), pa.array(sample, pa.binary())], names=["feature", "n", "sample"])
         for batch in batches:
-            sample = []
             for run in word_runs(batch.column(0), punctuation=False):
-                hashes = run.hashes()
-                if not len(hashes):
-                    continue
-                owner = np.repeat(np.arange(len(run.first) - 1), np.diff(run.first))
-                turn = np.arange(len(hashes)) - run.first[owner]
-                starts = np.flatnonzero(turn % PASSAGE_WORDS == 0)
-                passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
-                feature = _features(hashes)
+                feature, passage, starts = _passages(run)
                 in_passage = passage * FEATURES + feature
                 in_passage = np.sort(in_passage.astype(np.uint32) if len(starts) * FEATURES < 1 << 32 else in_passage)
-                once = np.concatenate([[True], in_passage[1:] != in_passage[:-1]])
+                once = np.flatnonzero(np.diff(in_passage.astype(np.int64), prepend=-1))
                 found += np.bincount(in_passage[once] % FEATURES, minlength=FEATURES)
                 passages += len(starts)
-                lot = mixed(np.add.reduceat(hashes, starts)) / np.float64(2**64)
-                ends = np.append(starts[1:], len(hashes))
-                sample += [feature[starts[i] : ends[i]].astype(np.int32).tobytes() for i in np.flatnonzero(lot < share)]
-            if sample:
-                yield make([None] * len(sample), [None] * len(sample), sample)
-        yield make(np.arange(-1, FEATURES), np.append(passages, found), [None] * (FEATURES + 1))
-
-    rows = kept(documents.select(text).mapInArrow(gather, "feature int, n long, sample binary"))
-    counts = rows.where("feature is not null").groupBy("feature").agg(F.sum("n").alias("n")).collect()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, FEATURES), pa.int32()), pa.array(np.append(passages, found))], names=["feature", "n"])
+
+    documents = documents.select(text)
     by_feature = np.zeros(FEATURES + 1)
-    for r in counts:
+    for r in documents.mapInArrow(frequencies, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
         by_feature[r.feature + 1] = r.n
     idf = np.log((by_feature[0] + 1) / (by_feature[1:] + 1))
+    product, start = _fitted(documents, idf)
+    return LatentSpace(idf, (idf[:, None] * _whitened_basis(start, product)).astype(np.float32))
+
+
+def _fitted(documents: DataFrame, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A'A times a random orthonormal start, and that start; A has the weighted features of every passage of the texts."""
     start = np.linalg.qr(np.random.default_rng(17).standard_normal((FEATURES, DIMENSIONS + OVERSAMPLED)))[0]
+    weighted = (idf[:, None] * start).astype(np.float32)
+    shared = documents.sparkSession.sparkContext.broadcast(weighted)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The part of A'A times the random start that comes from this task's passages."""
-        product = np.zeros(start.shape)
+        """The part of the product that comes from this task's passages, without the last factor idf."""
+        product, weighted = np.zeros(start_shape), shared.value
         for batch in batches:
-            features = [np.frombuffer(x.as_py(), np.int32) for x in batch.column(0)]
-            feature = np.concatenate(features).astype(np.int64)
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in features])])
-            weight = idf[feature]
-            norm = np.sqrt(np.maximum(np.add.reduceat(weight * weight, bounds[:-1]), 1e-12))
-            weight = weight / np.repeat(norm, np.diff(bounds))
-            for c in range(start.shape[1]):
-                projected = np.add.reduceat(weight * start[feature, c], bounds[:-1])
-                product[:, c] += np.bincount(feature, weight * np.repeat(projected, np.diff(bounds)), FEATURES)
-        yield pa.RecordBatch.from_arrays([pa.array([product.astype(np.float32).tobytes()], pa.binary())], names=["product"])
-
-    sampled = rows.where("sample is not null").select("sample").repartition(8)
-    product = sum(np.frombuffer(r.product, np.float32).reshape(start.shape).astype(float) for r in sampled.mapInArrow(multiply, "product binary").collect())
-    return LatentSpace(idf, (idf[:, None] * _whitened_basis(start, product)).astype(np.float32))
+            for run in word_runs(batch.column(0), punctuation=False):
+                feature, passage, starts = _passages(run)
+                if not len(feature):
+                    continue
+                squares = np.maximum(np.add.reduceat(idf[feature] ** 2, starts), 1e-12).astype(np.float32)
+                projected = np.add.reduceat(weighted[feature], starts) / squares[:, None]
+                order = np.argsort(feature.astype(np.uint16), kind="stable")
+                feature = feature[order]
+                first = np.flatnonzero(np.diff(feature, prepend=-1))
+                product[feature[first]] += np.add.reduceat(projected[passage[order]], first)
+        parts = [part.tobytes() for part in product.astype(np.float32).reshape(-1, FEATURES_PER_ROW * start_shape[1])]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["part", "product"])
+
+    def total(rows: pa.Table) -> pa.Table:
+        parts = sorted(rows["product"].to_pylist())  # the same order, and so the same sum, in every run
+        summed = sum(np.frombuffer(x, np.float32).astype(float) for x in parts)
+        return pa.table({"part": rows["part"][:1], "product": pa.array([summed.tobytes()], pa.binary())})
+
+    start_shape = start.shape
+    size = documents.agg(F.sum(F.octet_length(documents.columns[0]))).first()[0] or 0
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, -(-size // FITTED_BYTES))
+    rows = documents.coalesce(tasks).mapInArrow(multiply, "part int, product binary").groupBy("part").applyInArrow(total, "part int, product binary")
+    parts = [np.frombuffer(r.product) for r in sorted(rows.collect())]
+    shared.destroy()
+    return idf[:, None] * (np.concatenate(parts).reshape(start.shape) if parts else np.zeros(start.shape)), start
 
 
 def _whitened_basis(start: np.ndarray, product: np.ndarray) -> np.ndarray:

@@ -246,6 +246,22 @@ def test_benchmark_leaks(spark):
     assert found <= {(base + k, k) for k in range(10) for base in (100, 200)} and len(found) >= 18
 
 
+def test_latent_space_is_fitted_to_all_passages(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    texts = [" ".join(f"w{i * k % 97}" for k in range(1, 150)) for i in range(1, 40)]
+    idf = np.random.default_rng(4).random(benchmark_leaks.FEATURES) + 0.5
+    passages = []
+    for text in texts:
+        hashes = next(benchmark_leaks.word_runs(pa.array([text]), punctuation=False)).hashes()
+        for at in range(0, len(hashes), benchmark_leaks.PASSAGE_WORDS):
+            feature = benchmark_leaks._features(hashes[at : at + benchmark_leaks.PASSAGE_WORDS])
+            passages.append(np.bincount(feature, idf[feature], benchmark_leaks.FEATURES) / np.linalg.norm(idf[feature]))
+    product, start = benchmark_leaks._fitted(spark.createDataFrame([(text,) for text in texts], "text string"), idf)
+    assert np.allclose(product, np.array(passages).T @ (np.array(passages) @ start), atol=1e-5)
+
+
 def test_copies_are_found_whatever_their_cosine():
     import numpy as np
     import pyarrow as pa
