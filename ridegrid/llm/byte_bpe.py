@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: With more pieces than this, a task forgets those of earlier batches.
 KEPT_PIECES = 500_000
+#: Texts whose pieces are held in memory together.
+TEXTS_AT_ONCE = 2_000
 
 Ranks = dict[bytes, int]
 
@@ -236,7 +238,8 @@ def encode(df: DataFrame, ranks: Ranks, text: str = "text", ids: str = "token_id
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared)
         for texts in batches:
-            found = [np.asarray(x, np.int32) for x in codec.encode(texts.fill_null("").to_pylist())]
+            parts = (texts.slice(low, TEXTS_AT_ONCE).fill_null("").to_pylist() for low in range(0, len(texts), TEXTS_AT_ONCE))
+            found = [np.asarray(x, np.int32) for part in parts for x in codec.encode(part)]
             bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
