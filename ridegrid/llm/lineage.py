@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ridegrid.storage import checkpoint_dir
+from ridegrid.storage import checkpointed
 
 
 def kept(df: DataFrame) -> DataFrame:
     """Compute df now and keep its rows in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return checkpointed(df)

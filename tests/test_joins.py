@@ -1,10 +1,15 @@
-"""Small join sides are broadcast only when their measured size is under the bound."""
+"""Small join sides are broadcast only when their measured size is under the bound; kept tables take no more disk than their rows."""
 
 from __future__ import annotations
 
+import glob
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.operators.joins import measured_small_side
+from ridegrid.storage import SHUFFLE_CLEANUP_CONF, checkpointed, stored
 
 
 def plan_of(df) -> str:
@@ -28,3 +33,17 @@ def test_small_side_is_broadcast_only_under_the_bound(spark):
         assert small.exceptAll(over).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("keep", [checkpointed, stored])
+def test_kept_tables_leave_no_shuffle_files(spark, keep):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {path for folder in disk.localDirsString() for path in glob.glob(f"{folder}/*/shuffle_*")}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    kept = keep(spark.range(1000).repartition(4, "id"))
+    deadline = time.time() + 30  # Spark removes them in the background
+    while files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
+    assert kept.count() == 1000
