@@ -26,6 +26,8 @@ WINDOW, STRIDE = 32, 24
 WORD_BUCKETS, TRIGRAM_BUCKETS = 1 << 14, 1 << 13
 WIDTH, HIDDEN = 8, 8
 
+#: Texts whose words and trigrams are counted at a time.
+TEXTS_AT_ONCE = 250
 #: Most labelled texts of each class that the network learns from.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000
 
@@ -43,12 +45,12 @@ def word_features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     sizes = ends - starts
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     at = np.arange(int(bounds[-1])) + np.repeat(starts - bounds[:-1], sizes)
-    data = words.data.astype(np.uint64)
+    byte = lambda at: words.data[at].astype(np.uint64)
     first, last = np.zeros(len(at), bool), np.zeros(len(at), bool)
     first[bounds[:-1]], last[bounds[1:] - 1] = True, True
-    before = np.where(first, np.uint64(32), data[np.maximum(at - 1, 0)])
-    after = np.where(last, np.uint64(32), data[np.minimum(at + 1, len(data) - 1)])
-    trigram = mixed((before << np.uint64(16) | data[at] << np.uint64(8) | after) + np.uint64(1)) % np.uint64(TRIGRAM_BUCKETS - 1)
+    before = np.where(first, np.uint64(32), byte(np.maximum(at - 1, 0)))
+    after = np.where(last, np.uint64(32), byte(np.minimum(at + 1, len(words.data) - 1)))
+    trigram = mixed((before << np.uint64(16) | byte(at) << np.uint64(8) | after) + np.uint64(1)) % np.uint64(TRIGRAM_BUCKETS - 1)
     word = hashes[where] % np.uint64(WORD_BUCKETS - 1)
     return number + 1, word.astype(np.int64) + 1, trigram.astype(np.int64) + 1, bounds
 
@@ -151,20 +153,28 @@ def _telling_windows(tokens, owner, toxic, word, trigram, bounds) -> np.ndarray:
     It only picks the windows that the first rounds of training see.
     """
     texts = len(toxic)
-    numbers = tokens.ravel()
-    pairs = np.unique(np.repeat(owner, WINDOW)[numbers > 0] * (len(word) + 1) + numbers[numbers > 0])
-    text, number = pairs // (len(word) + 1), pairs % (len(word) + 1) - 1
+    word_counts, trigram_counts = np.full((2, WORD_BUCKETS), 0.5), np.full((2, TRIGRAM_BUCKETS), 0.5)
 
-    def odds(text: np.ndarray, bucket: np.ndarray, size: int) -> np.ndarray:
+    def count(counts: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> None:
+        size = counts.shape[1]
         once = np.unique(text * size + bucket)
         text, bucket = once // size, once % size
-        counts = [np.bincount(bucket[toxic[text] == k], minlength=size) + 0.5 for k in (0, 1)]
+        for k in (0, 1):
+            counts[k] += np.bincount(bucket[toxic[text] == k], minlength=size)
+
+    def odds(counts: np.ndarray) -> np.ndarray:
         return np.log(counts[1] / (toxic.sum() + 1)) - np.log(counts[0] / (texts - toxic.sum() + 1))
 
-    sizes = np.diff(bounds)[number]
-    flat = np.arange(int(sizes.sum())) + np.repeat(bounds[number] - np.cumsum(sizes) + sizes, sizes)
-    by_trigram = odds(np.repeat(text, sizes), trigram[flat], TRIGRAM_BUCKETS)
-    by_word = odds(text, word[number], WORD_BUCKETS)
+    for low in range(0, texts, TEXTS_AT_ONCE):
+        own = slice(*np.searchsorted(owner, (low, low + TEXTS_AT_ONCE)))
+        numbers = tokens[own].ravel()
+        pairs = np.unique(np.repeat(owner[own], WINDOW)[numbers > 0] * (len(word) + 1) + numbers[numbers > 0])
+        text, number = pairs // (len(word) + 1), pairs % (len(word) + 1) - 1
+        sizes = np.diff(bounds)[number]
+        flat = np.arange(int(sizes.sum())) + np.repeat(bounds[number] - np.cumsum(sizes) + sizes, sizes)
+        count(trigram_counts, np.repeat(text, sizes), trigram[flat])
+        count(word_counts, text, word[number])
+    by_word, by_trigram = odds(word_counts), odds(trigram_counts)
     value = np.concatenate([[0], by_word[word] + np.maximum.reduceat(by_trigram[trigram], bounds[:-1])])
     best = np.sort(value[tokens], axis=1)[:, -2:].sum(1)
     order = np.lexsort((best, owner))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,17 @@ def test_toxicity_on_held_out_texts():
 def test_few_vectors(spark, count):
     df = spark.createDataFrame([(50, [1.0, 2.0])][:count], "vec_id long, embedding array<double>")
     assert collision_search.nearest(df, df).count() == 0
+
+
+def test_telling_windows_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(5)
+    words, texts, each = 20_000, 2_000, 10
+    tokens = rng.integers(1, words + 1, (texts * each, toxicity.WINDOW))
+    bounds = np.arange(words + 1) * 6
+    arguments = np.repeat(np.arange(texts), each), rng.integers(0, 2, texts), rng.integers(1, toxicity.WORD_BUCKETS, words), rng.integers(1, toxicity.TRIGRAM_BUCKETS, words * 6), bounds
+    tracemalloc.start()
+    chosen = toxicity._telling_windows(tokens, *arguments)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (chosen // each == np.arange(texts)).all()
+    assert peak < 10 * tokens.nbytes
