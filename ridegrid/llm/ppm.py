@@ -75,11 +75,23 @@ def byte_events(run: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return events, tokens, owner
 
 
+def _sum_sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[new], np.add.reduceat(values, new) if len(new) else values
+
+
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
-    keys = keys[order]
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return keys[new], np.add.reduceat(values[order], new) if len(new) else values
+    return _sum_sorted(keys[order], values[order])
+
+
+def _added(held: tuple[np.ndarray, np.ndarray], more: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and their values with others added, which takes less memory than sorting all again."""
+    keys, values = held
+    at = np.searchsorted(keys, more[0])
+    known = keys[np.minimum(at, len(keys) - 1)] == more[0]
+    values[at[known]] += more[1][known]
+    return np.insert(keys, at[~known], more[0][~known]), np.insert(values, at[~known], more[1][~known])
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -102,7 +114,7 @@ def _together(column: pa.ChunkedArray, kind: type, steps: bool = False) -> np.nd
 
 def _dealt(number: np.ndarray, events: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
     """Sorted events and their values, packed for each number."""
-    order = np.argsort(number, kind="stable")
+    order = np.argsort(number.astype(np.min_scalar_type(number.max(initial=0))), kind="stable")
     number, events, values = number[order], events[order], values[order]
     bounds = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1], [True]])) if len(number) else []
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
@@ -128,23 +140,23 @@ def gather_events(df: DataFrame, parts: int) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh: dict[int, list[np.ndarray]] = {}
-        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         size = 0
 
         def settle() -> int:
             """Sum equal events of each block; returns how many are left."""
-            for block, found in fresh.items():
-                marked, times = np.unique(np.concatenate(found), return_counts=True)
-                held.setdefault(block, []).append((marked >> 1, times * (marked & 1)))
-            fresh.clear()
-            for block, found in held.items():
-                held[block] = [_sum_by(*(np.concatenate(x) for x in zip(*found, strict=True)))]
-            return sum(len(found[0][0]) for found in held.values())
+            for block in list(fresh):
+                marked, times = np.unique(np.concatenate(fresh.pop(block)), return_counts=True)
+                found = _sum_sorted(marked >> 1, times * (marked & 1))
+                held[block] = _added(held[block], found) if block in held else found
+            return sum(len(events) for events, _ in held.values())
 
         def leave() -> Iterator[pa.RecordBatch]:
-            for block, [(events, counts)] in held.items():
-                yield from _rows([(part, block, e, n) for part, e, n in _dealt(_part(events, parts), events, counts)], names).to_batches()
-            held.clear()
+            for block in list(held):
+                events, counts = held.pop(block)
+                for low in range(0, len(events), GATHERED):
+                    some = events[low : low + GATHERED]
+                    yield from _rows([(part, block, e, n) for part, e, n in _dealt(_part(some, parts), some, counts[low : low + GATHERED])], names).to_batches()
 
         for batch in batches:
             blocks, learn = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)

@@ -6,8 +6,10 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +205,18 @@ def test_language_model_scores(spark):
         assert r.score == pytest.approx(matched_score(training, texts[r.doc_id]), rel=1e-5)
 
 
+def test_added_counts_take_little_memory():
+    held = np.arange(0, 4_000_000, 4), np.ones(1_000_000, np.int64)
+    more = np.arange(0, 4_000_000, 400) + np.arange(10_000) % 2, np.full(10_000, 5)
+    expected = Counter(dict(zip(*(x.tolist() for x in held), strict=True))) + Counter(dict(zip(*(x.tolist() for x in more), strict=True)))
+    tracemalloc.start()
+    keys, values = ppm._added(held, more)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(zip(keys.tolist(), values.tolist(), strict=True)) == sorted(expected.items())
+    assert peak < 1.5 * (keys.nbytes + values.nbytes)
+
+
 def test_rare_words_count_in_a_large_corpus(spark):
     common, times, rare = "ab cd " * 5000, 600, "quartz vexing"
     documents = spark.range(times).select(F.col("id").alias("doc_id"), F.lit(common).alias("text")).union(spark.createDataFrame([(1000, rare), (1001, "quartz")], SCHEMA))
