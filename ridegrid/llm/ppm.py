@@ -325,7 +325,7 @@ def score_events(df: DataFrame, parts: int) -> DataFrame:
 
 def scores_by_block(df: DataFrame) -> DataFrame:
     """For each block, the events that occur in it and their scores."""
-    parts = (df.agg(F.max("block")).first()[0] or 0) + 1
+    parts = 2 * (df.agg(F.max("block")).first()[0] or 0) + 2  # a part's events come from all texts, so it holds more than a block's
 
     def answer(wanted: pa.Table, known: pa.Table) -> pa.Table:
         events, scores = _together(known["events"], np.int64, steps=True), _together(known["scores"], np.float32)

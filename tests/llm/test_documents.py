@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridegrid.llm import benchmark_leaks, near_lines, ppm, repeated_passages, shingle_join
+from ridegrid.llm import benchmark_leaks, blocks, near_lines, ppm, repeated_passages, shingle_join
 
 SCHEMA = "doc_id long, text string"
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "x " * 120), (904, "x " * 300)]
@@ -217,6 +217,18 @@ def test_added_counts_take_little_memory():
     assert peak < 1.5 * (keys.nbytes + values.nbytes)
 
 
+@pytest.mark.parametrize("step", [1, 1000])
+def test_blocks_are_even(spark, step):
+    rows = spark.range(0, 12_000 * step, step).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    sizes = [r["count"] for r in rows.groupBy(blocks.block_of(rows).alias("block")).count().collect()]
+    assert len(sizes) >= 12 and max(sizes) <= 12_000 / 12
+
+
+def test_every_key_has_a_block(spark):
+    rows = spark.createDataFrame([(None, "a"), (-3, "b"), (-3, None), (4, "c")], SCHEMA)
+    assert {r.block >= 0 for r in rows.select(blocks.block_of(rows).alias("block")).collect()} == {True}
+
+
 def test_rare_words_count_in_a_large_corpus(spark):
     common, times, rare = "ab cd " * 5000, 600, "quartz vexing"
     documents = spark.range(times).select(F.col("id").alias("doc_id"), F.lit(common).alias("text")).union(spark.createDataFrame([(1000, rare), (1001, "quartz")], SCHEMA))
