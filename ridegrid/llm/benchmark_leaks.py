@@ -60,6 +60,14 @@ def _passages(run: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _features(run.hashes()), np.repeat(np.arange(len(starts)), np.diff(starts, append=len(owner))), starts
 
 
+def _sums(rows: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each row's values at the given places, summed from one bound in first to the next.
+
+    One row is gathered at a time: it stays in the processor's cache and takes little memory.
+    """
+    return np.stack([np.add.reduceat(row[at], first) for row in rows])
+
+
 def fit_space(documents: DataFrame, text: str = "text") -> LatentSpace:
     """Document frequencies and a latent space, both of all passages."""
 
@@ -88,7 +96,7 @@ def _fitted(documents: DataFrame, idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """A'A times a random orthonormal start, and that start; A has the weighted features of every passage of the texts."""
     start = np.linalg.qr(np.random.default_rng(17).standard_normal((FEATURES, DIMENSIONS + OVERSAMPLED)))[0]
     weighted = (idf[:, None] * start).astype(np.float32)
-    shared = documents.sparkSession.sparkContext.broadcast(weighted)
+    shared = documents.sparkSession.sparkContext.broadcast(np.ascontiguousarray(weighted.T))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The part of the product that comes from this task's passages, without the last factor idf."""
@@ -99,11 +107,11 @@ def _fitted(documents: DataFrame, idf: np.ndarray) -> tuple[np.ndarray, np.ndarr
                 if not len(feature):
                     continue
                 squares = np.maximum(np.add.reduceat(idf[feature] ** 2, starts), 1e-12).astype(np.float32)
-                projected = np.add.reduceat(weighted[feature], starts) / squares[:, None]
+                projected = _sums(weighted, feature, starts) / squares
                 order = np.argsort(feature.astype(np.uint16), kind="stable")
                 feature = feature[order]
                 first = np.flatnonzero(np.diff(feature, prepend=-1))
-                product[feature[first]] += np.add.reduceat(projected[passage[order]], first)
+                product[feature[first]] += _sums(projected, passage[order], first).T
         parts = [part.tobytes() for part in product.astype(np.float32).reshape(-1, FEATURES_PER_ROW * start_shape[1])]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], names=["part", "product"])
 
@@ -198,12 +206,14 @@ def told_passages(items: Items, telling_at: np.ndarray, first: np.ndarray) -> tu
 
 def search_texts(column: pa.Array, items: Items, space: LatentSpace) -> Iterator[tuple[int, int, float, float, float]]:
     """(row, item, cosine, share of the item's words in order, share of its telling words) for every leak."""
+    dimensions = np.ascontiguousarray(space.words.T)
     for run in word_runs(column, punctuation=False):
         hashes = run.hashes()
         if not len(hashes):
             continue
-        total = np.zeros((len(hashes) + 1, DIMENSIONS), np.float32)
-        np.cumsum(space.words[_features(hashes)], axis=0, out=total[1:])
+        total, feature = np.zeros((DIMENSIONS, len(hashes) + 1), np.float32), _features(hashes)
+        for weights, summed in zip(dimensions, total, strict=True):
+            np.cumsum(weights[feature], out=summed[1:])
         sizes, all_sizes = np.diff(run.first), np.array(items.sizes)
         telling_at = telling_places(items, hashes)
         best: dict[tuple[int, int], tuple] = {}
@@ -220,7 +230,7 @@ def search_texts(column: pa.Array, items: Items, space: LatentSpace) -> Iterator
                     best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (overlap, telling, cosine))
 
         item, text, first, last = told_passages(items, telling_at, run.first)
-        vectors = total[last] - total[first]
+        vectors = (total[:, last] - total[:, first]).T
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         read(item, text, first, last, (vectors * items.vectors[item]).sum(1))
         for width, group in items.by_width.items():
@@ -229,7 +239,7 @@ def search_texts(column: pa.Array, items: Items, space: LatentSpace) -> Iterator
             owner = np.repeat(np.arange(len(sizes)), counts)
             start = run.first[owner] + (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * stride
             end = np.minimum(start + width, run.first[owner + 1])
-            vectors = total[end] - total[start]
+            vectors = (total[:, end] - total[:, start]).T
             vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
             for low in range(0, len(group), 512):
                 cosine = vectors @ items.vectors[group[low : low + 512]].T

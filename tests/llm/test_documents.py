@@ -10,6 +10,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,6 +289,21 @@ def test_latent_space_is_fitted_to_all_passages(spark):
     assert np.allclose(product, np.array(passages).T @ (np.array(passages) @ start), atol=1e-5)
 
 
+def test_leaks_are_sought_in_little_memory():
+    rng = np.random.default_rng(2)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 50_000, 500))) for _ in range(300)])
+    space = benchmark_leaks.LatentSpace(np.ones(benchmark_leaks.FEATURES), rng.standard_normal((benchmark_leaks.FEATURES, benchmark_leaks.DIMENSIONS)).astype(np.float32))
+    items = benchmark_leaks.Items([1], texts[:1], space)
+    tracemalloc.start()
+    try:
+        found = list(benchmark_leaks.search_texts(texts, items, space))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [x[:2] for x in found] == [(0, 0)]
+    assert peak < 2 * 500 * 300 * benchmark_leaks.DIMENSIONS * 4  # the running sums of all words are not held twice
+
+
 def test_copies_are_found_whatever_their_cosine():
     import numpy as np
     import pyarrow as pa
