@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm import benchmark_leaks, byte_bpe, jobs, near_lines, shingle_join, toxicity
 from ridegrid.operators.joins import measured_small_side
-from ridegrid.storage import fresh_dir
+from ridegrid.storage import fresh_dir, small_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +59,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = jobs.table(spark, folder, "documents")
     for _, stage in STAGES:
         path = fresh_dir(spark, "corpus")
-        stage(spark, docs, folder).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

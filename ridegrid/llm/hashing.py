@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes of text that are hashed together; a longer text gets a slice of its own.
 SLICE_BYTES = 1 << 20
+#: The same where each byte takes many temporary values.
+SMALL_SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -31,7 +33,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base and of its inverse modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = next((size for size in (SMALL_SLICE_BYTES + 1, SLICE_BYTES + 1) if size >= n), n)
         table = np.full((2, size), 1, np.uint64)
         table[0, 1:], table[1, 1:] = _BASE, _INVERSE
         np.multiply.accumulate(table, axis=1, out=table)
@@ -81,8 +83,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def word_runs(column: pa.Array, lower: bool = False, punctuation: bool = True) -> Iterator[Words]:
-    """Split a text column into words, in slices of whole texts of about SLICE_BYTES.
+def word_runs(column: pa.Array, lower: bool = False, punctuation: bool = True, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+    """Split a text column into words, in slices of whole texts of about slice_bytes.
 
     lower turns A-Z into a-z. Without punctuation the words are lower-case too,
     and ASCII punctuation separates them like white space.
@@ -92,7 +94,7 @@ def word_runs(column: pa.Array, lower: bool = False, punctuation: bool = True) -
     data, offsets = text_bytes(column)
     low = 0
     while low < len(offsets) - 1:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + slice_bytes, "right")) - 1)
         part = data[offsets[low] : offsets[high]]
         if lower or not punctuation:
             part = (_LOWER if punctuation else _PLAIN)[part]

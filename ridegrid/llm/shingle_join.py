@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.llm.hashing import mixed, sequence_hashes, word_runs
+from ridegrid.llm.hashing import SMALL_SLICE_BYTES, mixed, sequence_hashes, word_runs
 from ridegrid.llm.lineage import kept
 from ridegrid.operators.components import connected
 from ridegrid.operators.joins import measured_small_side
@@ -49,7 +49,7 @@ PRECEDING = 4
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, all shingle hashes sorted within each text, bounds of the texts) for runs of texts."""
-    for run in word_runs(column, lower=True):
+    for run in word_runs(column, lower=True, slice_bytes=SMALL_SLICE_BYTES):
         words = np.diff(run.first)
         counts = np.where(words > 0, np.maximum(words - size + 1, 1), 0)
         owner = np.repeat(np.arange(len(words)), counts)

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ridegrid.llm import benchmark_leaks, blocks, near_lines, ppm, repeated_passages, shingle_join
 
 SCHEMA = "doc_id long, text string"
@@ -334,6 +335,18 @@ def test_benchmark_is_fetched_in_parts(spark, monkeypatch):
     assert sum(x.num_rows for x in fetched) == 40 and max(x.num_rows for x in fetched) < 40
 
 
+def test_pipeline_hands_long_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "bytes"])
+
+    spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 2000).alias("text")).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, folder: docs.mapInArrow(sizes, "n long, bytes long"))])
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.n for r in got) == 3000
+    assert max(r.bytes for r in got) < 2 << 20
+
+
 @pytest.mark.parametrize("operator", [repeated_passages.drop_repeated_passages, near_lines.drop_repeated_lines, shingle_join.near_duplicates])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
