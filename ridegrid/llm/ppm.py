@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.blocks import block_of
-from ridegrid.llm.hashing import Words, mixed, word_groups, word_runs
+from ridegrid.llm.hashing import SMALL_SLICE_BYTES, Words, mixed, word_runs
 from ridegrid.llm.lineage import kept
+from ridegrid.storage import small_batches, stored
 
 ORDER = 6
 #: Weight of the words that the text itself has used so far.
@@ -37,8 +38,8 @@ _START = np.frombuffer(b"\n\n\n\n\n ", np.uint8)  # the context at a text's star
 
 #: Larger blocks share more of their events.
 BLOCK_BYTES = 24 << 20
-#: Events gathered in a task before equal ones are summed, and distinct ones before they leave it.
-GATHERED, HELD = 2_000_000, 4_000_000
+#: Events or words gathered in a task before equal ones are summed, and distinct ones before they leave it.
+GATHERED, HELD = 1_000_000, 2_000_000
 #: Groups of events by the last SHARED bytes of their context; shorter contexts are few enough for every group.
 GROUPS, SHARED = 128, 2
 
@@ -108,8 +109,21 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 def _together(column: pa.ChunkedArray, kind: type, steps: bool = False) -> np.ndarray:
     """All arrays of a packed column in a row; sorted ones are kept as steps."""
-    found = [unpacked(x.as_py(), kind) for x in column]
-    return np.concatenate([np.cumsum(x) if steps else x for x in found] or [np.zeros(0, kind)])
+    bounds = np.cumsum([0, *(int.from_bytes(x.as_buffer()[:8], "little") for x in column)])
+    out = np.empty(bounds[-1], kind)
+    for x, low, high in zip(column, bounds[:-1], bounds[1:], strict=True):  # one at a time, as all of them are large
+        out[low:high] = unpacked(x.as_py(), kind)
+        if steps:
+            np.cumsum(out[low:high], out=out[low:high])
+    return out
+
+
+def known_scores(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted events and their scores from packed columns."""
+    events, scores = _together(answers["events"], np.int64, steps=True), _together(answers["scores"], np.float32)
+    scores = scores[np.argsort(events)]
+    events.sort()
+    return events, scores
 
 
 def _dealt(number: np.ndarray, events: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
@@ -160,7 +174,7 @@ def gather_events(df: DataFrame, parts: int) -> DataFrame:
 
         for batch in batches:
             blocks, learn = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            for run in word_runs(batch.column(0), lower=True):
+            for run in word_runs(batch.column(0), lower=True, slice_bytes=SMALL_SLICE_BYTES):
                 events, tokens, _ = byte_events(run)
                 ends = tokens[run.first[1:] + np.arange(len(run.first) - 1)] + 1
                 lengths = np.diff(ends, prepend=0)
@@ -282,8 +296,8 @@ def with_own_words(scores: np.ndarray, hashes: np.ndarray, owner: np.ndarray) ->
     return np.where(own > 0, np.log10(rest * 10.0 ** np.maximum(scores, -300) + np.maximum(own, 1e-300)), scores + np.log10(rest))
 
 
-def score_events(df: DataFrame, parts: int) -> DataFrame:
-    """Log10 probability of every distinct event of the texts by the counts of all training rows, dealt into parts."""
+def score_events(gathered: DataFrame, parts: int) -> DataFrame:
+    """Log10 probability of every distinct gathered event by its counts in all blocks, dealt into parts."""
     to_groups = {"group": pa.int32(), "events": pa.binary(), "counts": pa.binary()}
 
     def total(table: pa.Table) -> pa.Table:
@@ -302,8 +316,7 @@ def score_events(df: DataFrame, parts: int) -> DataFrame:
         return pa.table([order, *(np.concatenate(x) for x in zip(*parts, strict=True))], names=["order", "event", "n"])
 
     # The order of context lengths and bytes bounds what is fetched: 256^SHARED short events and two numbers a length.
-    gathered = gather_events(df.withColumn("block", F.lit(0)), parts)
-    groups = kept(gathered.groupBy("part").applyInArrow(total, "group int, events binary, counts binary"))
+    groups = kept(gathered.select("part", "events", "counts").groupBy("part").applyInArrow(total, "group int, events binary, counts binary"))
     found = groups.groupBy("group").applyInArrow(summary, "order long, event long, n long").groupBy("order", "event").agg(F.sum("n").alias("n")).toArrow()
     order, event, n = (found[c].to_numpy() for c in ("order", "event", "n"))
     short = [_sum_by(event[order == SHARED - 1], n[order == SHARED - 1])]
@@ -328,17 +341,16 @@ def scores_by_block(df: DataFrame) -> DataFrame:
     parts = 2 * (df.agg(F.max("block")).first()[0] or 0) + 2  # a part's events come from all texts, so it holds more than a block's
 
     def answer(wanted: pa.Table, known: pa.Table) -> pa.Table:
-        events, scores = _together(known["events"], np.int64, steps=True), _together(known["scores"], np.float32)
-        order = np.argsort(events)
-        events, scores = events[order], scores[order]
+        events, scores = known_scores(known)
         blocks, rows = wanted["block"].to_numpy(), []
         for block in np.unique(blocks).tolist():
             own = np.unique(_together(wanted["events"].take(pa.array(np.flatnonzero(blocks == block))), np.int64, steps=True))
             rows.append((block, packed(np.diff(own, prepend=0)), packed(scores[np.searchsorted(events, own)])))
         return _rows(rows, {"block": pa.int32(), "events": pa.binary(), "scores": pa.binary()})
 
-    wanted = gather_events(df, parts).select("part", "block", "events")
-    return wanted.groupBy("part").cogroup(score_events(df, parts).groupBy("part")).applyInArrow(answer, "block int, events binary, scores binary")
+    gathered = kept(gather_events(df, parts))
+    wanted = gathered.select("part", "block", "events")
+    return wanted.groupBy("part").cogroup(score_events(gathered, parts).groupBy("part")).applyInArrow(answer, "block int, events binary, scores binary")
 
 
 def token_scores(events: np.ndarray, tokens: np.ndarray, known: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -357,6 +369,11 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
     Returns key, n_tokens, n_known, train_tokens, base_score (words drawn by
     add-one frequency) and score (the context tree), both log10 probabilities.
     """
+    with small_batches(documents.sparkSession):
+        return kept(_scored_documents(documents, training, key, text))
+
+
+def _scored_documents(documents: DataFrame, training: Column, key: str, text: str) -> DataFrame:
     df = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     df = df.withColumn("block", block_of(df, "key", block_bytes=BLOCK_BYTES))
 
@@ -368,45 +385,55 @@ def score_documents(documents: DataFrame, training: Column, key: str = "doc_id",
         return block[new], word[new], np.add.reduceat(n, new) if len(new) else n
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A word's key in its block; equal words are summed before they leave the task.
+        held = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        total = lambda: summed(*(np.concatenate(x) for x in zip(*held, strict=True)))
         for batch in batches:
             blocks, learn = batch.column(1).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
-            # A word's key in its block; equal words of a batch are summed before they leave the task.
-            parts = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-            for run, hashes in word_groups(batch.column(0), lower=True):
+            for run in word_runs(batch.column(0), lower=True, slice_bytes=SMALL_SLICE_BYTES):
                 owner = np.repeat(np.arange(run.rows.start, run.rows.stop), np.diff(run.first))
-                parts.append(summed(blocks[owner], hashes.view(np.int64), learn[owner].astype(np.int64)))
-            rows = summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows], names=["block", "word", "n"])
+                held.append(summed(blocks[owner], run.hashes().view(np.int64), learn[owner].astype(np.int64)))
+            if sum(len(x) for x, _, _ in held) > GATHERED:
+                held = [total()]
+                if len(held[0][0]) > 3 * GATHERED // 4:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names=["block", "word", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in total()], names=["block", "word", "n"])
 
     found = df.select("text", "block", "training").mapInArrow(words, "block int, word long, n long")
     # A word has a row for each block and task at most, so even the commonest word's rows stay few.
-    by_block = kept(found.selectExpr("block", "word", "sum(n) over (partition by word) as n", "row_number() over (partition by word order by block) as turn"))
+    by_block = stored(found.selectExpr("block", "word", "sum(n) over (partition by word) as n", "row_number() over (partition by word order by block) as turn"))
     known_words, word_tokens = by_block.where("turn = 1 and n > 0").agg(F.count("*"), F.sum("n")).first()
     ends = df.where("training").count()
     total, kinds = (word_tokens or 0) + ends, known_words + (ends > 0)
 
+    def runs(texts: pa.ChunkedArray) -> Iterator[tuple[slice, Words, np.ndarray]]:
+        """The words of few texts at a time and their rows, without a copy of the column."""
+        before = 0
+        for chunk in texts.chunks:
+            for run in word_runs(chunk, lower=True, slice_bytes=SMALL_SLICE_BYTES):
+                yield slice(before + run.rows.start, before + run.rows.stop), run, run.hashes()
+            before += len(chunk)
+
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
-        answers = right.filter(pc.is_valid(right["events"]))
-        events, event_score = _together(answers["events"], np.int64, steps=True), _together(answers["scores"], np.float32)
-        order = np.argsort(events)
-        events, event_score = events[order], event_score[order]
+        events, event_score = known_scores(right.filter(pc.is_valid(right["events"])))
         right = right.filter(pc.is_valid(right["word"]))
         known, n = right["word"].to_numpy(), right["n"].to_numpy()
         order = np.argsort(known)
         known, n = known[order], n[order]
         norm = np.log10(total + kinds + 1)
         tokens, seen, base, score = (np.zeros(left.num_rows) for _ in range(4))
-        for run, hashes in word_groups(left["text"], lower=True, group_bytes=1 << 20):
-            texts = run.rows.stop - run.rows.start
+        for rows, run, hashes in runs(left["text"]):
+            texts = rows.stop - rows.start
             found, tokens_at, owner = byte_events(run)
             word, number = np.unique(hashes.view(np.int64), return_inverse=True)
             count = n[np.searchsorted(known, word)] if len(word) else np.zeros(0)
-            tokens[run.rows] = np.diff(run.first) + 1
-            seen[run.rows] = np.bincount(owner, (count > 0)[number], texts) + (ends > 0)
-            base[run.rows] = np.bincount(owner, (np.log10(count + 1) - norm)[number], texts) + np.log10(ends + 1) - norm
+            tokens[rows] = np.diff(run.first) + 1
+            seen[rows] = np.bincount(owner, (count > 0)[number], texts) + (ends > 0)
+            base[rows] = np.bincount(owner, (np.log10(count + 1) - norm)[number], texts) + np.log10(ends + 1) - norm
             each = token_scores(found, tokens_at, events, event_score)
             words, end = each[np.arange(len(owner)) + owner], each[run.first[1:] + np.arange(texts)]
-            score[run.rows] = np.bincount(owner, with_own_words(words, hashes, owner), texts) + end + np.where(np.diff(run.first) > 0, np.log10(1 - REPEATED), 0)
+            score[rows] = np.bincount(owner, with_own_words(words, hashes, owner), texts) + end + np.where(np.diff(run.first) > 0, np.log10(1 - REPEATED), 0)
         columns = [left["key"], pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)), pa.array(np.full(left.num_rows, total)), pa.array(base), pa.array(score)]
         return pa.table(columns, names=["key", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

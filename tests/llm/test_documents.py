@@ -219,6 +219,26 @@ def test_added_counts_take_little_memory():
     assert peak < 1.5 * (keys.nbytes + values.nbytes)
 
 
+def test_known_scores_are_sorted_in_little_memory():
+    events = np.random.default_rng(6).permutation(1_000_000) * 3
+    scores = (events / 7).astype(np.float32)
+    parts = [np.sort(part) for part in np.split(events, 10)]
+    answers = pa.table({"events": [ppm.packed(np.diff(part, prepend=0)) for part in parts], "scores": [ppm.packed((part / 7).astype(np.float32)) for part in parts]})
+    tracemalloc.start()
+    got = ppm.known_scores(answers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got[0] == np.sort(events)).all() and (got[1] == np.sort(scores)).all()
+    assert peak < 2.2 * (events.nbytes + scores.nbytes)
+
+
+def test_events_of_each_text_are_gathered_once(spark, monkeypatch):
+    calls, gather = [], ppm.gather_events
+    monkeypatch.setattr(ppm, "gather_events", lambda *more: calls.append(1) or gather(*more))
+    assert ppm.score_documents(spark.createDataFrame(passages(3)[:5], SCHEMA), F.lit(True)).count() == 5
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("step", [1, 1000])
 def test_blocks_are_even(spark, step):
     rows = spark.range(0, 12_000 * step, step).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
