stream_publish_feeds: read and shuffle a feed's first batch less often

Symptom: Publishing read every batch three or four times and removed copies of a row by a shuffle each time: once to list its dates, once to count pings per tick, and once or twice more to write the messages.
Evidence: Over 0.09 GB the job read 16.3 million rows for 4.0 million published ones, wrote 398 MB of shuffle and took 1343 JVM CPU seconds a GB. Plans showed the same removal of copies in up to three queries, the last one by a sort because cell names were already attached, and another shuffle of all route cells by trip.
Fix: A feed that holds nothing yet is not compared with its batch. Copies go once, before cells are named. Pings per tick are counted without removing copies, which only sets how many groups a tick is split into. Trip messages are made in the partitions that hold the routes. Dates of later batches are listed without removing copies first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1492 -> 1266 s, shuffle 4.19 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 6.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 6534 -> 5219 s, shuffle 25.41 -> 12.71 GB, spill 5.26 -> 5.07 GB, read 46.51 -> 41.21 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 1776 -> 1329 s, shuffle 4.18 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 6.89 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridegrid.defaults import FEED_DELIMITER, MAX_PINGS_PER_MESSAGE, PRECISION, TICK_SECONDS
 from ridegrid.functions.text import is_finite, parse_decimal, parse_long, strip
 from ridegrid.operators.joins import measured_small_side
+from ridegrid.operators.validate import usable_pings, usable_requests
 
 SIX_CELL = "^[0-9b-hjkmnp-z]{6}$"
 _DELIM = FEED_DELIMITER
@@ -142,7 +143,8 @@ def encode_requests(requests: DataFrame, precision: int = PRECISION) -> DataFram
     """(request_id, ts, payload): the UTF-8 cell name of each distinct usable request."""
     from ridegrid.operators.demand import located_requests
 
-    r = located_requests(requests, precision).dropDuplicates(["request_id"])
+    # Copies go before cells are named: rows of numbers alone are combined by hash, those with text by a sort.
+    r = located_requests(usable_requests(requests).dropDuplicates(["request_id"]), precision)
     return r.select("request_id", "ts", F.encode(F.col("cell"), "UTF-8").alias("payload"))
 
 
@@ -160,13 +162,14 @@ def ping_messages(
     ``rows_per_group`` pings, so numbering pings within a bucket never puts a
     whole busy tick into one task.  The per-tick counts that size the buckets
     (one row per tick) are measured and broadcast, so the pings are not
-    shuffled by tick.
+    shuffled by tick.  Copies of a ping count there too, so that counting needs
+    no shuffle of the pings.
     """
     from ridegrid.operators.supply import located_pings
 
-    p = located_pings(pings, precision, tick_seconds).dropDuplicates(["ping_id"])
-    sizes = measured_small_side(p.groupBy("valid_from").agg(F.count("*").alias("__n")))
-    p = p.join(sizes, "valid_from")
+    sizes = located_pings(pings, precision, tick_seconds).groupBy("valid_from").agg(F.count("*").alias("__n"))
+    p = located_pings(usable_pings(pings).dropDuplicates(["ping_id"]), precision, tick_seconds)
+    p = p.join(measured_small_side(sizes), "valid_from")
     buckets = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("__n") / F.lit(rows_per_group)).cast("long"))
     p = p.withColumn("__b", F.pmod(F.xxhash64("ping_id"), buckets))
     w = Window.partitionBy("valid_from", "__b").orderBy("ts", "ping_id")
@@ -186,10 +189,11 @@ def ping_messages(
 def encode_trips(routes: DataFrame) -> DataFrame:
     """(trip_id, ts, payload): '<speed>;;;;<cells>' per trip from its route rows.
 
-    ``routes`` holds (trip_id, dropoff_ts, speed_kmh, cell) rows; the grouping
-    key is the trip, whose cell count is bounded by the route step limit.
+    ``routes`` holds (trip_id, valid_from, dropoff_ts, speed_kmh, cell) rows; a
+    group is a trip, whose cell count is bounded by the route step limit.  Its
+    tick is fixed, and route rows lie together by both, so they stay where they are.
     """
-    g = routes.groupBy("trip_id").agg(
+    g = routes.groupBy("trip_id", "valid_from").agg(
         F.first("dropoff_ts").alias("ts"),
         F.first("speed_kmh").alias("speed_kmh"),
         F.array_sort(F.collect_set("cell")).alias("cells"),

@@ -46,11 +46,15 @@ class FeedPublisher:
         return 0 if last is None else last + 1
 
     def _unpublished(self, rows: DataFrame, feed: str, key: str, ts: str, batch_id: int) -> DataFrame:
-        """Rows whose id no earlier batch has published on their date, one for each id."""
-        rows = rows.dropDuplicates([key])
+        """Rows whose id no earlier batch has published on their date; copies within the batch are left to the encoders.
+
+        The first batch of a feed has nothing to be compared with, so its rows are neither read nor shuffled for it.
+        """
+        if not path_exists(self.spark, self.path("feeds", feed)):
+            return rows
         dates = [r[0] for r in rows.select(F.to_date(ts)).distinct().collect()]
         held = self.messages(feed).where(F.col("date").isin(dates) & (F.col("batch") < batch_id))
-        return rows.join(held.select(F.explode("rows.id").alias(key)), key, "left_anti")
+        return rows.dropDuplicates([key]).join(held.select(F.explode("rows.id").alias(key)), key, "left_anti")
 
     def _append(self, feed: str, messages: DataFrame, rejected: DataFrame, batch_id: int) -> None:
         write_batch(messages, self.path("feeds", feed), batch_id, "ts")

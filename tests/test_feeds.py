@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_folder
+from test_joins import plan_of
+from ridegrid.operators import routes
 from ridegrid.operators.demand import located_requests
 from ridegrid.operators.supply import located_pings
-from ridegrid.sources.feeds import decode_pings, decode_requests, ping_messages, encode_requests
+from ridegrid.sources.feeds import decode_pings, decode_requests, encode_requests, encode_trips, ping_messages
 from ridegrid.sources.tables import SCHEMAS, read_table
+from ridegrid.streaming.publish import FeedPublisher
 
 
 def rows(df):
@@ -69,3 +72,26 @@ def test_request_messages_round_trip(spark):
     assert decoded.where(F.col("reject_reason").isNotNull()).count() == 0
     want = located_requests(requests).dropDuplicates(["request_id"]).select("ts", "cell")
     assert rows(decoded.select("ts", "cell")) == rows(want)
+
+
+def test_trip_messages_are_made_where_the_routes_lie(spark):
+    t = dt.datetime(2024, 3, 4, 8, 1, 0)
+    trip = lambda i, km: (i, t, t + dt.timedelta(minutes=30), -73.99, 40.75, -73.95, 40.76, km)
+    trips = spark.createDataFrame([trip(1, 5.0), trip(1, 5.0), trip(2, 8.0), trip(3, None)], SCHEMAS["trips"])
+    walked = routes.walked_rows(routes.walked_routes(routes.route_steps(trips)))
+    messages = encode_trips(walked)
+    assert plan_of(messages).count("Exchange") == plan_of(walked).count("Exchange")
+    cells = {r["trip_id"]: ",".join(r["cells"]) for r in routes.route_cell_counts(trips).collect()}
+    assert {r["trip_id"]: r["payload"].decode() for r in messages.collect()} == {1: f"10.0;;;;{cells[1]}", 2: f"16.0;;;;{cells[2]}"}
+
+
+def test_the_first_batch_is_shuffled_by_id_once(spark, tmp_path, monkeypatch):
+    """Nothing was published before it, so only the encoder looks for copies, and without a sort."""
+    t = dt.datetime(2024, 3, 4, 8, 1, 0)
+    requests = spark.createDataFrame([(1, t, 1.0, 2.0), (1, t, 1.0, 2.0), (2, t, 1.0, None), (3, None, 1.0, 2.0)], SCHEMAS["ride_requests"])
+    publisher, plans, append = FeedPublisher(spark, str(tmp_path)), [], FeedPublisher._append
+    monkeypatch.setattr(FeedPublisher, "_append", lambda self, feed, messages, *rest: (plans.append(plan_of(messages)), append(self, feed, messages, *rest)))
+    publisher.publish_requests(requests, 0)
+    assert plans[0].count("Exchange") == 1
+    assert plans[0].count("HashAggregate") == 2 and "SortAggregate" not in plans[0]
+    assert [r["source_id"] for r in publisher.published().collect()] == [1]
