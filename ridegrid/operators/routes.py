estimate_trip_times: join trips to sums of their routes, not to every cell

Symptom: The job sorted all route cells by trip, twice, to attach each trip's pickup time, distance and hours, and sorted and shuffled them again with those columns to look up speeds. These sorts are what spills once a task's share of the routes outgrows its memory.
Evidence: For 14 MB of trips the job wrote 652 MB of shuffle, and the largest join task held 176 MB. The plan had 3 sort-merge joins, 8 sorts and 16 exchanges, two of the joins over all route cells only to reach columns of the trip.
Fix: Route rows carry the pickup time instead of the dropoff time, which this report does not use, so they are as wide as before. Speeds are looked up with trip, cell and tick alone. The trips join at the end, one row each.
Effect: at 1 GB of input CPU 1426 -> 1292 s, shuffle 7.93 -> 5.77 GB, spill 0.25 -> 0.00 GB, read 0.41 -> 0.27 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1149 -> 470 MB; at 6 GB of input CPU 7209 -> 6232 s, shuffle 48.81 -> 34.10 GB, spill 2.93 -> 0.00 GB, read 2.46 -> 1.64 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 1627 -> 503 MB; with hot keys, at 1 GB of input CPU 1376 -> 1242 s, shuffle 7.93 -> 5.77 GB, spill 0.25 -> 0.00 GB, read 0.41 -> 0.27 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1149 -> 470 MB.

@@ -61,9 +61,12 @@ def route_steps(
     step_lat: float = STEP_LAT,
     step_lon: float = STEP_LON,
     tick_seconds: int = TICK_SECONDS,
+    time: str = "dropoff_ts",
 ) -> DataFrame:
     """Step rows of every accepted trip: trip_id, k, row, col, too_long and trip columns.
 
+    ``time`` names the one of the trip's times that its rows carry.
+
     Rows with ``too_long`` belong to trips whose walk does not end within
     ``max_steps`` steps; the caller quarantines them (one row per trip, k = 0).
     A trip expands to its number of steps (bounded by ``max_steps``) after the
@@ -76,7 +79,7 @@ def route_steps(
     n_est = F.greatest(F.ceil(F.abs(y2 - y1) / F.lit(step_lat)), F.ceil(F.abs(x2 - x1) / F.lit(step_lon))) + 2
     n = F.least(n_est.cast("long"), F.lit(max_steps + 1).cast("long"))
     t = t.select(
-        "trip_id", "valid_from", "dropoff_ts", "speed_kmh", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon",
+        "trip_id", "valid_from", time, "speed_kmh", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon",
         axis_index(y2, lat_bits, LAT_SPAN).alias("r2"),
         axis_index(x2, lon_bits, LON_SPAN).alias("c2"),
         F.explode(F.sequence(F.lit(0).cast("long"), n)).alias("k"),
@@ -135,7 +138,7 @@ def route_steps(
     )
     return s.withColumn(
         "too_long", F.col("stop_k").isNull() | (F.col("stop_k") > F.lit(max_steps))
-    ).select("trip_id", "valid_from", "dropoff_ts", "speed_kmh", "k", "row", "col", "end", "same_prev", "too_long")
+    ).select("trip_id", "valid_from", time, "speed_kmh", "k", "row", "col", "end", "same_prev", "too_long")
 
 
 TOO_LONG = "route exceeds max_steps"
@@ -163,16 +166,16 @@ def route_rejects(steps: DataFrame) -> DataFrame:
     return steps.where(_rejected(steps)).select("trip_id", F.lit(TOO_LONG).alias("reject_reason"))
 
 
-def walked_routes(steps: DataFrame, precision: int = PRECISION) -> DataFrame:
+def walked_routes(steps: DataFrame, precision: int = PRECISION, time: str = "dropoff_ts") -> DataFrame:
     """Route rows and rejected trips together, so one pass over the steps yields both.
 
     (trip_id, valid_from, dropoff_ts, speed_kmh, k, cell, reject_reason): a
     row with a reason stands for a trip over the step limit and has no cell.
-    Split it with ``walked_rows`` and ``walked_rejects``.
+    ``time`` names the trip's time if the steps carry another.  Split it with ``walked_rows`` and ``walked_rejects``.
     """
     kept, rejected = _kept(steps), _rejected(steps)
     return steps.where(kept | rejected).select(
-        "trip_id", "valid_from", "dropoff_ts", "speed_kmh", "k",
+        "trip_id", "valid_from", time, "speed_kmh", "k",
         F.when(kept, cell_from_indices(F.col("row"), F.col("col"), precision)).alias("cell"),
         F.when(rejected, F.lit(TOO_LONG)).alias("reject_reason"),
     )

@@ -18,24 +18,23 @@ from ridegrid.storage import checkpoint_dir, stored
 def estimate_trip_times(trips: DataFrame, routes: DataFrame, congestion: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """(trip_id, pickup_ts, route_cells, known_cells, expected_hours, actual_hours) of every trip with a route.
 
-    ``trips`` are accepted trips, ``routes`` their (trip_id, cell) rows and
+    ``trips`` are accepted trips, ``routes`` their (trip_id, pickup_ts, cell) rows and
     ``congestion`` the history of mean speeds. Every cell of a route counts with
     the latest speed written by the time of the pickup; each cell with a known
     speed stands for an equal share of the distance.
 
     Speeds are looked up once per cell and tick, not per trip, so a busy pickup
-    spot costs one row per tick in the window.
+    spot costs one row per tick in the window. Trips join once their cells are
+    summed up, so the many route rows carry only what the lookup needs.
     """
-    at = tick_at_or_before(F.col("pickup_ts"), tick_seconds).alias("tick")
-    asked = routes.select("trip_id", "cell").join(trips.select("trip_id", "pickup_ts", "distance_km", "hours", at), "trip_id")
+    asked = routes.select("trip_id", "cell", tick_at_or_before(F.col("pickup_ts"), tick_seconds).alias("tick"))
     known = congestion.select("cell", F.col("valid_from").alias("tick"), "avg_speed", F.lit(False).alias("asked"))
     wanted = asked.select("cell", "tick").distinct().select("cell", "tick", F.lit(None).cast("double").alias("avg_speed"), F.lit(True).alias("asked"))
     latest = F.last("avg_speed", ignorenulls=True).over(Window.partitionBy("cell").orderBy("tick", "asked"))
     speeds = known.union(wanted).withColumn("speed", latest).where("asked").select("cell", "tick", F.when(F.col("speed") != 0, F.col("speed")).alias("speed"))
     one = asked.join(speeds, ["cell", "tick"]).groupBy("trip_id").agg(
-        *(F.first(c).alias(c) for c in ("pickup_ts", "distance_km", "hours")),
         F.count("*").alias("route_cells"), F.count("speed").alias("known_cells"), F.sum(1 / F.col("speed")).alias("hours_per_km"),
-    )
+    ).join(trips.select("trip_id", "pickup_ts", "distance_km", "hours"), "trip_id")
     expected = F.when(F.col("known_cells") > 0, F.col("distance_km") / F.col("known_cells") * F.col("hours_per_km"))
     return one.select("trip_id", "pickup_ts", "route_cells", "known_cells", expected.alias("expected_hours"), F.col("hours").alias("actual_hours"))
 

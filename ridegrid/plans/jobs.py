@@ -227,14 +227,14 @@ def upsert_surge_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trips and congestion
 
-def walk_routes(spark: SparkSession, folder: str, trips: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
-    """Route rows of the accepted trips; trips over ``max_steps`` go to quarantine.
+def walk_routes(spark: SparkSession, folder: str, trips: DataFrame, max_steps: int = MAX_STEPS, time: str = "dropoff_ts") -> DataFrame:
+    """Route rows of the accepted trips, with one of their times; trips over ``max_steps`` go to quarantine.
 
     The walk runs once: its rows and rejects are checkpointed together, then
     the rejects are written and the rows returned.
     """
     checkpoint_dir(spark)
-    walked = routes.walked_routes(routes.route_steps(trips, max_steps)).checkpoint(eager=True)
+    walked = routes.walked_routes(routes.route_steps(trips, max_steps, time=time), time=time).checkpoint(eager=True)
     routes.walked_rejects(walked).write.mode("overwrite").parquet(job_path(spark, folder, "quarantine", "routes"))
     return routes.walked_rows(walked)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridegrid.operators import congestion, episodes, routes, shifts, summary, travel_times
-from ridegrid.operators.joins import shuffle_partitions
 from ridegrid.plans.jobs import compute_surge, walk_routes
 from ridegrid.sources.tables import read_table
 from ridegrid.storage import checkpoint_dir
@@ -25,9 +24,9 @@ def estimate_trip_times(spark: SparkSession, folder: str) -> DataFrame:
     """Travel time of every trip by the traffic known when it set off, beside the time it took."""
     checkpoint_dir(spark)
     trips = read_table(spark, folder, "trips")
-    walked = walk_routes(spark, folder, trips)
+    walked = walk_routes(spark, folder, trips, time="pickup_ts")
     speeds = congestion.congestion_from_speeds(congestion.cell_speed_from_routes(walked))
-    return travel_times.estimate_trip_times(routes.accepted_trips(trips, partitions=shuffle_partitions(trips)), walked, speeds)
+    return travel_times.estimate_trip_times(routes.accepted_trips(trips), walked, speeds)
 
 
 def reachable_cells(spark: SparkSession, folder: str, limit: float = 15.0) -> DataFrame:

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import heapq
 import math
+import re
 from collections import defaultdict
 
 import pytest
 from conftest import data_folder
+from test_joins import plan_of
 
 from ridegrid.operators import cells, components, episodes, routes, travel_times
 from ridegrid.plans import jobs, reports
-from ridegrid.sources.tables import read_table
+from ridegrid.sources.tables import SCHEMAS, read_table
 
 TICK = dt.timedelta(minutes=10)
 T0 = dt.datetime(2024, 1, 1)
@@ -100,6 +102,20 @@ def test_trip_times_use_only_earlier_traffic(spark, folder_name):
     assert some
 
 
+def test_trips_join_their_routes_once_summed_up(spark, tmp_path):
+    """The only joins are that of cells with speeds and that of one row per trip with the trips."""
+    trip = lambda i, start, km: (i, T0 + start * TICK, T0 + (start + 1) * TICK, 10.0, 50.0, 10.02, 50.01, km)
+    rows = [trip(1, 0, 4.0), trip(1, 0, 4.0), trip(2, 3, 6.0), trip(3, 3, None)]
+    spark.createDataFrame(rows, SCHEMAS["trips"]).write.parquet(str(tmp_path / "trips.parquet"))
+    times = reports.estimate_trip_times(spark, str(tmp_path))
+    assert len(re.findall(r"\w+Join\b", plan_of(times))) == 2
+    got = {r.trip_id: r for r in times.collect()}
+    assert got.keys() == {1, 2}
+    assert (got[1].known_cells, got[1].expected_hours) == (0, None)
+    assert got[2].known_cells == got[2].route_cells == got[1].route_cells
+    assert math.isclose(got[2].expected_hours, 6.0 / 24)  # trip 1 drove there at 24 km/h
+
+
 def test_reachable_cells(spark, odd):
     log = read_table(spark, odd, "congestion_log")
     speed = {r.cell: r.speed for r in travel_times.latest_speeds(log).collect()}
