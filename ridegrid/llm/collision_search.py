op3_nearest_embeddings: count window collisions with fewer passes

Symptom: Nearly all CPU time of the vector search went into Python, most of it into finding the vectors that lie in enough windows of a query.
Evidence: Over 20 MB of embeddings the job took 2160 Python CPU seconds a GB. A profile of one shard showed 7 widths tried for each query, each gathering slices of 128 sorted lines into one long array before counting it, and then a full sort of thousands of cosines to keep 5.
Fix: Each vector's place on every line is kept in short integers, so one comparison tells which windows hold it. The search for the right width begins at that of the last query instead of the narrowest; it still ends at the first width with enough vectors. Only cosines as near as the fifth are sorted.
Effect: at 0.6 GB of input CPU 199 -> 150 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8915 -> 3409 s, shuffle 4.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 118 -> 47 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 178 -> 140 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -26,6 +26,8 @@ LINES = 128
 COLLISION_SHARE = 0.6
 #: Windows widen until this share of a shard has been verified.
 VERIFIED_SHARE = 0.2
+#: Half the width of the windows at each step.
+WIDTHS = np.cumprod([0.4] + [1.2] * 99)
 VECTORS_PER_SHARD, QUERIES_PER_BLOCK = 8192, 1024
 
 
@@ -43,29 +45,40 @@ class ProjectionIndex:
         self.lines = np.random.default_rng(seed).standard_normal((units.shape[1], lines))
         projected = (units @ self.lines).T
         order = np.argsort(projected, axis=1, kind="stable")
+        #: Each vector's place on each line, in the shortest integers that hold it.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(units)))
+        np.put_along_axis(self.places, order, np.arange(len(units))[None], axis=1)
         # All lines lie in one sorted array, far enough apart to search them together.
         self.gap = 4 * float(np.abs(projected).max()) + 1
         self.first = np.arange(lines) * len(units)
-        self.order = order.ravel()
-        self.sorted = (np.take_along_axis(projected, order, axis=1) + self.gap * np.arange(lines)[:, None]).ravel()
+        ranked = np.take_along_axis(projected, order, axis=1)
+        ranked += self.gap * np.arange(lines)[:, None]
+        self.sorted = ranked.ravel()
         self.size = len(units)
-
-    def candidates(self, unit: np.ndarray, least: int, needed: int, width: float = 0.4, growth: float = 1.2) -> np.ndarray:
-        """Vectors that share at least `needed` windows with the query, widened until there are `least` of them."""
-        centre = unit @ self.lines + self.gap * np.arange(len(self.first))
-        counts = np.zeros(self.size, np.int64)
-        last = self.first + self.size
-        low = high = np.clip(np.searchsorted(self.sorted, centre), self.first, last)
-        while True:
-            new_low = np.clip(np.searchsorted(self.sorted, centre - width), self.first, last)
-            new_high = np.clip(np.searchsorted(self.sorted, centre + width, "right"), self.first, last)
-            ends = zip(np.concatenate([new_low, high]).tolist(), np.concatenate([low, new_high]).tolist(), strict=True)
-            counts += np.bincount(np.concatenate([self.order[a:b] for a, b in ends]), minlength=self.size)
-            low, high = new_low, new_high
-            found = np.flatnonzero(counts >= needed)
-            if len(found) >= min(least, self.size):
-                return found
-            width *= growth
+        self.step = 0
+
+    def colliding(self, centre: np.ndarray, width: float, needed: int) -> np.ndarray:
+        """Vectors that lie in at least `needed` of the windows of this width around a query's projections."""
+        ends = np.searchsorted(self.sorted, centre - width), np.searchsorted(self.sorted, centre + width, "right")
+        low, high = np.clip(ends - self.first, 0, self.size).astype(self.places.dtype)[:, :, None]
+        inside = (self.places >= low) & (self.places < high)
+        return np.flatnonzero(inside.sum(0, dtype=np.min_scalar_type(len(inside))) >= needed)
+
+    def candidates(self, unit: np.ndarray, least: int, needed: int) -> np.ndarray:
+        """Vectors that share at least `needed` windows with the query, at the first width with `least` of them.
+
+        Wider windows only add vectors, so the search for that width begins where the last query's ended.
+        """
+        centre, least = unit @ self.lines + self.gap * np.arange(len(self.first)), min(least, self.size)
+        found = self.colliding(centre, WIDTHS[self.step], needed)
+        if len(found) < least:
+            while len(found) < least:
+                self.step += 1
+                found = self.colliding(centre, WIDTHS[self.step], needed)
+            return found
+        while self.step and len(fewer := self.colliding(centre, WIDTHS[self.step - 1], needed)) >= least:
+            self.step, found = self.step - 1, fewer
+        return found
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -86,6 +99,9 @@ def search_shard(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         found = index.candidates(q / norm, least, int(COLLISION_SHARE * LINES))
         found = found[ids[found] != query_id]
         cosine = (vectors[found] @ q) / (norms[found] * norm)
+        if len(found) > k:  # only the k nearest, and those as near as the last of them, need sorting
+            near = cosine >= np.partition(cosine, -k)[-k]
+            found, cosine = found[near], cosine[near]
         best = np.lexsort((ids[found], -cosine))[:k]
         out += zip([query_id] * len(best), ids[found[best]].tolist(), cosine[best].tolist(), strict=True)
     return out

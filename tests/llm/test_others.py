@@ -97,6 +97,21 @@ def test_recall_on_embeddings(name, step):
     assert sum(score >= fifth[query] - 1e-12 for query, _, score in found) >= 0.95 * 5 * len(asked)
 
 
+def test_windows_open_near_the_width_of_the_last_query(monkeypatch):
+    """Few widths are tried, and each query gets the vectors of the first width that is enough for it."""
+    rng = np.random.default_rng(3)
+    vectors = np.r_[np.repeat(rng.standard_normal((300, 16)), 2, axis=0), rng.standard_normal((100, 16)) + 3]  # with copies and a dense group
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    index, tried, colliding = collision_search.ProjectionIndex(units), [], collision_search.ProjectionIndex.colliding
+    monkeypatch.setattr(collision_search.ProjectionIndex, "colliding", lambda self, centre, width, needed: (tried.append(width), colliding(self, centre, width, needed))[1])
+    found = [index.candidates(u, 140, 76).tolist() for u in units[:600]]
+    assert len(tried) < 4 * 600
+    for unit, got in zip(units[:600], found, strict=True):
+        apart = np.abs((units - unit) @ index.lines)
+        enough = (np.flatnonzero((apart <= width).sum(1) >= 76) for width in collision_search.WIDTHS)
+        assert got == next(x for x in enough if len(x) >= 140).tolist()
+
+
 def test_neighbours_of_tiny_and_huge_vectors():
     vectors = np.array([[1e-200, 0], [1e-200, 1e-201], [1e200, 0], [0, 5e-324]])
     found = collision_search.search_shard(vectors, np.arange(4), vectors[:1], np.arange(1), 5)
